@@ -21,7 +21,8 @@ def segment_accounts(transactions: DataFrame, segments: int = 5, seed: int = 1)
         .groupBy("account_id")
         .agg(*(value.alias(name) for name, value in features.items()))
     )
-    if accounts.isEmpty():
+    nothing_to_tell_apart = len(accounts.select(*features).distinct().take(2)) < 2
+    if nothing_to_tell_apart:
         return accounts.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="raw"),

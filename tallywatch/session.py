@@ -21,13 +21,38 @@ _SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Streaming state on a cluster outgrows the heap, so it goes to disk and only changes are uploaded.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, Spark's usual way of renaming checkpoint files starts several processes per file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _scoped_interims: ContextVar[list[str] | None] = ContextVar("scoped_interims", default=None)
 
 
+def build_session(name: str = "tallywatch") -> SparkSession:
+    """The running session or a new one, prepared. Size it with ``spark-submit``'s own options."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return prepare(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library relies on. Call it once per session."""
+    """Apply the settings the library relies on, and its defaults where the session has none."""
     for name, value in _SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in (_LOCAL_DEFAULTS if _is_local(spark) else _CLUSTER_DEFAULTS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -38,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallywatch-")
         spark.conf.set(SHARED_FOLDER_SETTING, folder)
@@ -98,3 +123,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

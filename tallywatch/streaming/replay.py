@@ -18,7 +18,8 @@ from tallywatch.sources.topics import FolderLog
 from tallywatch.streaming.clocks import end_of_time, tick
 from tallywatch.streaming.sinks import Queries, await_all
 
-MAX_DELIVERY_ROWS = 2_000_000_000
+# A delivery is one micro-batch. This bounds what it adds to each partition of the job's state.
+_ROWS_PER_PARTITION = 1_000_000
 
 
 class Replay:
@@ -57,7 +58,8 @@ def replay_lake(transactions: DataFrame, cuts: Sequence[Column], folder: str) ->
 
 def even_cuts(rows: DataFrame, order: str, deliveries: int = 3) -> list[Column]:
     """Cuts that make ``deliveries`` of about equal size, or more if they would be too large."""
-    deliveries = max(deliveries, math.ceil(rows.count() / MAX_DELIVERY_ROWS))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deliveries = max(deliveries, math.ceil(rows.count() / (partitions * _ROWS_PER_PARTITION)))
     if deliveries == 1:
         return []
     is_time = isinstance(rows.schema[order].dataType, TimestampType)
