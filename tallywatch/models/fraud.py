@@ -2,18 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import magnitude_band
 from tallywatch.functions.money import currency_code
+from tallywatch.functions.times import MINUTE, micros
 from tallywatch.models.scorer import Scorer, time_of_day, train_and_score
 from tallywatch.operators.bounds import latest
+from tallywatch.operators.detection import WINDOW_KEYS, countable
 from tallywatch.operators.joins import lookup_join
-from tallywatch.operators.running import SUM, span_totals
+from tallywatch.rule import Rule
 from tallywatch.session import materialize
 
-_RECENT = timedelta(minutes=10)
+_MINUTES = Rule(window=MINUTE)
+_RECENT = 10 * MINUTE
 _TINY_AMOUNT = 5.0
 
 
@@ -51,13 +54,15 @@ def score_lake(
         .withColumn("held_out", F.col("ingested_at") >= cutoff)
     )
     activity = _recent_activity(firsts)
-    moment = ["account_id", "event_time"]
     features = payment_features() | {
         name: magnitude_band(F.coalesce(name, F.lit(0)), 1).cast("string")
-        for name in activity.drop(*moment).columns
+        for name in activity.drop(*WINDOW_KEYS).columns
     }
-    described = lookup_join(firsts, activity, moment, "left").select(
-        "transaction_id", "label", "held_out", *(value.alias(name) for name, value in features.items())
+    placed = firsts.withColumn("window_start", _MINUTES.window_start("event_time"))
+    described = (
+        lookup_join(placed, activity, WINDOW_KEYS, "left")
+        .withColumns(features)
+        .select("transaction_id", "label", "held_out", *features)
     )
     return train_and_score(materialize(described), "transaction_id", list(features), folder)
 
@@ -76,19 +81,24 @@ def score_live(transactions: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def _recent_activity(transactions: DataFrame) -> DataFrame:
-    """Per account and event time, the account's payments in the minutes before."""
-    placed = transactions.dropna(subset=["account_id", "event_time"])
+    """Per account and minute, what the account paid in the whole minutes just before, if anything.
+
+    One row per minute is ordered, so the calendar bounds even the busiest account.
+    """
     measures = {
-        "recent_payments": F.lit(1),
-        "recent_tiny_payments": F.col("amount").between(0, _TINY_AMOUNT).cast("int"),
-        "recent_spending": F.col("amount"),
+        "recent_payments": F.count("*"),
+        "recent_tiny_payments": F.count_if((F.col("amount") > 0) & (F.col("amount") <= _TINY_AMOUNT)),
+        "recent_spending": F.sum("amount"),
     }
-    return span_totals(
-        placed.withColumns(measures),
-        placed,
-        ["account_id"],
-        "event_time",
-        start=-_RECENT,
-        length=_RECENT,
-        folds=dict.fromkeys(measures, SUM),
+    just_before = (
+        Window.partitionBy("account_id")
+        .orderBy(F.unix_micros("window_start"))
+        .rangeBetween(-micros(_RECENT), -1)
+    )
+    return (
+        countable(transactions, _MINUTES)
+        .groupBy(*WINDOW_KEYS)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumns({name: F.sum(name).over(just_before) for name in measures})
+        .where(F.col("recent_payments") > 0)
     )

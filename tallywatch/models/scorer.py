@@ -32,7 +32,7 @@ class Scorer:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, features: Sequence[str], penalty: float = 0.01) -> "Scorer":
+    def train(cls, examples: DataFrame, features: Sequence[str], penalty: float = 5e-4) -> "Scorer":
         """Learn the boolean ``label``. Without examples of both values every score is one half."""
         with cached(examples.select(*features, F.col("label").cast("double"))) as prepared:
             if prepared.agg(F.count_distinct("label")).first()[0] < 2:
@@ -41,7 +41,7 @@ class Scorer:
                 FeatureHasher(
                     inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS
                 ),
-                LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4),
+                LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
             ]
             return cls(Pipeline(stages=stages).fit(prepared))
 

@@ -20,12 +20,14 @@ def backtest(
 ) -> DataFrame:
     """The alert load of every pair of window length and threshold, from one scan.
 
-    Longer windows are put together from unrounded minute sums.
+    Longer windows are put together from unrounded minute sums. The calendar bounds those, so they
+    can be shuffled by account, once for all lengths.
     """
     minutes = (
         countable(transactions, Rule(window=MINUTE))
         .groupBy(*WINDOW_KEYS)
         .agg(F.sum("amount").alias("amount"))
+        .repartition("account_id")
     )
     placements = (
         F.struct(

@@ -20,7 +20,7 @@ from tallywatch.sources.tables import FolderTable
 def dedupe_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean table with only the latest version of each transaction."""
     rows = lake_health.latest_transactions(read_export(spark, data_dir, "lake_transactions"))
-    table = FolderTable(spark, work_folder(spark, "clean-transactions"), rows.schema)
+    table = FolderTable(spark, work_folder(spark, "clean-transactions"), rows.schema, resize=False)
     table.append(rows)
     return table.read()
 

@@ -17,9 +17,6 @@ _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}", "recursiveFile
 
 
 class _JsonLinesTable(FolderTable):
-    def sized(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.select(wire.to_message()).write.text(folder)
 
@@ -34,7 +31,7 @@ class LandingFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, archive: str | None = None) -> None:
-        self._table = _JsonLinesTable(spark, path)
+        self._table = _JsonLinesTable(spark, path, resize=False)
         self.spark = spark
         self.path = self._table.path
         self.archive_path = archive or f"{self.path}/archived"

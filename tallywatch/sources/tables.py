@@ -22,7 +22,8 @@ class FolderTable:
     interrupted while moving is finished by the next one. Nothing is deleted. Replaced files stay
     under ``_commits/done`` for as long as the storage's retention policy keeps them.
 
-    A table takes one writer at a time.
+    A table takes one writer at a time. Appended rows are shuffled into well-sized files, unless
+    ``resize`` is off because they already come in such pieces.
     """
 
     def __init__(
@@ -31,12 +32,14 @@ class FolderTable:
         path: str,
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
+        resize: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.files = Files(spark, path)
+        self._resize = resize
         self._pending = f"{self.path}/_commits/pending"
         self._done = f"{self.path}/_commits/done"
 
@@ -73,7 +76,7 @@ class FolderTable:
 
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
         """Add rows."""
-        self._commit(self.sized(rows), commit, _APPEND)
+        self._commit(self.sized(rows) if self._resize else rows, commit, _APPEND)
 
     def replace_partitions(
         self,

@@ -23,7 +23,7 @@ class FolderLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         stored = schemas.table(schema, **{_SEGMENT: IntegerType()})
-        self._table = FolderTable(spark, path, stored, [_SEGMENT])
+        self._table = FolderTable(spark, path, stored, [_SEGMENT], resize=False)
         self._held = f"{self._table.path}/_held/segments"
         self._columns = schema.names
 
@@ -36,7 +36,7 @@ class FolderLog:
     def hold(self, rows: DataFrame, segment: Column) -> None:
         """Write several segments in one pass, out of sight until each is released."""
         numbered = rows.select(*self._columns, segment.alias(_SEGMENT))
-        self._table.sized(numbered).write.partitionBy(_SEGMENT).parquet(self._held)
+        numbered.write.partitionBy(_SEGMENT).parquet(self._held)
 
     def release(self, segment: int) -> None:
         """Let readers see a held segment, if it has any rows."""

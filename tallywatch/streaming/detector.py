@@ -64,7 +64,7 @@ class DetectorOutputs:
             landing=LandingFolder(spark, f"{home}/landing"),
             rejects=FolderTable(spark, f"{home}/rejects", schemas.REJECTED_RECORD),
             refused=FolderTable(spark, f"{home}/refused"),
-            reports=FolderTable(spark, f"{home}/reports", BATCH_REPORT),
+            reports=FolderTable(spark, f"{home}/reports", BATCH_REPORT, resize=False),
         )
 
 

@@ -18,8 +18,9 @@ from tallywatch.sources.topics import FolderLog
 from tallywatch.streaming.clocks import end_of_time, tick
 from tallywatch.streaming.sinks import Queries, await_all
 
-# A delivery is one micro-batch. This bounds what it adds to each partition of the job's state.
-_ROWS_PER_PARTITION = 1_000_000
+# A delivery is one micro-batch. These bound its share for one task, and so for one state store.
+_FEWEST_TASK_ROWS = 1_000
+_MOST_TASK_ROWS = 1_000_000
 
 
 class Replay:
@@ -32,7 +33,8 @@ class Replay:
         self.log = FolderLog(rows.sparkSession, folder, rows.schema)
         self.deliveries = len(cuts) + 1
         starts = F.array(*cuts).cast(f"array<{rows.schema[order].dataType.simpleString()}>")
-        self.log.hold(rows, F.size(F.filter(starts, lambda cut: cut <= F.col(order))))
+        delivery = F.size(F.filter(starts, lambda cut: cut <= F.col(order)))
+        self.log.hold(rows.repartition(_files_per_delivery(rows, self.deliveries)), delivery)
 
     def run(self, start: Callable[[], Queries], alongside: Sequence["Replay"] = ()) -> None:
         """Make each delivery, with those of the replays ``alongside``, and run the job on it."""
@@ -59,7 +61,7 @@ def replay_lake(transactions: DataFrame, cuts: Sequence[Column], folder: str) ->
 def even_cuts(rows: DataFrame, order: str, deliveries: int = 3) -> list[Column]:
     """Cuts that make ``deliveries`` of about equal size, or more if they would be too large."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deliveries = max(deliveries, math.ceil(rows.count() / (partitions * _ROWS_PER_PARTITION)))
+    deliveries = max(deliveries, math.ceil(rows.count() / (partitions * _MOST_TASK_ROWS)))
     if deliveries == 1:
         return []
     is_time = isinstance(rows.schema[order].dataType, TimestampType)
@@ -74,3 +76,11 @@ def period_cuts(rows: DataFrame, order: str, period: timedelta) -> list[Column]:
     """Cuts that make one delivery of each period that has rows."""
     starts = rows.select(F.unix_micros(floor_time(order, period))).dropna().distinct().collect()
     return [F.timestamp_micros(F.lit(start)) for (start,) in sorted(starts)[1:]]
+
+
+def _files_per_delivery(rows: DataFrame, deliveries: int) -> int:
+    """Enough files for every core to have a part of each delivery."""
+    delivery_rows = max(1, rows.count() // deliveries)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, math.ceil(delivery_rows / _MOST_TASK_ROWS))
+    return min(wanted, math.ceil(delivery_rows / _FEWEST_TASK_ROWS))
