@@ -100,7 +100,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     start = figures.hour_start(args.as_of)
     alerts = open_store(spark, args).read(since=start)
     figures.headline_totals(alerts, start).show()
-    _deliver(figures.report_lines(alerts, start), args)
+    accounts = figures.at_risk_by_account if args.output else figures.report_lines
+    _deliver(accounts(alerts, start), args)
 
 
 def alert_counts(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +130,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in modules
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.name
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -200,8 +202,9 @@ def _options() -> dict[str, dict[str, object]]:
     def switch(text: str) -> dict[str, object]:
         return {"action": "store_true", "help": text}
 
+    queries = sorted(ready_made_queries())
     return {
-        "query": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "query": {"choices": queries, "metavar": "NAME", "help": "%(choices)s"},
         "--data": needed("folder of exported tables"),
         "--requests": needed("Parquet table of payment requests"),
         "--topic": needed("folder, or kafka://HOST:PORT/NAME", "TOPIC"),

@@ -28,6 +28,11 @@ def interval(length: timedelta) -> str:
     return f"{micros(length)} microseconds"
 
 
+def time_value(time: datetime | None) -> Column:
+    """A time as a timestamp column, also when it is missing."""
+    return F.lit(time).cast("timestamp")
+
+
 def floor_to(number: Column, step: int) -> Column:
     """The largest multiple of ``step`` that is not above ``number``."""
     return number - F.pmod(number, F.lit(step))
@@ -56,8 +61,3 @@ def format_instant(time: ColumnOrName) -> Column:
     """The time as a UTC instant with no fraction, milliseconds or microseconds, as it needs."""
     full = F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return F.regexp_replace(full, r"(?:\.000)?000Z", "Z")
-
-
-def hour_path(time: ColumnOrName) -> Column:
-    """The label of a lake hour, such as ``2026/01/02/03``."""
-    return F.date_format(time, "yyyy/MM/dd/HH")

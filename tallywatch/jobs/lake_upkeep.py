@@ -1,9 +1,9 @@
 """Rewriting the lake into better files and layouts, keeping every row."""
 
-import math
 from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -14,7 +14,10 @@ from tallywatch.sources.tables import FolderTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Hours rewritten in one commit. It bounds the work that a stop loses, and the plan that is broadcast.
+# An hour is left alone unless it has this many times the files it needs.
+_WORTH_REWRITING = 1.5
+
+# Hours rewritten in one commit. This bounds both the work a stop loses and the broadcast plan.
 _HOURS_PER_COMMIT = 24 * 31
 
 
@@ -28,16 +31,11 @@ def compact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> None:
     The new files replace the old only after both have been found to hold the same rows.
     """
     lake.create()
-    wanted = {
-        hour.ingest_hour: math.ceil(hour.byte_count / target_bytes)
-        for hour in lake.inventory()
-        .where(F.col("file_count") > F.ceil(F.col("byte_count") / target_bytes))
-        .orderBy("ingest_hour")
-        .collect()
-    }
-    hours = list(wanted)
+    wanted_files = F.ceil(F.col("byte_count") / target_bytes)
+    fragmented = lake.inventory().where(F.col("file_count") >= _WORTH_REWRITING * wanted_files)
+    hours = sorted(fragmented.select("ingest_hour", wanted_files).collect())
     for first in range(0, len(hours), _HOURS_PER_COMMIT):
-        _rewrite_hours(lake, {hour: wanted[hour] for hour in hours[first:][:_HOURS_PER_COMMIT]})
+        _rewrite_hours(lake, dict(hours[first : first + _HOURS_PER_COMMIT]))
 
 
 def rewrite_by_event_date(transactions: DataFrame, path: str) -> DataFrame:
@@ -51,10 +49,11 @@ def rewrite_by_event_date(transactions: DataFrame, path: str) -> DataFrame:
 def _rewrite_hours(lake: Lake, file_counts: dict[str, int]) -> None:
     """Give each hour its number of files. One task writes each file."""
     *first_tasks, tasks = accumulate(file_counts.values(), initial=0)
-    plan = lake.spark.range(1, numPartitions=1).select(
-        F.inline(
-            F.arrays_zip(*map(F.lit, (list(file_counts), list(file_counts.values()), first_tasks)))
-        ).alias("planned_hour", "file_count", "first_task")
+    plan = lake.spark.createDataFrame(
+        pa.table(
+            [list(file_counts), list(file_counts.values()), first_tasks],
+            names=["planned_hour", "file_count", "first_task"],
+        )
     )
     hours = ingest_hour().isin(*file_counts)
     # A row's place in its old file spreads even identical rows, and the same way on every retry.

@@ -31,11 +31,9 @@ def anomaly_scores(transactions: DataFrame, rule: Rule = STANDARD_RULE) -> DataF
         "time_of_day": F.hour("window_start").cast("bigint"),
     }
     surprise = _surprise(windows, bins)
-    largest = F.greatest(
-        *(F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in surprise.items())
-    )
+    terms = (F.struct(surprise[name].alias("bits"), F.lit(name).alias("name")) for name in bins)
     scored = windows.withColumns(
-        {"most_unusual": largest["name"], "anomaly_score": sum(surprise.values())}
+        {"most_unusual": F.greatest(*terms)["name"], "anomaly_score": sum(surprise.values())}
     )
     return with_rank(scored.drop("rarest_category_rows"), "anomaly_score", "anomaly_rank")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.times import HOUR, floor_time
 from tallywatch.operators.bounds import earliest
+from tallywatch.sources.literals import hours_between
 
 
 def hourly_forecast(transactions: DataFrame, day: date) -> DataFrame:
@@ -18,8 +19,7 @@ def hourly_forecast(transactions: DataFrame, day: date) -> DataFrame:
     """
     midnight = datetime.combine(day, time(), UTC)
     first = min(earliest(transactions, "ingested_at") or midnight, midnight)
-    hours = F.sequence(floor_time(F.lit(first), HOUR), F.lit(midnight + 23 * HOUR), F.lit(HOUR))
-    calendar = transactions.sparkSession.range(1).select(F.explode(hours).alias("hour_start"))
+    calendar = hours_between(transactions.sparkSession, F.lit(first), F.lit(midnight + 23 * HOUR))
     loaded = transactions.groupBy(floor_time("ingested_at", HOUR).alias("hour_start")).count()
 
     is_history = F.col("hour_start") < F.lit(midnight)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import magnitude_band
 from tallywatch.functions.money import currency_code
-from tallywatch.functions.times import MINUTE, micros
+from tallywatch.functions.times import MINUTE, micros, time_value
 from tallywatch.models.scorer import Scorer, time_of_day, train_and_score
 from tallywatch.operators.bounds import latest
 from tallywatch.operators.detection import WINDOW_KEYS, countable
@@ -41,7 +41,7 @@ def score_lake(
     An id is described by its first row and by what its account did just before. The ids first
     loaded in the last ``hold_out`` measure the model. Their labels reach no score.
     """
-    cutoff = F.lit(latest(transactions, "ingested_at")).cast("timestamp") - hold_out
+    cutoff = time_value(latest(transactions, "ingested_at")) - hold_out
     version = F.struct(
         "ingested_at", "event_time", "amount", "account_id", "currency", "merchant_category"
     )
@@ -85,9 +85,10 @@ def _recent_activity(transactions: DataFrame) -> DataFrame:
 
     One row per minute is ordered, so the calendar bounds even the busiest account.
     """
+    is_tiny = (F.col("amount") > 0) & (F.col("amount") <= _TINY_AMOUNT)
     measures = {
         "recent_payments": F.count("*"),
-        "recent_tiny_payments": F.count_if((F.col("amount") > 0) & (F.col("amount") <= _TINY_AMOUNT)),
+        "recent_tiny_payments": F.count_if(is_tiny),
         "recent_spending": F.sum("amount"),
     }
     just_before = (

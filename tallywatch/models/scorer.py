@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.columns import ColumnOrName
 from tallywatch.functions.times import DAY, micros
 from tallywatch.session import cached
+from tallywatch.sources.literals import one_row
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +63,7 @@ class Scorer:
         return self.pipeline.transform(rows).select(*rows.columns, chance.alias("score"))
 
 
-def train_and_score(
-    rows: DataFrame, key: str, features: Sequence[str], folder: str
-) -> DataFrame:
+def train_and_score(rows: DataFrame, key: str, features: Sequence[str], folder: str) -> DataFrame:
     """Train on the labelled rows that are not ``held_out``, then score and return all rows.
 
     ``folder`` receives the ``model``, the ``scores`` and their ``quality`` on the held-out rows.
@@ -88,7 +87,8 @@ def quality(scored: DataFrame) -> DataFrame:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
         area = evaluator.evaluate(scored.select("score", label.cast("double")))
     log.info("area under ROC %s on %d positives and %d negatives", area, positives, negatives)
-    return scored.sparkSession.range(1, numPartitions=1).select(
+    return one_row(
+        scored.sparkSession,
         F.lit(positives).cast("bigint").alias("positives"),
         F.lit(negatives).cast("bigint").alias("negatives"),
         F.lit(area).cast("double").alias("area_under_roc"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import magnitude_band, signed_log
+from tallywatch.functions.times import time_value
 from tallywatch.models.scorer import time_of_day, train_and_score
 from tallywatch.operators.bounds import latest
 from tallywatch.operators.joins import lookup_join
@@ -24,7 +25,7 @@ def score_alerts(
 
     The alerts of the last ``hold_out`` measure the model. Their reviews reach no score.
     """
-    cutoff = F.lit(latest(alerts, "detected_at")).cast("timestamp") - hold_out
+    cutoff = time_value(latest(alerts, "detected_at")) - hold_out
     labelled = materialize(
         alerts.join(alert_labels(reviews), "id", "left").withColumn(
             "held_out", F.col("detected_at") >= cutoff

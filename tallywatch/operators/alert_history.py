@@ -66,7 +66,9 @@ def latest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     precedence = ("detected_at", "is_stored", "total_amount", "transaction_count", "window_end")
     outcome = (
-        F.when(F.col("is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+        F.when(F.col("is_stored"), "kept")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
     )
     return (
         versions.groupBy(*WINDOW_KEYS)

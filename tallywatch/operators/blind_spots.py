@@ -1,6 +1,6 @@
 """Spending that a fixed window and a fixed threshold misjudge."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import sum_or_zero
@@ -12,6 +12,10 @@ from tallywatch.operators.running import SUM, span_totals
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.session import materialize
 
+# The visible ASCII characters, and their full-width forms at a fixed distance in Unicode.
+_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
+
 
 def rolling_misses(transactions: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
     """Moments when one window's length of spending passes the threshold, yet nothing alerts.
@@ -127,5 +131,28 @@ def duplicate_driven(transactions: DataFrame, rule: Rule = STANDARD_RULE) -> Dat
     )
 
 
+def lookalike_accounts(transactions: DataFrame) -> DataFrame:
+    """Account ids spelled in several ways, whose spending the rule therefore sees in pieces.
+
+    Spellings look alike if they differ in case, surrounding spaces or full-width characters.
+    ``stray_transactions`` counts the rows that do not use the most common one.
+    """
+    plain = F.upper(F.trim(F.translate("account_id", _FULL_WIDTH, _ASCII)))
+    most_used_first = F.struct(-F.col("count"), "account_id")
+    return (
+        transactions.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .count()
+        .groupBy(plain.alias("plain_account_id"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min(most_used_first)["account_id"].alias("usual_spelling"),
+            F.sum("count").alias("transaction_count"),
+            (F.sum("count") - F.max("count")).alias("stray_transactions"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def _sum_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("amount")))

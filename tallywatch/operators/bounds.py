@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.times import EPOCH, MICROSECOND
+from tallywatch.functions.times import EPOCH, MICROSECOND, time_value
 
 
 def time_range(rows: DataFrame, time: str) -> tuple[datetime | None, datetime | None]:
@@ -27,4 +27,4 @@ def latest(rows: DataFrame, time: str) -> datetime | None:
 
 def loaded_before(lake_rows: DataFrame, records: DataFrame) -> DataFrame:
     """The lake as it stood when the first of the topic records arrived."""
-    return lake_rows.where(F.col("ingested_at") < F.lit(earliest(records, "arrived_at")))
+    return lake_rows.where(F.col("ingested_at") < time_value(earliest(records, "arrived_at")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.money import cents, currency_code
-from tallywatch.functions.times import HOUR, floor_time
+from tallywatch.functions.times import HOUR, floor_time, time_value
 from tallywatch.operators.bounds import latest
 from tallywatch.operators.detection import WINDOW_KEYS, countable
 from tallywatch.rule import STANDARD_RULE, Rule
@@ -19,7 +19,7 @@ def with_rates(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
     is listed under every hour it covers, which makes this as-of join an equi-join that needs no
     sort of the transactions. Later hours than the last quote's look under that hour.
     """
-    last_hour = floor_time(F.lit(latest(quotes, "valid_from")).cast("timestamp"), HOUR)
+    last_hour = floor_time(time_value(latest(quotes, "valid_from")), HOUR)
     next_quote = F.lead("valid_from").over(Window.partitionBy("code").orderBy("valid_from"))
     hours = F.sequence(
         floor_time("valid_from", HOUR),

@@ -47,6 +47,26 @@ def latest_transactions(transactions: DataFrame) -> DataFrame:
     return anonymous.unionByName(identified)
 
 
+def reused_ids(transactions: DataFrame) -> DataFrame:
+    """Transaction ids whose rows name different accounts or amounts, so are no mere repeats.
+
+    A missing value contradicts nothing.
+    """
+    return (
+        transactions.where(F.col("transaction_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("amount").alias("least_amount"),
+            F.max("amount").alias("greatest_amount"),
+            (~F.min("account_id").eqNullSafe(F.max("account_id"))).alias("several_accounts"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .where(F.col("several_accounts") | (F.col("least_amount") < F.col("greatest_amount")))
+    )
+
+
 def quality_profile(transactions: DataFrame) -> DataFrame:
     """Per load date, how many rows have each fault that breaks or distorts detection."""
     rows = transactions.withColumn("ingest_date", F.to_date("ingested_at"))

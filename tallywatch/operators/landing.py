@@ -2,7 +2,7 @@
 
 The unit of work is the *line*, so no file has to fit in one task. A line has its file's
 ``file_path`` and ``modified_at``, the ``block`` of the file it was read from, and its text in
-``line``. Lines must either carry a ``position`` in their block or still be in the order of the scan.
+``line``. Lines must carry a ``position`` in their block, or still be in the order of the scan.
 """
 
 from datetime import datetime, timedelta
@@ -34,7 +34,7 @@ def snapshot_lines(files: DataFrame) -> DataFrame:
     return files.select(
         *FILE_KEYS,
         F.lit(0).alias("block"),
-        F.posexplode(F.split("file_text", "\n")).alias("position", "line"),
+        F.posexplode(F.split("file_text", r"\r?\n")).alias("position", "line"),
     )
 
 
@@ -55,11 +55,10 @@ def first_poll_after_settling() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace each line's text by its transaction, ``is_blank`` and ``is_bad``."""
-    is_blank = F.col("line").rlike(r"\A *+\r?\z")
+    is_blank = F.trim("line") == ""
     return (
         parse_transactions(lines, "line")
-        .withColumn("is_blank", F.col("problem").isNotNull() & is_blank)
-        .withColumn("is_bad", F.col("problem").isNotNull() & ~is_blank)
+        .withColumns({"is_blank": is_blank, "is_bad": F.col("problem").isNotNull() & ~is_blank})
         .drop("line", "problem")
     )
 

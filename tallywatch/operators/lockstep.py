@@ -35,6 +35,29 @@ class Cohorts:
     members: DataFrame
     links: DataFrame
 
+    def neighbour_sums(self, values: DataFrame) -> DataFrame:
+        """Each member's sum of ``value`` over the linked cohorts, without its own."""
+        members = self.members.join(values, "account_id")
+        totals = members.groupBy(F.col("cohort").alias("other_cohort")).agg(
+            F.sum("value").alias("value")
+        )
+        around = (
+            lookup_join(self.links, totals, ["other_cohort"])
+            .groupBy("cohort")
+            .agg(F.sum("value").alias("around"))
+        )
+        others = (F.col("around") - F.col("value")).alias("value")
+        return lookup_join(members, around, ["cohort"]).select("account_id", others)
+
+    def uncovered(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of accounts that are not already linked through their cohorts."""
+        covered = (
+            pairs.join(self.members, "account_id")
+            .join(self.members.toDF("other_id", "other_cohort"), "other_id")
+            .join(self.links, ["cohort", "other_cohort"], "left_semi")
+        )
+        return pairs.join(covered, ["account_id", "other_id"], "left_anti")
+
 
 @dataclass(frozen=True)
 class LinkGraph:
@@ -63,17 +86,7 @@ class LinkGraph:
         theirs = values.select(F.col("account_id").alias("other_id"), "value")
         terms = self.pairs.join(theirs, "other_id").select("account_id", "value")
         if self.cohorts:
-            members = self.cohorts.members.join(values, "account_id")
-            own = members.groupBy(F.col("cohort").alias("other_cohort")).agg(
-                F.sum("value").alias("value")
-            )
-            around = (
-                lookup_join(self.cohorts.links, own, ["other_cohort"])
-                .groupBy("cohort")
-                .agg(F.sum("value").alias("around"))
-            )
-            others = (F.col("around") - F.col("value")).alias("value")
-            terms = terms.union(lookup_join(members, around, ["cohort"]).select("account_id", others))
+            terms = terms.union(self.cohorts.neighbour_sums(values))
         return terms.groupBy("account_id").agg(F.sum("value").alias("value"))
 
     def spanning_edges(self) -> DataFrame:
@@ -106,7 +119,7 @@ def link_graph(
     if crowds.isEmpty():
         return LinkGraph(materialize(pairs.distinct()))
     cohorts = _cohorts(crowds)
-    return LinkGraph(materialize(_outside_cohorts(pairs.distinct(), cohorts)), cohorts)
+    return LinkGraph(materialize(cohorts.uncovered(pairs.distinct())), cohorts)
 
 
 def rings(graph: LinkGraph) -> DataFrame:
@@ -195,16 +208,6 @@ def _cohorts(crowds: DataFrame) -> Cohorts:
     return Cohorts(members, materialize(links.select("cohort", "other_cohort").distinct()))
 
 
-def _outside_cohorts(pairs: DataFrame, cohorts: Cohorts) -> DataFrame:
-    others = cohorts.members.withColumnsRenamed({"account_id": "other_id", "cohort": "other_cohort"})
-    covered = (
-        pairs.join(cohorts.members, "account_id")
-        .join(others, "other_id")
-        .join(cohorts.links, ["cohort", "other_cohort"], "left_semi")
-    )
-    return pairs.join(covered, ["account_id", "other_id"], "left_anti")
-
-
 def _with_group_size(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The rows that are not alone in their group, with the group's size."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.times import time_value
 from tallywatch.operators.alert_history import first_stored
 from tallywatch.operators.bounds import latest, time_range
 from tallywatch.operators.detection import WINDOW_KEYS, detect
@@ -15,7 +16,7 @@ def topic_against_lake(published: DataFrame, lake_rows: DataFrame) -> DataFrame:
 
     Transactions that arrived after the lake's last load are not due yet and are left out.
     """
-    due = F.col("arrived_at") <= F.lit(latest(lake_rows, "ingested_at"))
+    due = F.col("arrived_at") <= time_value(latest(lake_rows, "ingested_at"))
     sent = (
         published.where(due & F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
@@ -45,7 +46,7 @@ def alerts_against_lake(
     alerts: DataFrame, lake_rows: DataFrame, rule: Rule = STANDARD_RULE
 ) -> DataFrame:
     """Stored alerts beside those that the rule finds in the lake, over the time the lake covers."""
-    first, last = (F.lit(time).cast("timestamp") for time in time_range(lake_rows, "ingested_at"))
+    first, last = map(time_value, time_range(lake_rows, "ingested_at"))
     covered = F.col("window_start").between(rule.window_start(first), last)
 
     def side(rows: DataFrame, name: str) -> DataFrame:

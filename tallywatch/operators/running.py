@@ -64,7 +64,10 @@ def running(
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the rank by a non-null ``value``: one plus the number of rows with a larger one."""
+    """Add the rank by a non-null ``value``: one plus the number of rows with a larger one.
+
+    The only rows that meet in one task are the counts of a logarithmic histogram, some thousands.
+    """
     tallies = rows.groupBy(value).agg(F.count("*").alias("ties"), F.count("*").alias("not_below"))
     slice_of = -magnitude_band(value, _RANK_SLICES_PER_DOUBLING)
     ranks = running(tallies, [], [F.desc(value)], slice_of, {"not_below": SUM}).select(
@@ -96,6 +99,7 @@ def span_totals(
     block_length = micros(length)
     at = F.unix_micros(time)
     first = at + micros(start)
+    last = first + (block_length - 1)
     block = floor_to(first, block_length)
 
     def spot(block_start: Column, direction: int, instant: Column) -> Column:
@@ -106,7 +110,7 @@ def span_totals(
     given = events.select(
         *keys, *folds, F.inline(F.array(spot(own_block, -1, at), spot(own_block, 1, at)))
     )
-    halves = F.array(spot(block, -1, first), spot(block + block_length, 1, first + block_length - 1))
+    halves = F.array(spot(block, -1, first), spot(block + block_length, 1, last))
     asked = moments.select(*keys, time, F.inline(halves))
 
     lane = [*keys, "_block", "_direction"]
@@ -115,7 +119,8 @@ def span_totals(
         .groupBy(*lane, "_position")
         .agg(F.max(time).alias(time), *_aggregates(folds))
     )
-    folded = running(spots, lane, ["_position"], floor_to(F.col("_position"), micros(SECOND)), folds)
+    second = floor_to(F.col("_position"), micros(SECOND))
+    folded = running(spots, lane, ["_position"], second, folds)
     return folded.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(*_aggregates(folds))
 
 

@@ -41,26 +41,25 @@ def backtest(
         .groupBy("account_id", "length", "start")
         .agg(round_money(F.sum("amount")).alias("total"))
     )
-    over = {limit: F.when(F.col("total") > limit, F.col("total")) for limit in thresholds}
+
+    def load_at(limit: int) -> Column:
+        alerting = F.when(F.col("total") > limit, F.col("total"))
+        return F.struct(F.count(alerting).alias("alerts"), F.sum(alerting).alias("volume"))
+
     accounts = windows.groupBy("account_id", "length").agg(
-        F.count("*").alias("windows"),
-        *(
-            F.struct(F.count(total).alias("alerts"), F.sum(total).alias("volume")).alias(f"t{limit}")
-            for limit, total in over.items()
-        ),
+        F.count("*").alias("windows"), F.array(*map(load_at, thresholds)).alias("loads")
     )
 
     def outcome(length: int, limit: int) -> Column:
-        def of_length(name: str) -> Column:
-            return F.when(F.col("length") == length, F.col(name))
-
+        of_length = F.col("length") == length
+        load = F.when(of_length, F.col("loads")[thresholds.index(limit)])
         return F.struct(
             F.lit(length).alias("window_minutes"),
             F.lit(limit).alias("threshold"),
-            sum_or_zero(of_length("windows")).alias("window_count"),
-            sum_or_zero(of_length(f"t{limit}.alerts")).alias("alert_count"),
-            F.count_if(of_length(f"t{limit}.alerts") > 0).alias("accounts_flagged"),
-            sum_or_zero(of_length(f"t{limit}.volume")).alias("at_risk_volume"),
+            sum_or_zero(F.when(of_length, F.col("windows"))).alias("window_count"),
+            sum_or_zero(load["alerts"]).alias("alert_count"),
+            F.count_if(load["alerts"] > 0).alias("accounts_flagged"),
+            sum_or_zero(load["volume"]).alias("at_risk_volume"),
         )
 
     grid = F.array(*(outcome(length, limit) for length in window_minutes for limit in thresholds))
@@ -115,7 +114,9 @@ def compare_clocks(published: DataFrame, rule: Rule = STANDARD_RULE) -> DataFram
 
     by_arrival, by_event = rule.exceeded_by("arrival_total"), rule.exceeded_by("event_total")
     status = (
-        F.when(by_arrival & by_event, "both").when(by_arrival, "arrival_only").otherwise("event_only")
+        F.when(by_arrival & by_event, "both")
+        .when(by_arrival, "arrival_only")
+        .otherwise("event_only")
     )
     return (
         placed.where(F.col("time").isNotNull())

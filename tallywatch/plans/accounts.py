@@ -32,7 +32,8 @@ WITH spending AS (
     SELECT account_id, count(*) AS row_count, sum(amount) AS total, max(amount) AS largest_amount,
            count(DISTINCT event_time::DATE) AS days, max(event_time) AS last_event_time,
            first(merchant_category ORDER BY uses DESC, merchant_category) AS top_category
-    FROM (SELECT *, count(merchant_category) OVER (PARTITION BY account_id, merchant_category) AS uses
+    FROM (SELECT *,
+                 count(merchant_category) OVER (PARTITION BY account_id, merchant_category) AS uses
           FROM lake_transactions WHERE account_id IS NOT NULL)
     GROUP BY ALL),
 alerted AS (

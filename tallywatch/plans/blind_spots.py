@@ -79,6 +79,23 @@ FROM copies GROUP BY account_id, window_start HAVING total_amount > 10000 AND su
 """
 
 
+def lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose spending is split over several spellings of their id."""
+    return blind_spots.lookalike_accounts(read_export(spark, data_dir, "lake_transactions"))
+
+
+LOOKALIKE_ACCOUNTS_SQL = """
+SELECT upper(trim(translate(account_id,
+                            array_to_string([chr(c::INT) FOR c IN range(65281, 65375)], ''),
+                            array_to_string([chr(c::INT) FOR c IN range(33, 127)], '')), ' '))
+           AS plain_account_id,
+       count(*) AS spellings, first(account_id ORDER BY uses DESC, account_id) AS usual_spelling,
+       sum(uses)::BIGINT AS transaction_count, (sum(uses) - max(uses))::BIGINT AS stray_transactions
+FROM (SELECT account_id, count(*) AS uses FROM lake_transactions GROUP BY ALL)
+GROUP BY plain_account_id HAVING spellings > 1
+"""
+
+
 def currency_converted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after foreign payments are converted at the rate in force when they were made."""
     return currency.converted_alerts(

@@ -8,7 +8,8 @@ def rounded(amount: str) -> str:
 
 def instant(text: str) -> str:
     """The UTC time that an ISO-8601 instant names, or null."""
-    shape = r"^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d)(?:(\.\d{1,6})\d{0,3})?(Z|[+-]\d\d:\d\d)$"
+    to_the_second = r"^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d)"
+    shape = to_the_second + r"(?:(\.\d{1,6})\d{0,3})?(Z|[+-]\d\d:\d\d)$"
     cut = rf"regexp_replace({text}, '{shape}', '\1\2\3')"
     return (
         f"(CASE WHEN regexp_matches({text}, '{shape}')"
@@ -80,7 +81,8 @@ def storable_alerts(totals: str) -> str:
     SELECT account_id, total_amount::DECIMAL(12, 2) AS total_amount, transaction_count,
            window_start, window_end, window_end AS detected_at
     FROM {totals} AS totals
-    WHERE totals.total_amount > 10000 AND totals.total_amount < 1e10 AND length(account_id) <= 20)"""
+    WHERE totals.total_amount > 10000 AND totals.total_amount < 1e10
+      AND length(account_id) <= 20)"""
 
 
 LAKE_MINUTES = f"""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.times import HOUR
-from tallywatch.operators import alert_history, dashboard
+from tallywatch.operators import alert_history, dashboard, service_levels
 from tallywatch.operators.bounds import latest
 from tallywatch.sources.exports import read_export
 
@@ -33,7 +33,9 @@ FROM accounts ORDER BY volume_rank
 """
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def dashboard_totals(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The current hour's at-risk volume, alerts fired and accounts flagged."""
     return dashboard.headline_totals(*_alerts_as_of(spark, data_dir, as_of))
 
@@ -46,7 +48,9 @@ FROM accounts
 """
 
 
-def dashboard_report(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def dashboard_report(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The current hour's dashboard rows as display text."""
     return dashboard.report_lines(*_alerts_as_of(spark, data_dir, as_of))
 
@@ -168,6 +172,45 @@ FROM flagged GROUP BY ALL
 """
 
 
+def detection_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their minute ended each day's alerts were raised."""
+    return service_levels.detection_delays(read_export(spark, data_dir, "stored_alerts"))
+
+
+DETECTION_DELAYS_SQL = """
+SELECT detected_at::DATE AS alert_date, count(*) AS alert_count, avg(delay) AS mean_delay,
+       max(delay) AS max_delay, count(*) FILTER (delay > 60) AS slow_alerts,
+       count(*) FILTER (date_trunc('hour', detected_at) <> date_trunc('hour', window_end))
+           AS shifted_alerts
+FROM (SELECT *, epoch(detected_at - window_end) AS delay FROM stored_alerts)
+GROUP BY ALL
+"""
+
+
+def alert_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's alerts are decided, and how much money the open ones stand for."""
+    return service_levels.review_backlog(
+        read_export(spark, data_dir, "stored_alerts"), read_export(spark, data_dir, "alert_reviews")
+    )
+
+
+REVIEW_BACKLOG_SQL = """
+WITH judged AS (
+    SELECT detected_at, total_amount, epoch(min(reviewed_at) - detected_at) / 3600 AS hours,
+           last(verdict ORDER BY reviewed_at, review_id)
+               FILTER (verdict IN ('confirmed', 'cleared')) AS decision
+    FROM stored_alerts LEFT JOIN alert_reviews ON alert_id = id
+    GROUP BY id, detected_at, total_amount)
+SELECT detected_at::DATE AS alert_date,
+       count(*) FILTER (decision = 'confirmed') AS confirmed_alerts,
+       count(*) FILTER (decision = 'cleared') AS cleared_alerts,
+       count(*) - count(decision) AS open_alerts, count(*) - count(hours) AS unseen_alerts,
+       coalesce(sum(total_amount) FILTER (decision IS NULL), 0)::DECIMAL(32, 2) AS open_volume,
+       avg(hours) AS mean_hours_to_review
+FROM judged GROUP BY ALL
+"""
+
+
 def _alerts_as_of(
     spark: SparkSession, data_dir: str, as_of: datetime | None
 ) -> tuple[DataFrame, datetime | None]:

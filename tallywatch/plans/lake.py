@@ -36,6 +36,20 @@ QUALIFY transaction_id IS NULL OR row_number() OVER (
 """
 
 
+def reused_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids under which deduplication would discard a different payment, not just a copy."""
+    return lake_health.reused_ids(read_export(spark, data_dir, "lake_transactions"))
+
+
+REUSED_IDS_SQL = """
+SELECT transaction_id, count(*) AS copies, min(amount) AS least_amount,
+       max(amount) AS greatest_amount, count(DISTINCT account_id) > 1 AS several_accounts,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM lake_transactions WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING several_accounts OR count(DISTINCT amount) > 1
+"""
+
+
 def repartition_lake_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake by the day of payment, and tell where each day's rows came from."""
     transactions = read_export(spark, data_dir, "lake_transactions")

@@ -88,11 +88,13 @@ class LandingFolder:
         return spread.mapInArrow(move, "moved bigint").agg(F.sum("moved")).first()[0] or 0
 
     def _lines(self, text: DataFrame) -> DataFrame:
+        raw = F.col("value")
+        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
         return text.select(
             self._relative(F.col("_metadata.file_path")).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
+            line.alias("line"),
         ).where(is_landing_file())
 
     def _relative(self, uri: Column) -> Column:

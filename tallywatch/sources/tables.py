@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.sources.files import Files
+from tallywatch.sources.literals import no_rows
 
 # Markers left in an attempt's folder once it is complete, saying how it joins the table.
 _APPEND = "_append"
@@ -68,9 +69,12 @@ class FolderTable:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The present content of the partitions that ``rows`` fall in, ready for a merge."""
+        """The present content of the partitions that ``rows`` fall in, ready for a merge.
+
+        Partition values must be dates or numbers, whose folder names need no escaping.
+        """
         self.finish_interrupted()
-        steps = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
+        steps = (F.concat_ws("=", F.lit(name), name) for name in self.partition_by)
         folders = rows.select(F.concat_ws("/", *steps)).distinct().collect()
         return self.read_folders(folder for (folder,) in folders)
 
@@ -168,9 +172,3 @@ class FolderTable:
                     self._merge(f"{source}/{name}", f"{target}/{name}")
                 elif not self.files.exists(moved := f"{target}/{self._visible_name(name)}"):
                     self.files.move(f"{source}/{name}", moved)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.times import MILLISECOND, interval
 from tallywatch.operators.messages import is_good
 from tallywatch.schemas import TOPIC_RECORD
+from tallywatch.sources.literals import one_row, typed_values
 
 # Seconds from the epoch to a moment in the year 10680, later than any instant a message can name.
 _END_OF_TIME = 2**38
@@ -26,7 +27,7 @@ def end_of_time() -> Column:
 
 def tick(spark: SparkSession, time: Column) -> DataFrame:
     """One tick, which promises that no earlier record will follow."""
-    return _as_ticks(spark.range(1, numPartitions=1), time)
+    return one_row(spark, *_tick_columns(time))
 
 
 def is_tick() -> Column:
@@ -36,8 +37,8 @@ def is_tick() -> Column:
 
 def on_wall_clock(records: DataFrame) -> DataFrame:
     """The stream with each record arriving when it is read, and a tick in every micro-batch."""
-    pulse = records.sparkSession.readStream.format("rate-micro-batch")
-    ticks = _as_ticks(pulse.options(rowsPerBatch=1, numPartitions=1).load(), F.col("timestamp"))
+    reader = records.sparkSession.readStream.format("rate-micro-batch")
+    ticks = reader.load(rowsPerBatch=1, numPartitions=1).select(_tick_columns(F.col("timestamp")))
     return records.unionByName(ticks).withColumn("arrived_at", F.current_timestamp())
 
 
@@ -64,11 +65,5 @@ def just_after(delay: timedelta) -> timedelta:
     return delay + MILLISECOND
 
 
-def _as_ticks(rows: DataFrame, time: Column) -> DataFrame:
-    values = {"payload": F.lit("null"), "arrived_at": time}
-    return rows.select(
-        *(
-            values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in TOPIC_RECORD
-        )
-    )
+def _tick_columns(time: Column) -> list[Column]:
+    return typed_values(TOPIC_RECORD, {"payload": "null", "arrived_at": time})

@@ -49,7 +49,8 @@ def start_cooldown(
     micro-batches add further lines under its id. Suppressed alerts do not prolong the wait.
     """
     entries = alerts.select("id", *_MOMENT, "total_amount", F.lit(True).alias("is_new"))
-    return start_with_carry(entries, partial(_notify, wait=wait), notification_log, checkpoint, every)
+    step = partial(_notify, wait=wait)
+    return start_with_carry(entries, step, notification_log, checkpoint, every)
 
 
 def notifications(log_lines: DataFrame) -> DataFrame:

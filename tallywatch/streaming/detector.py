@@ -21,6 +21,7 @@ from tallywatch.operators.messages import decode_records, is_good, is_rejected,
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.sources.alert_table import AlertTable
 from tallywatch.sources.landing import LandingFolder
+from tallywatch.sources.literals import one_row, typed_values
 from tallywatch.sources.tables import FolderTable
 from tallywatch.streaming.clocks import is_tick
 from tallywatch.streaming.sinks import Batch, for_each_batch
@@ -143,12 +144,8 @@ class Detector:
     def _report(self, stage: str, batch: Batch, aggregates: list[Column]) -> Row:
         figures = batch.rows.agg(*aggregates).first()
         values = {"stage": stage, "batch_no": batch.number, **figures.asDict()}
-        line = (
-            F.lit(values.get(field.name)).cast(field.dataType).alias(field.name)
-            for field in BATCH_REPORT
-        )
-        one_row = batch.rows.sparkSession.range(1, numPartitions=1)
-        self.outputs.reports.append(one_row.select(*line), batch.commit)
+        line = one_row(batch.rows.sparkSession, *typed_values(BATCH_REPORT, values))
+        self.outputs.reports.append(line, batch.commit)
         return figures
 
 

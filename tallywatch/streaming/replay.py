@@ -1,19 +1,22 @@
 """Feeding recorded history to a streaming job, to try a change or to rebuild an output.
 
 The history is cut into deliveries along its own order. The job starts for each delivery and stops
-after it, so its state stays as small as it would be live, and every replay also proves that the
-job resumes from its checkpoint.
+after it, so its state never holds more than one delivery adds, and every replay also proves that
+the job resumes from its checkpoint.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tallywatch.functions.times import floor_time
+from tallywatch.session import setting
+from tallywatch.sources.literals import one_row
 from tallywatch.sources.topics import FolderLog
 from tallywatch.streaming.clocks import end_of_time, tick
 from tallywatch.streaming.sinks import Queries, await_all
@@ -22,6 +25,8 @@ from tallywatch.streaming.sinks import Queries, await_all
 _FEWEST_TASK_ROWS = 1_000
 _MOST_TASK_ROWS = 1_000_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Replay:
     """A table laid out under ``folder`` as a log, none of it delivered yet.
@@ -30,19 +35,30 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, order: str, cuts: Sequence[Column], folder: str) -> None:
-        self.log = FolderLog(rows.sparkSession, folder, rows.schema)
+        self._spark = rows.sparkSession
+        self.log = FolderLog(self._spark, folder, rows.schema)
         self.deliveries = len(cuts) + 1
+        self.tasks = self._tasks_for(rows.count() // self.deliveries)
+
         starts = F.array(*cuts).cast(f"array<{rows.schema[order].dataType.simpleString()}>")
         delivery = F.size(F.filter(starts, lambda cut: cut <= F.col(order)))
-        self.log.hold(rows.repartition(_files_per_delivery(rows, self.deliveries)), delivery)
+        self.log.hold(rows.repartition(self.tasks), delivery)
 
-    def run(self, start: Callable[[], Queries], alongside: Sequence["Replay"] = ()) -> None:
+    def run(self, start: Callable[[], Queries], alongside: Sequence[Self] = ()) -> None:
         """Make each delivery, with those of the replays ``alongside``, and run the job on it."""
         replays = [self, *alongside]
         for delivery in range(max(replay.deliveries for replay in replays)):
             for replay in replays:
                 replay.log.release(delivery)
-            await_all(start())
+            # Spark never resizes streaming state, so its partitions must fit from the start.
+            with setting(self._spark, _PARTITIONS, str(max(replay.tasks for replay in replays))):
+                queries = start()
+            await_all(queries)
+
+    def _tasks_for(self, delivery_rows: int) -> int:
+        cores = self._spark.sparkContext.defaultParallelism
+        wanted = max(cores, math.ceil(delivery_rows / _MOST_TASK_ROWS))
+        return min(wanted, delivery_rows // _FEWEST_TASK_ROWS + 1)
 
 
 def replay_topic(records: DataFrame, cuts: Sequence[Column], folder: str) -> Replay:
@@ -53,15 +69,16 @@ def replay_topic(records: DataFrame, cuts: Sequence[Column], folder: str) -> Rep
 
 def replay_lake(transactions: DataFrame, cuts: Sequence[Column], folder: str) -> Replay:
     """A replay of lake rows in event order that ends with a row holding only a closing time."""
-    closing = transactions.sparkSession.range(1).select(end_of_time().alias("event_time"))
+    closing = one_row(transactions.sparkSession, end_of_time().alias("event_time"))
     closed = transactions.unionByName(closing, allowMissingColumns=True)
     return Replay(closed, "event_time", cuts, folder)
 
 
-def even_cuts(rows: DataFrame, order: str, deliveries: int = 3) -> list[Column]:
+def even_cuts(rows: DataFrame, order: str, deliveries: int) -> list[Column]:
     """Cuts that make ``deliveries`` of about equal size, or more if they would be too large."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deliveries = max(deliveries, math.ceil(rows.count() / (partitions * _MOST_TASK_ROWS)))
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS)))
+    deliveries = max(deliveries, math.ceil(rows.count() / (tasks * _MOST_TASK_ROWS)))
     if deliveries == 1:
         return []
     is_time = isinstance(rows.schema[order].dataType, TimestampType)
@@ -76,11 +93,3 @@ def period_cuts(rows: DataFrame, order: str, period: timedelta) -> list[Column]:
     """Cuts that make one delivery of each period that has rows."""
     starts = rows.select(F.unix_micros(floor_time(order, period))).dropna().distinct().collect()
     return [F.timestamp_micros(F.lit(start)) for (start,) in sorted(starts)[1:]]
-
-
-def _files_per_delivery(rows: DataFrame, deliveries: int) -> int:
-    """Enough files for every core to have a part of each delivery."""
-    delivery_rows = max(1, rows.count() // deliveries)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores, math.ceil(delivery_rows / _MOST_TASK_ROWS))
-    return min(wanted, math.ceil(delivery_rows / _FEWEST_TASK_ROWS))

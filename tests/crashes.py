@@ -30,5 +30,6 @@ def crash_at_file_step(step: int) -> Iterator[None]:
 
         return run
 
-    with mock.patch.multiple(Files, move=counted(Files.move), make_folder=counted(Files.make_folder)):
+    changes = {name: counted(getattr(Files, name)) for name in ("move", "make_folder")}
+    with mock.patch.multiple(Files, **changes):
         yield

@@ -41,7 +41,7 @@ def lake_row(amount: float | None, seconds: float = 0, account: str | None = "A"
     } | other
 
 
-def alert(number: int, seconds: float, total: str = "12000.00", account: str = "A", **other) -> dict:
+def alert(number: int, seconds: float, total: str = "12000", account: str = "A", **other) -> dict:
     """A stored alert detected at ``seconds``, for the minute before the one holding that time."""
     window_end = at(seconds).replace(second=0, microsecond=0)
     return {
@@ -70,7 +70,8 @@ def record(offset: int, seconds: float, payload: str | bytes | None, partition:
 
 def frame(spark: SparkSession, schema: StructType, values: Iterable[dict]) -> DataFrame:
     """A DataFrame of the rows; columns that a row lacks are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(values), to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(list(values), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def lake_frame(spark: SparkSession, values: Iterable[dict]) -> DataFrame:

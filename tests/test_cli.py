@@ -9,6 +9,8 @@ from tallywatch.sources.lake import Lake
 from tallywatch.sources.topics import FolderTopic, from_kafka_rows, to_kafka_rows
 from tests.support import at, message, record, record_frame, rows, write_export
 
+DETECT = "detect --topic @topic --alerts @alerts --landing @landing --home @job --from-start --once"
+
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -28,10 +30,7 @@ def run(spark, tmp_path, capsys):
 
 def test_from_requests_to_dashboard_and_lake(spark, tmp_path, run):
     run("publish --requests @payment_requests.parquet --topic @topic")
-    run(
-        "detect --topic @topic --alerts @alerts --landing @landing --home @home"
-        " --from-start --recorded-clock --once"
-    )
+    run(f"{DETECT} --recorded-clock")
     assert "MYR 12,000.00" in run("dashboard --alerts @alerts --as-of 2026-02-21T10:30")
     assert "MYR" not in run("dashboard --alerts @alerts --as-of 2026-02-21T11:00")
 
@@ -50,7 +49,7 @@ def test_from_requests_to_dashboard_and_lake(spark, tmp_path, run):
 
 def test_one_pass_on_the_wall_clock_lands_what_has_arrived(tmp_path, run):
     run("publish --requests @payment_requests.parquet --topic @topic")
-    run("detect --topic @topic --alerts @alerts --landing @landing --home @home --from-start --once")
+    run(DETECT)
     assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("landing/*.jsonl")) == 4
 
 

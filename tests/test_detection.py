@@ -25,10 +25,10 @@ CASES = {
 
 
 def test_edge_cases(spark):
-    payments = [lake_row(*paid, account=name) for name, (all_paid, _) in CASES.items() for paid in all_paid]
+    payments = [lake_row(*each, name) for name, (paid, _) in CASES.items() for each in paid]
     alerts = {name: rest for name, *rest in rows(detect(lake_frame(spark, payments)))}
     assert alerts == {
-        name: [*expected, at(0), at(60), at(60)] for name, (_, expected) in CASES.items() if expected
+        name: [*alert, at(0), at(60), at(60)] for name, (_, alert) in CASES.items() if alert
     }
 
 

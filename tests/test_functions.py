@@ -97,5 +97,6 @@ def test_periods_include_their_start_also_before_the_epoch(evaluate):
 
 
 def test_magnitude_bands_keep_the_order_of_values(evaluate):
-    bands = list(evaluate(lambda x: magnitude_band(x, 4), [-1e9, -5.0, -0.1, 0.0, 3.0, 1e300]).values())
+    rising = [-1e9, -5.0, -0.1, 0.0, 3.0, 1e300]
+    bands = list(evaluate(lambda value: magnitude_band(value, 4), rising).values())
     assert bands == sorted(bands)

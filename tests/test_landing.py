@@ -52,7 +52,8 @@ def names(folder):
 
 
 def test_a_cycle_loads_and_archives_only_settled_well_formed_files(put, folder, landing, lake):
-    put("settled +%41.jsonl", message(1) + "\r", "  ", message(None, timestamp="2020-01-01T00:00:00Z"))
+    paid_long_ago = message(None, timestamp="2020-01-01T00:00:00Z")
+    put("settled +%41.jsonl", message(1) + "\r", "  ", paid_long_ago)
     put("boundary.jsonl", message("3", account=None), age=10)
     put("fresh.jsonl", message(4), age=9)
     put("empty.jsonl")
@@ -141,7 +142,8 @@ def test_the_watcher_loads_each_file_once_even_if_it_dies_in_a_batch(
 
 def test_merging_takes_the_first_line_of_each_new_id(spark, tmp_path, put, landing, lake):
     lake.append(lake_frame(spark, [lake_row(1, transaction_id="held")]))
-    put("b.jsonl", *(message(n, transaction_id=name) for n, name in enumerate(["held", "new", "new"], 2)))
+    older = {2: "held", 3: "new", 4: "new"}
+    put("b.jsonl", *(message(amount, transaction_id=name) for amount, name in older.items()))
     put("a.jsonl", message(5, transaction_id="new"), message(6), age=0)
     put("broken.jsonl", message(7, transaction_id="lost"), "{bad")
     bad_files, anonymous = (FolderTable(spark, f"{tmp_path}/{name}") for name in ("bad", "no_id"))

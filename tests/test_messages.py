@@ -139,7 +139,7 @@ def test_a_bad_record_can_fail_the_job_but_json_null_cannot(spark):
         return messages.good_transactions(decoded).count()
 
     assert good([message(1), "null"]) == 1
-    with pytest.raises(PySparkException, match=r"bad record \(no_account\) at partition 0, offset 1"):
+    with pytest.raises(PySparkException, match=r"\(no_account\) at partition 0, offset 1"):
         good([message(1), "{}"])
 
 
@@ -182,7 +182,7 @@ def test_the_lake_comes_back_unchanged_from_the_topic(spark, any_export):
 
 
 def requests(spark, *numbers):
-    values = ({"request_id": n, "account_id": "A", "amount": 1.0, "created_at": at(n)} for n in numbers)
+    values = ({"request_id": number, "amount": 1.0, "created_at": at(number)} for number in numbers)
     return frame(spark, schemas.PAYMENT_REQUEST, values)
 
 

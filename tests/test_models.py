@@ -42,7 +42,8 @@ def large_export(data_root):
 def area_under_roc(scored):
     pairs = rows(scored, "label", "score")
     honest = sorted(score for label, score in pairs if label is False)
-    beaten = [bisect_left(honest, score) + bisect_right(honest, score) for label, score in pairs if label]
+    frauds = [score for label, score in pairs if label]
+    beaten = [bisect_left(honest, score) + bisect_right(honest, score) for score in frauds]
     return sum(beaten) / (2 * len(beaten) * len(honest))
 
 
@@ -89,8 +90,11 @@ def test_the_stream_scores_every_good_record_once_and_equal_payloads_equally(spa
     assert all(len(different) == 1 for different in scores.values())
 
 
-def test_triage_ranks_held_out_alerts_well_without_seeing_their_reviews(spark, large_export, tmp_path):
-    alerts, reviews = (read_export(spark, large_export, n) for n in ("stored_alerts", "alert_reviews"))
+def test_triage_ranks_held_out_alerts_well_without_seeing_their_reviews(
+    spark, large_export, tmp_path
+):
+    alerts = read_export(spark, large_export, "stored_alerts")
+    reviews = read_export(spark, large_export, "alert_reviews")
     scored = triage.score_alerts(alerts, reviews, f"{tmp_path}/all")
     area = area_under_roc(scored.where("held_out"))
     assert area >= 0.70

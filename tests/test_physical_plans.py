@@ -34,8 +34,8 @@ def test_decoding_stays_in_the_jvm_and_filters_do_not_repeat_the_parse(spark, sa
     "query", [dashboard.top_accounts_per_hour, estimates.sample_windows_for_review]
 )
 def test_top_rows_are_picked_before_their_group_is_shuffled(spark, sample_export, query):
-    limits = [line for line in executed_plan(query(spark, sample_export)).splitlines() if "Limit" in line]
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in limits)
+    steps = executed_plan(query(spark, sample_export)).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

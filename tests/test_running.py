@@ -49,7 +49,9 @@ def test_running_folds_cross_slices_and_are_shared_by_equal_times(spark, payment
     )
 
 
-@pytest.mark.parametrize("start", [-MINUTE, MICROSECOND - MINUTE, timedelta(0), MICROSECOND, MINUTE])
+@pytest.mark.parametrize(
+    "start", [-MINUTE, MICROSECOND - MINUTE, timedelta(0), MICROSECOND, MINUTE]
+)
 def test_spans_include_their_start_but_not_their_end(spark, payments, start):
     table = events(spark, payments)
     result = span_totals(
