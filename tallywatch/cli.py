@@ -113,7 +113,7 @@ def alert_counts(spark: SparkSession, args: Namespace) -> None:
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Take payment requests through the whole system and report per account."""
     system = Monitor(spark, args.home, _rule(args))
-    system.process(_requests(spark, args), args.name or "load")
+    system.process(_requests(spark, args), args.name or args.requests)
     _deliver(system.report(), args)
 
 

@@ -48,9 +48,8 @@ class WindowLedger:
             .withColumn("window_date", F.to_date("window_start"))
         )
         for day in loads.partitions():
-            commit = day.replace("=", "-")
-            if not self._sums.holds(commit):
-                self._merge(loads.read_folders([day]), commit)
+            if not self._sums.holds(day):
+                self._merge(loads.read_folders([day]), commit=day)
         loads.files.delete(loads.path)
 
     def totals(self) -> DataFrame:

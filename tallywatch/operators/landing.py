@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.times import ceil_time, parse_instant
 from tallywatch.operators.joins import lookup_join
 from tallywatch.operators.messages import parse_transactions
+from tallywatch.session import materialize
 
 SUFFIX = ".jsonl"
 
@@ -30,12 +31,12 @@ FILE_KEYS = ("file_path", "modified_at")
 
 
 def snapshot_lines(files: DataFrame) -> DataFrame:
-    """The lines of a table that holds each file whole in ``file_text``."""
+    """The lines of a table that holds each file whole in ``file_text``, spread over all tasks."""
     return files.select(
         *FILE_KEYS,
         F.lit(0).alias("block"),
         F.posexplode(F.split("file_text", r"\r?\n")).alias("position", "line"),
-    )
+    ).hint("rebalance")
 
 
 def is_landing_file() -> Column:
@@ -108,15 +109,18 @@ def loaded_rows(parsed: DataFrame, audit: DataFrame, ingested_at: Column) -> Dat
 
 
 def unseen_transactions(rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
-    """Of ``loaded_rows``, the first line of each transaction id that the lake does not hold."""
+    """Of ``loaded_rows``, the first line of each transaction id that the lake does not hold.
+
+    Saving the ids first shows Spark their size. If they are few, the lake is not shuffled.
+    """
     line_order = ("modified_at", "file_path", "block", "position")
     values = ("account_id", "amount", "currency", "merchant_category", "event_time", "ingested_at")
-    firsts = (
+    firsts = materialize(
         rows.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.min(F.struct(*line_order, *values)).alias("first"))
     )
-    held = lake_rows.select("transaction_id").distinct()
+    held = lake_rows.select("transaction_id").distinct().join(firsts, "transaction_id", "left_semi")
     return firsts.join(held, "transaction_id", "left_anti").select("transaction_id", "first.*")
 
 

@@ -9,20 +9,26 @@ from tallywatch.operators.bounds import latest, time_range
 from tallywatch.operators.detection import WINDOW_KEYS, detect
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.schemas import ALERT_TOTAL
+from tallywatch.session import materialize
 
 
 def topic_against_lake(published: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """The transaction ids that the lake holds less or more often than they were published.
 
-    Transactions that arrived after the lake's last load are not due yet and are left out.
+    Transactions that arrived after the lake's last load are not due yet and are left out. Saving
+    the others first shows Spark their size. If they are few, the lake is not shuffled.
     """
     due = F.col("arrived_at") <= time_value(latest(lake_rows, "ingested_at"))
-    sent = (
+    sent = materialize(
         published.where(due & F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(F.count("*").alias("topic_copies"), F.min("arrived_at").alias("first_arrived_at"))
     )
-    held = lake_rows.groupBy("transaction_id").agg(F.count("*").alias("lake_copies"))
+    held = (
+        lake_rows.groupBy("transaction_id")
+        .agg(F.count("*").alias("lake_copies"))
+        .join(sent, "transaction_id", "left_semi")
+    )
     lake_copies = F.coalesce("lake_copies", F.lit(0))
     status = (
         F.when(lake_copies == 0, "missing")

@@ -11,8 +11,8 @@ from tallywatch.functions.columns import ColumnOrName, magnitude_band
 from tallywatch.functions.times import SECOND, floor_to, micros
 from tallywatch.operators.joins import lookup_join
 
-# Values in one slice of a ranking differ by about a thousandth.
-_RANK_SLICES_PER_DOUBLING = 512
+# The different values in one slice of a ranking lie within about four percent of each other.
+_RANK_SLICES_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def running(
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the rank by a non-null ``value``: one plus the number of rows with a larger one.
 
-    The only rows that meet in one task are the counts of a logarithmic histogram, some thousands.
+    The only rows that meet in one task are the counts of a logarithmic histogram, some hundreds.
     """
     tallies = rows.groupBy(value).agg(F.count("*").alias("ties"), F.count("*").alias("not_below"))
     slice_of = -magnitude_band(value, _RANK_SLICES_PER_DOUBLING)

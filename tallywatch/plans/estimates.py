@@ -1,4 +1,4 @@
-"""Sketches and samples of the lake."""
+"""Sketches and samples of the lake. The statements give what the estimates are measured against."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,28 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.active_accounts(table.read())
 
 
+EXACT_ACTIVE_ACCOUNTS_SQL = """
+SELECT ['hour', 'day', 'all'][grouping(hour) + grouping(day) + 1] AS grain,
+       coalesce(hour, day) AS period_start, count(*) AS row_count,
+       count(DISTINCT account_id) AS active_accounts
+FROM (SELECT account_id, date_trunc('hour', ingested_at) AS hour,
+             date_trunc('day', ingested_at)::TIMESTAMP AS day
+      FROM lake_transactions WHERE account_id IS NOT NULL)
+GROUP BY ROLLUP (day, hour)
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme payment sizes per currency and merchant category."""
     return estimates.amount_quantiles(read_export(spark, data_dir, "lake_transactions"))
 
 
+SORTED_AMOUNTS_SQL = """
+SELECT currency, merchant_category, list(amount ORDER BY amount) AS amounts
+FROM lake_transactions WHERE amount IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds at which 5, 1, 0.5 and 0.1 percent of account minutes would alert."""
     return estimates.calibrated_thresholds(read_export(spark, data_dir, "lake_transactions"))

@@ -6,7 +6,7 @@ from tallywatch.jobs.restatement import WindowLedger
 from tallywatch.operators import detection, investigation, tuning
 from tallywatch.operators.labels import transaction_labels
 from tallywatch.operators.messages import decode_records, good_transactions
-from tallywatch.plans.common_sql import LAKE_MINUTES, RECORDS, minute_totals, rounded
+from tallywatch.plans.common_sql import LAKE_MINUTES, OUTCOMES, RECORDS, minute_totals, rounded
 from tallywatch.session import work_folder
 from tallywatch.sources.exports import read_export
 
@@ -119,9 +119,7 @@ def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRECISION_RECALL_SQL = f"""
 WITH {LAKE_MINUTES},
-outcomes AS (
-    SELECT transaction_id, last(is_fraud ORDER BY labelled_at, is_fraud) AS fraud
-    FROM transaction_labels WHERE is_fraud IS NOT NULL GROUP BY ALL),
+outcomes (transaction_id, fraud) AS {OUTCOMES},
 peaks AS (
     SELECT fraud, max(total_amount) AS peak
     FROM payments JOIN minutes USING (account_id, window_start) JOIN outcomes USING (transaction_id)

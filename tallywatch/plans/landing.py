@@ -50,11 +50,11 @@ FROM files
 
 def watch_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files as they appear, across restarts, and summarise each hour of the lake."""
-    files = read_export(spark, data_dir, "landing_files")
+    landed = snapshot_lines(read_export(spark, data_dir, "landing_files"))
     home = work_folder(spark, "watcher")
-    replay = Replay(files, "modified_at", even_cuts(files, "modified_at", 3), f"{home}/files")
+    replay = Replay(landed, "modified_at", even_cuts(landed, "modified_at", 3), f"{home}/files")
     lake, audit = Lake(spark, f"{home}/lake"), FolderTable(spark, f"{home}/load_audit")
-    lines, polled_at = snapshot_lines(replay.log.stream()), first_poll_after_settling()
+    lines, polled_at = replay.log.stream(), first_poll_after_settling()
     replay.run(lambda: start_lake_loader(lines, lake, audit, f"{home}/checkpoint", polled_at))
     source_files = F.count_distinct("file_path").alias("source_files")
     return lake.read().groupBy(ingest_hour()).agg(source_files, *volume_figures())

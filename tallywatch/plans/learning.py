@@ -1,4 +1,7 @@
-"""Training the models on exported history, and what they say about it."""
+"""Training the models on exported history, and what they say about it.
+
+The statements here give every column but the learned one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,8 @@ from tallywatch.operators.bounds import latest, loaded_before
 from tallywatch.operators.joins import lookup_join
 from tallywatch.operators.labels import transaction_labels
 from tallywatch.operators.messages import good_transactions
-from tallywatch.plans.streams import TopicRun
+from tallywatch.plans.common_sql import OUTCOMES, RECORDS
+from tallywatch.plans.topic_run import TopicRun
 from tallywatch.session import work_folder
 from tallywatch.sources.exports import read_export
 
@@ -27,6 +31,15 @@ def alert_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LABELLED_ALERTS_SQL = """
+SELECT id, (SELECT last(verdict = 'confirmed' ORDER BY reviewed_at, review_id)
+            FROM alert_reviews
+            WHERE alert_id = id AND verdict IN ('confirmed', 'cleared')) AS label,
+       detected_at >= max(detected_at) OVER () - INTERVAL 7 DAY AS held_out
+FROM stored_alerts
+"""
+
+
 def transaction_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's chance of being fraud, learned from dispute outcomes."""
     return fraud.score_lake(
@@ -36,6 +49,15 @@ def transaction_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LABELLED_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, label,
+       min(ingested_at) >= (SELECT max(ingested_at) - INTERVAL 48 HOUR FROM lake_transactions)
+           AS held_out
+FROM lake_transactions LEFT JOIN {OUTCOMES} USING (transaction_id)
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id, label
+"""
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic as it streams in, with a saved model of the lake before the topic began.
 
@@ -52,11 +74,25 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(scores, labels, ["transaction_id"], "left").select(*record, "label", "score")
 
 
+LABELLED_RECORDS_SQL = f"""
+WITH {RECORDS}
+SELECT partition_no, record_offset, transaction_id, label
+FROM good LEFT JOIN {OUTCOMES} USING (transaction_id)
+"""
+
+
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups of accounts, by how often and how much they pay."""
     return segment_accounts(read_export(spark, data_dir, "lake_transactions"))
 
 
+ACCOUNT_FEATURES_SQL = """
+SELECT account_id, ln(count(*)) AS log_count, avg(ln(1 + amount)) AS mean_log_amount,
+       ln(1 + max(amount)) AS log_max_amount
+FROM lake_transactions WHERE account_id IS NOT NULL AND amount > 0 GROUP BY ALL
+"""
+
+
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual rows per hour for the last day that the lake holds in full."""
     transactions = read_export(spark, data_dir, "lake_transactions")

@@ -70,6 +70,16 @@ ALERT = table(
 
 STORED_ALERT = table(table(id=LongType()), ALERT)
 
+REFUSED_ALERT = table(
+    account_id=StringType(),
+    total_amount=DoubleType(),
+    transaction_count=IntegerType(),
+    window_start=TimestampType(),
+    window_end=TimestampType(),
+    detected_at=TimestampType(),
+    reason=StringType(),
+)
+
 EMITTED_ALERT = table(
     account_id=StringType(),
     total_amount=DoubleType(),

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ class FolderTable:
     def holds(self, commit: str) -> bool:
         """Whether a write of this name has been applied."""
         self.finish_interrupted()
-        return self.files.exists(f"{self._done}/{commit}")
+        return self.files.exists(f"{self._done}/{_folder_name(commit)}")
 
     def finish_interrupted(self) -> None:
         """Apply every write that is complete but not yet wholly in view."""
@@ -128,21 +129,21 @@ class FolderTable:
         commit = commit or uuid.uuid4().hex
         if self.holds(commit):
             return
-        staged = f"{self._pending}/{commit}/{uuid.uuid4().hex}"
+        staged = f"{self._pending}/{_folder_name(commit)}/{uuid.uuid4().hex}"
         self._write(rows, staged)
         if check:
             check(self.spark.read.schema(self.schema or rows.schema).parquet(staged))
         self.files.make_folder(f"{staged}/{mode}")
-        self._apply(commit, staged, mode)
+        self._apply(_folder_name(commit), staged, mode)
 
-    def _apply(self, commit: str, staged: str, mode: str) -> None:
+    def _apply(self, commit_folder: str, staged: str, mode: str) -> None:
         if mode == _REPLACE:
             for partition in self._partitions(staged, len(self.partition_by)):
                 self._set_aside(partition, f"{staged}/_replaced/{partition}")
                 self._merge(f"{staged}/{partition}", f"{self.path}/{partition}")
         else:
             self._merge(staged, self.path)
-        self.files.move(f"{self._pending}/{commit}", f"{self._done}/{commit}")
+        self.files.move(f"{self._pending}/{commit_folder}", f"{self._done}/{commit_folder}")
 
     def _partitions(self, folder: str, depth: int) -> Iterator[str]:
         for entry in self.files.entries(folder):
@@ -172,3 +173,7 @@ class FolderTable:
                     self._merge(f"{source}/{name}", f"{target}/{name}")
                 elif not self.files.exists(moved := f"{target}/{self._visible_name(name)}"):
                     self.files.move(f"{source}/{name}", moved)
+
+
+def _folder_name(commit: str) -> str:
+    return quote(commit, safe="")

@@ -64,7 +64,7 @@ class DetectorOutputs:
             alerts=AlertTable(spark, f"{home}/alerts"),
             landing=LandingFolder(spark, f"{home}/landing"),
             rejects=FolderTable(spark, f"{home}/rejects", schemas.REJECTED_RECORD),
-            refused=FolderTable(spark, f"{home}/refused"),
+            refused=FolderTable(spark, f"{home}/refused", schemas.REFUSED_ALERT),
             reports=FolderTable(spark, f"{home}/reports", BATCH_REPORT, resize=False),
         )
 

@@ -7,6 +7,7 @@ the job resumes from its checkpoint.
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 from typing import Self
 
@@ -50,11 +51,17 @@ class Replay:
         for delivery in range(max(replay.deliveries for replay in replays)):
             for replay in replays:
                 replay.log.release(delivery)
-            # Spark never resizes streaming state, so its partitions must fit from the start.
-            with setting(self._spark, _PARTITIONS, str(max(replay.tasks for replay in replays))):
+            with max(replays, key=lambda replay: replay.tasks).sized_state():
                 queries = start()
             await_all(queries)
 
+    def sized_state(self) -> AbstractContextManager[None]:
+        """Jobs started in this block get state partitions that fit the deliveries.
+
+        Spark neither coalesces nor splits those later, as it does the partitions of a batch job.
+        """
+        return setting(self._spark, _PARTITIONS, str(self.tasks))
+
     def _tasks_for(self, delivery_rows: int) -> int:
         cores = self._spark.sparkContext.defaultParallelism
         wanted = max(cores, math.ceil(delivery_rows / _MOST_TASK_ROWS))

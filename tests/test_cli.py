@@ -47,10 +47,19 @@ def test_from_requests_to_dashboard_and_lake(spark, tmp_path, run):
     assert sorted(rows(spark.read.parquet(f"{tmp_path}/counts"))) == [("A", 1), ("B", 1)]
 
 
-def test_one_pass_on_the_wall_clock_lands_what_has_arrived(tmp_path, run):
+def test_each_pass_on_the_wall_clock_lands_what_has_arrived(tmp_path, run):
+    for passes in (1, 2, 3):
+        run("publish --requests @payment_requests.parquet --topic @topic")
+        run(DETECT)
+        landed = "".join(file.read_text() for file in tmp_path.glob("landing/*.jsonl"))
+        assert len(landed.splitlines()) == 4 * passes
+
+
+def test_a_later_pass_on_the_wall_clock_closes_the_window_of_an_earlier_one(spark, tmp_path, run):
     run("publish --requests @payment_requests.parquet --topic @topic")
-    run(DETECT)
-    assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("landing/*.jsonl")) == 4
+    for _ in range(2):
+        run(f"{DETECT} --window-seconds 0.01")
+    assert AlertTable(spark, f"{tmp_path}/alerts").read().count() == 2
 
 
 def test_the_monitor_is_one_command(spark, tmp_path, run):

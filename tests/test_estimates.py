@@ -11,17 +11,7 @@ from tests.support import rows, sql_rows
 
 
 def test_active_accounts_are_within_five_percent(spark, any_export):
-    exact = sql_rows(
-        """
-        SELECT ['hour', 'day', 'all'][grouping(hour) + grouping(day) + 1], coalesce(hour, day),
-               count(*), count(DISTINCT account_id)
-        FROM (SELECT account_id, date_trunc('hour', ingested_at) AS hour,
-                     date_trunc('day', ingested_at)::TIMESTAMP AS day
-              FROM lake_transactions WHERE account_id IS NOT NULL)
-        GROUP BY ROLLUP (day, hour)
-        """,
-        any_export,
-    )
+    exact = sql_rows(estimates.EXACT_ACTIVE_ACCOUNTS_SQL, any_export)
     found = {row[:3]: row[3] for row in rows(estimates.approx_active_accounts(spark, any_export))}
     assert set(found) == {row[:3] for row in exact}
     for row in exact:
@@ -29,13 +19,7 @@ def test_active_accounts_are_within_five_percent(spark, any_export):
 
 
 def test_quantiles_are_real_amounts_near_the_right_place(spark, any_export):
-    exact = sql_rows(
-        """
-        SELECT currency, merchant_category, list(amount ORDER BY amount)
-        FROM lake_transactions WHERE amount IS NOT NULL GROUP BY ALL
-        """,
-        any_export,
-    )
+    exact = sql_rows(estimates.SORTED_AMOUNTS_SQL, any_export)
     found = {row[:2]: row[2:] for row in rows(estimates.approx_amount_quantiles(spark, any_export))}
     assert len(found) == len(exact)
     for currency, category, amounts in exact:

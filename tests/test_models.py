@@ -16,7 +16,6 @@ from tallywatch.models.segments import segment_accounts
 from tallywatch.operators.labels import transaction_labels
 from tallywatch.plans import learning
 from tallywatch.plans.history import WINDOW_TOTALS_SQL
-from tallywatch.plans.messages import DECODED_TRANSACTIONS_SQL
 from tallywatch.sources.exports import read_export
 from tests.support import (
     START,
@@ -29,9 +28,6 @@ from tests.support import (
 )
 
 DAY = 86_400
-OUTCOMES = """(
-    SELECT transaction_id, last(is_fraud ORDER BY labelled_at, is_fraud) AS label
-    FROM transaction_labels WHERE is_fraud IS NOT NULL GROUP BY ALL)"""
 
 
 @pytest.fixture(scope="module")
@@ -54,34 +50,19 @@ def assert_all_scored(scored):
 def test_triage_labels_and_scores_every_alert(spark, any_export):
     scored = learning.alert_triage_model(spark, any_export)
     assert_all_scored(scored)
-    expected = """
-        SELECT id, (SELECT last(verdict = 'confirmed' ORDER BY reviewed_at, review_id)
-                    FROM alert_reviews
-                    WHERE alert_id = id AND verdict IN ('confirmed', 'cleared')) AS label,
-               detected_at >= max(detected_at) OVER () - INTERVAL 7 DAY AS held_out
-        FROM stored_alerts"""
-    assert_matches_sql(scored.drop("score"), expected, any_export)
+    assert_matches_sql(scored.drop("score"), learning.LABELLED_ALERTS_SQL, any_export)
 
 
 def test_the_fraud_model_labels_and_scores_every_id(spark, any_export):
     scored = learning.transaction_fraud_model(spark, any_export)
     assert_all_scored(scored)
-    expected = f"""
-        SELECT transaction_id, label,
-               min(ingested_at) >= (SELECT max(ingested_at) FROM lake_transactions)
-                                   - INTERVAL 48 HOUR AS held_out
-        FROM lake_transactions LEFT JOIN {OUTCOMES} USING (transaction_id)
-        WHERE transaction_id IS NOT NULL GROUP BY transaction_id, label"""
-    assert_matches_sql(scored.drop("score"), expected, any_export)
+    assert_matches_sql(scored.drop("score"), learning.LABELLED_TRANSACTIONS_SQL, any_export)
 
 
 def test_the_stream_scores_every_good_record_once_and_equal_payloads_equally(spark, any_export):
     scored = learning.stream_model_scoring(spark, any_export)
     assert_all_scored(scored)
-    expected = f"""
-        SELECT partition_no, record_offset, transaction_id, label
-        FROM ({DECODED_TRANSACTIONS_SQL}) LEFT JOIN {OUTCOMES} USING (transaction_id)"""
-    assert_matches_sql(scored.drop("score"), expected, any_export)
+    assert_matches_sql(scored.drop("score"), learning.LABELLED_RECORDS_SQL, any_export)
 
     records = read_export(spark, any_export, "topic_records")
     scores = defaultdict(set)
@@ -136,11 +117,7 @@ def test_one_kind_of_label_gives_equal_scores(spark):
 def test_segments_are_tight_and_accounts_lie_nearest_their_own(spark, data_root, size):
     export = str(data_root / size)
     segmented = learning.account_segments(spark, export)
-    expected = """
-        SELECT account_id, ln(count(*)) AS log_count, avg(ln(1 + amount)) AS mean_log_amount,
-               ln(1 + max(amount)) AS log_max_amount
-        FROM lake_transactions WHERE account_id IS NOT NULL AND amount > 0 GROUP BY ALL"""
-    assert_matches_sql(segmented.drop("segment"), expected, export)
+    assert_matches_sql(segmented.drop("segment"), learning.ACCOUNT_FEATURES_SQL, export)
 
     table = np.array(rows(segmented.drop("account_id")))
     points, segments = table[:, :3], table[:, 3].astype(int)

@@ -45,7 +45,8 @@ class Bench:
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
         self.topic = FolderTopic(spark, f"{folder}/topic")
-        self.decoded = decode_records(self.topic.stream())
+        self.stream = self.topic.stream()
+        self.decoded = decode_records(self.stream)
         self.checkpoint = f"{folder}/checkpoint"
         self.offsets = count()
 
@@ -82,7 +83,7 @@ def dated(amount, seconds, account="A"):
 
 
 def test_a_straggler_counts_until_exactly_five_minutes_after_its_window(bench):
-    bench.into_parquet(windows.event_time_alerts(bench.decoded))
+    bench.into_parquet(windows.event_time_alerts(bench.decoded, bench.stream))
     assert bench.deliver((0, dated(20000, DAY, "clock ahead")), (360, dated(6000, 1))) == []
     assert bench.deliver((360, dated(5000, 2)), (360.000001, dated(7, 3)), (361, message(8))) == [
         ("A", at(0), at(60), 11000.0, 2)

@@ -31,7 +31,7 @@ def test_a_table_reads_as_empty_before_and_after_it_is_created(spark, tmp_path):
 def test_a_named_write_counts_once_and_an_unnamed_one_every_time(spark, tmp_path):
     table = table_at(spark, tmp_path)
     for _ in range(2):
-        table.append(values(spark, (1, 1)), commit="named")
+        table.append(values(spark, (1, 1)), commit="s3a://any/name=1")
         table.append(values(spark, (2, 1)))
     assert sorted(rows(table.read())) == [(1, 1), (2, 1), (2, 1)]
 
