@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tallywatch.functions.columns import ColumnOrName, magnitude_band
 from tallywatch.functions.times import SECOND, floor_to, micros
 from tallywatch.operators.joins import lookup_join
+from tallywatch.session import materialize
 
 # The different values in one slice of a ranking lie within about four percent of each other.
 _RANK_SLICES_PER_DOUBLING = 16
 
+_FORWARDS, _BACKWARDS = 1, -1
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -96,33 +99,36 @@ def span_totals(
     running fold backwards through each block and one forwards answer all moments, in work
     proportional to the input and without the rounding error of subtracting running sums.
     """
-    block_length = micros(length)
+    asked = moments.select(*keys, time, F.lit(True).alias("_asked"))
+    instants = materialize(
+        events.select(*keys, time, *folds)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*keys, time)
+        .agg(F.max("_asked").alias("_asked"), *_aggregates(folds))
+    )
+
     at = F.unix_micros(time)
-    first = at + micros(start)
-    last = first + (block_length - 1)
-    block = floor_to(first, block_length)
+    own_block = floor_to(at, micros(length))
+    in_both_passes = F.array(_place(own_block, _BACKWARDS, at), _place(own_block, _FORWARDS, at))
 
-    def spot(block_start: Column, direction: int, instant: Column) -> Column:
-        position = (instant * direction).alias("_position")
-        return F.struct(block_start.alias("_block"), F.lit(direction).alias("_direction"), position)
+    first, last = at + micros(start), at + (micros(start + length) - 1)
+    block = floor_to(first, micros(length))
+    tail, head = _place(block, _BACKWARDS, first), _place(block + micros(length), _FORWARDS, last)
 
-    own_block = floor_to(at, block_length)
-    given = events.select(
-        *keys, *folds, F.inline(F.array(spot(own_block, -1, at), spot(own_block, 1, at)))
-    )
-    halves = F.array(spot(block, -1, first), spot(block + block_length, 1, last))
-    asked = moments.select(*keys, time, F.inline(halves))
-
-    lane = [*keys, "_block", "_direction"]
-    spots = (
-        given.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*lane, "_position")
-        .agg(F.max(time).alias(time), *_aggregates(folds))
+    places = instants.select(*keys, *folds, F.inline(in_both_passes)).unionByName(
+        instants.where("_asked").select(*keys, time, F.inline(F.array(tail, head))),
+        allowMissingColumns=True,
     )
     second = floor_to(F.col("_position"), micros(SECOND))
-    folded = running(spots, lane, ["_position"], second, folds)
+    folded = running(places, [*keys, "_block", "_direction"], ["_position"], second, folds)
     return folded.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(*_aggregates(folds))
 
 
+def _place(block: Column, direction: int, instant: Column) -> Column:
+    """Where an instant comes in one of the two passes through a block."""
+    position = (instant * direction).alias("_position")
+    return F.struct(block.alias("_block"), F.lit(direction).alias("_direction"), position)
+
+
 def _aggregates(folds: Mapping[str, Fold]) -> list[Column]:
     return [fold.aggregate(name).alias(name) for name, fold in folds.items()]

@@ -25,7 +25,7 @@ from tallywatch.streaming.replay import Replay, even_cuts
 def landing_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a load at the time of the last write would take each file, and why not."""
     files = read_export(spark, data_dir, "landing_files")
-    audit = audit_files(parse_lines(snapshot_lines(files)), as_of=latest(files, "modified_at"))
+    audit = audit_files(parse_lines(_spread_lines(files)), as_of=latest(files, "modified_at"))
     table = FolderTable(spark, work_folder(spark, "load-audit"), audit.schema)
     table.append(audit)
     return table.read().drop("modified_at")
@@ -76,7 +76,7 @@ def merge_landing_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     home = work_folder(spark, "merge")
     lake = Lake(spark, f"{home}/lake")
     lake.append(read_export(spark, data_dir, "lake_transactions"))
-    lines = snapshot_lines(read_export(spark, data_dir, "landing_files"))
+    lines = _spread_lines(read_export(spark, data_dir, "landing_files"))
     bad_files = FolderTable(spark, f"{home}/bad_files")
     anonymous_lines = FolderTable(spark, f"{home}/anonymous_lines")
     for _ in range(2):
@@ -95,3 +95,8 @@ FROM loadable ANTI JOIN lake_transactions USING (transaction_id)
 WHERE transaction_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY modified_at, file_path, line_no) = 1
 """
+
+
+def _spread_lines(files: DataFrame) -> DataFrame:
+    """A table hands a whole file to one task, so its lines are shared out before parsing."""
+    return snapshot_lines(files).hint("rebalance")

@@ -1,0 +1,67 @@
+"""Moving loaded landing files out of the way."""
+
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywatch.operators.landing import SUFFIX
+from tallywatch.sources.files import Files
+
+# The storage that Python on an executor can reach through pyarrow.
+_ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "gs:")
+
+
+def archive_files(files: DataFrame, folder: str, archive: str, as_of: datetime) -> int:
+    """Move files from ``folder`` to ``archive`` as ``<stem>_<epoch seconds>.jsonl``; count them.
+
+    ``files`` has ``file_path`` and ``modified_at``. A file that is gone or has been written to
+    since is left alone, so this is safe to repeat. The executors do the moving where they can;
+    on other storage the application renames the files one by one.
+    """
+    spark = files.sparkSession
+    storage = Files(spark, folder)
+    storage.make_folder(archive)
+    uris = [storage.uri(path).replace("s3a:", "s3:", 1) for path in (folder, archive)]
+    stamp = int(as_of.timestamp())
+
+    # Nested functions travel to the executors by value, so these need not have the package.
+    def move_all(
+        batch: Iterable[tuple[str, int]],
+        source: str,
+        destination: str,
+        modified_millis: Callable[[str], int | None],
+        move: Callable[[str, str], None],
+    ) -> int:
+        moved = 0
+        for name, loaded_millis in batch:
+            millis = modified_millis(f"{source}/{name}")
+            if millis is not None and millis <= loaded_millis:
+                stem = f"{destination}/{name.removesuffix(SUFFIX)}_{stamp}"
+                while modified_millis(stem + SUFFIX) is not None:
+                    stem += "_again"
+                move(f"{source}/{name}", stem + SUFFIX)
+                moved += 1
+        return moved
+
+    def on_executor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, source), (_, destination) = map(pyarrow.fs.FileSystem.from_uri, uris)
+
+        def modified_millis(path: str) -> int | None:
+            found = system.get_file_info(path)
+            return found.mtime_ns // 10**6 if found.is_file else None
+
+        for batch in batches:
+            pairs = zip(*batch.to_pydict().values())
+            moved = move_all(pairs, source, destination, modified_millis, system.move)
+            yield pa.record_batch({"moved": [moved]})
+
+    names = files.select("file_path", F.unix_millis("modified_at"))
+    if not uris[0].startswith(_ARROW_SCHEMES):
+        here = names.toLocalIterator()
+        return move_all(here, folder, archive, storage.modified_millis, storage.move)
+    spread = names.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(on_executor, "moved bigint").agg(F.sum("moved")).first()[0] or 0

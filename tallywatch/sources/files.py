@@ -31,6 +31,12 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def modified_millis(self, path: str) -> int | None:
+        """When a file was last written, in milliseconds from the epoch; ``None`` if it is gone."""
+        if not self.exists(path):
+            return None
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if there is no such folder."""
         if not self.exists(folder):

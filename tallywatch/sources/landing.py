@@ -1,15 +1,13 @@
 """The landing folder: JSON Lines files on their way from the detector to the lake."""
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions import wire
 from tallywatch.operators.landing import SUFFIX, is_landing_file
+from tallywatch.sources.archive import archive_files
 from tallywatch.sources.tables import FolderTable
 
 # Looking into subfolders turns off partition discovery; their files are then pruned by path.
@@ -57,35 +55,8 @@ class LandingFolder:
         return self._lines(reader.text(self.path))
 
     def archive(self, files: DataFrame, as_of: datetime) -> int:
-        """Move files to the archive as ``<stem>_<epoch seconds>.jsonl`` and count them.
-
-        ``files`` has ``file_path`` and ``modified_at``. The executors do the moving. A file that
-        is gone or has been written to since is left alone, so this is safe to repeat.
-        """
-        self._table.files.make_folder(self.archive_path)
-        source_uri, archive_uri = (
-            self._table.files.uri(path).replace("s3a://", "s3://", 1)
-            for path in (self.path, self.archive_path)
-        )
-        stamp = int(as_of.timestamp())
-
-        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, source_folder = pyarrow.fs.FileSystem.from_uri(source_uri)
-            _, archive_folder = pyarrow.fs.FileSystem.from_uri(archive_uri)
-            moved = 0
-            for file in (row for batch in batches for row in batch.to_pylist()):
-                found = system.get_file_info(f"{source_folder}/{file['file_path']}")
-                if found.is_file and found.mtime_ns // 10**6 <= file["millis"]:
-                    target = f"{archive_folder}/{file['file_path'].removesuffix(SUFFIX)}_{stamp}"
-                    while system.get_file_info(target + SUFFIX).is_file:
-                        target += "_again"
-                    system.move(found.path, target + SUFFIX)
-                    moved += 1
-            yield pa.record_batch({"moved": [moved]})
-
-        names = files.select("file_path", F.unix_millis("modified_at").alias("millis"))
-        spread = names.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        return spread.mapInArrow(move, "moved bigint").agg(F.sum("moved")).first()[0] or 0
+        """Move loaded files to the archive, and count them."""
+        return archive_files(files, self.path, self.archive_path, as_of)
 
     def _lines(self, text: DataFrame) -> DataFrame:
         raw = F.col("value")
@@ -98,6 +69,9 @@ class LandingFolder:
         ).where(is_landing_file())
 
     def _relative(self, uri: Column) -> Column:
-        folder = self._table.files.qualified(self.path).partition(":")[2].strip("/")
+        """The path within the folder. This runs for every line, so it avoids patterns."""
+        scheme, _, folder = self._table.files.qualified(self.path).partition(":")
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(F.regexp_replace(decoded, "^[^:]+:/+", ""), F.lit(len(folder) + 2))
+        plain = F.when(uri.contains("%"), decoded).otherwise(uri)
+        without_scheme = F.ltrim(F.substr(plain, F.lit(len(scheme) + 2)), F.lit("/"))
+        return F.substr(without_scheme, F.lit(len(folder.strip("/")) + 2))

@@ -104,25 +104,36 @@ def _notifying_moments(moments: DataFrame, wait: timedelta) -> DataFrame:
         folds={"next": MIN},
     )
     chain = materialize(pointers.join(_after_quiet(moments, wait), _MOMENT, "left"))
-    while not (leads := chain.where(F.col("notifies") & F.col("next").isNotNull())).isEmpty():
-        reached = leads.groupBy("account_id", F.col("next").alias("detected_at")).agg(
-            F.lit(True).alias("reached")
-        )
-        onward = chain.select(
-            "account_id", F.col("detected_at").alias("next"), F.col("next").alias("after_next")
-        )
-        chain = materialize(
-            chain.join(reached, _MOMENT, "left")
-            .join(onward, ["account_id", "next"], "left")
-            .select(
-                *_MOMENT,
-                F.col("after_next").alias("next"),
-                F.coalesce("notifies", "reached").alias("notifies"),
-            )
-        )
+    while not chain.where(F.col("notifies") & F.col("next").isNotNull()).isEmpty():
+        chain = materialize(_doubled(chain))
     return chain.where("notifies")
 
 
+def _doubled(chain: DataFrame) -> DataFrame:
+    """Mark what the notifying moments point at, and make every pointer jump twice as far.
+
+    An unmarked moment that nothing points at can never be reached, so the table keeps shrinking.
+    """
+    targets = (
+        chain.where(F.col("next").isNotNull())
+        .groupBy("account_id", F.col("next").alias("detected_at"))
+        .agg(F.lit(True).alias("pointed_at"), F.max("notifies").alias("reached"))
+    )
+    onward = chain.select(
+        "account_id", F.col("detected_at").alias("next"), F.col("next").alias("after_next")
+    )
+    return (
+        chain.join(targets, _MOMENT, "left")
+        .where(F.col("notifies") | F.col("pointed_at"))
+        .join(onward, ["account_id", "next"], "left")
+        .select(
+            *_MOMENT,
+            F.col("after_next").alias("next"),
+            F.coalesce("notifies", "reached").alias("notifies"),
+        )
+    )
+
+
 def _after_quiet(moments: DataFrame, wait: timedelta) -> DataFrame:
     """The moments that follow a whole wait without alerts, and so certainly notify."""
     blocks = moments.groupBy("account_id", floor_time("detected_at", wait).alias("block")).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.jobs.lake_loading import merge_into_lake, run_load_cycle
 from tallywatch.operators.landing import audit_files, parse_lines
-from tallywatch.session import setting
+from tallywatch.session import materialize, setting
 from tallywatch.sources.lake import Lake, ingest_hour
 from tallywatch.sources.landing import LandingFolder
 from tallywatch.sources.tables import FolderTable
@@ -96,6 +96,22 @@ def test_a_reused_file_name_overwrites_neither_lake_nor_archive(put, folder, lan
     assert len(names(folder / "archived")) == 2
 
 
+def test_a_cycle_works_on_storage_that_only_hadoop_can_reach(spark, tmp_path, put, folder, lake):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    put("only.jsonl", message(1))
+    run_load_cycle(LandingFolder(spark, f"viewfs://test/data/{folder.name}"), lake, NOW)
+    assert rows(lake.read(), "file_path") == [("only.jsonl",)]
+    assert names(folder / "archived") == {f"only_{STAMP}.jsonl"}
+
+
+def test_a_file_written_to_after_it_was_read_is_not_archived(put, folder, landing):
+    put("growing.jsonl", message(1))
+    as_read = materialize(landing.lines())
+    put("growing.jsonl", message(1), message(2), age=0)
+    assert landing.archive(as_read, NOW) == 0
+    assert names(folder) == {"growing.jsonl"}
+
+
 @pytest.mark.parametrize("step", [(Lake, "append"), (Lake, "_apply"), (LandingFolder, "archive")])
 def test_a_cycle_that_dies_is_made_good_by_the_next(put, folder, landing, lake, step):
     put("only.jsonl", message(1))
