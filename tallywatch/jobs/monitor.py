@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.money import round_money
 from tallywatch.jobs.publishing import publish_payments
-from tallywatch.operators.bounds import latest
+from tallywatch.operators.bounds import latest, time_range
 from tallywatch.operators.dashboard import hour_start
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.schemas import ACCOUNT_VOLUME
@@ -36,11 +36,7 @@ class Monitor:
         The load's last window is closed, so the next load must start after it. Calling this
         again with the same ``name`` finishes what is left undone and repeats nothing.
         """
-        publish_payments(requests, self.topic, commit=name)
-        if (last := latest(requests, "created_at")) is not None:
-            rule = self._detector.rule
-            closing = tick(requests.sparkSession, rule.window_start(F.lit(last)) + rule.window)
-            self.topic.append(closing, commit=f"{name}-closed")
+        self._publish(requests, name)
         await_all(self._detector.start(self.topic.stream()))
         lines = self.outputs.landing.line_stream()
         await_all(start_lake_loader(lines, self.lake, self.load_audit, self._loader_checkpoint))
@@ -64,3 +60,19 @@ class Monitor:
             )
             .where(F.col("lake_rows") > 0)
         )
+
+    def _publish(self, requests: DataFrame, name: str) -> None:
+        closed = f"{name} closed"
+        if self.topic.holds(closed):
+            return
+        first, last = time_range(requests, "created_at")
+        if first is None:
+            return
+        if not self.topic.holds(name):
+            clock = latest(self.topic.read(), "arrived_at")
+            if clock is not None and first < clock:
+                raise ValueError(f"load {name} starts at {first}, in a window closed by {clock}")
+            publish_payments(requests, self.topic, commit=name)
+        rule = self._detector.rule
+        window_end = rule.window_start(F.lit(last)) + rule.window
+        self.topic.append(tick(requests.sparkSession, window_end), commit=closed)

@@ -30,7 +30,7 @@ def evidence(transactions: DataFrame, rule: Rule = STANDARD_RULE) -> DataFrame:
         flagged.groupBy(*moment_keys).agg(F.sum("amount").alias("running_total")),
         WINDOW_KEYS,
         ["event_time"],
-        floor_time("event_time", SECOND),
+        [floor_time("event_time", SECOND)],
         {"running_total": SUM},
     ).withColumn("running_total", round_money("running_total"))
 

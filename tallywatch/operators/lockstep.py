@@ -3,6 +3,7 @@
 A *beat* is one amount in one minute. Two accounts are linked when they share beats in two
 different minutes. Pairing up all accounts of a beat would explode on a popular amount, so:
 
+* Of beats that have exactly the same accounts, only the first and the last are kept.
 * The search for two accounts with two common beats always starts from the busiest of the four
   (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985). A crowded beat is then
   never paired up by account, nor a busy account by beat.
@@ -10,12 +11,12 @@ different minutes. Pairing up all accounts of a beat would explode on a popular
   kept as a *crowd* instead of as pairs. Accounts in exactly the same crowds form a *cohort*, and
   links are kept between cohorts.
 
-Both are exact: every link is found and counts once.
+All three are exact: every link is found and counts once.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.times import MINUTE, floor_time
@@ -161,7 +162,16 @@ def _shared_plays(transactions: DataFrame, min_amount: float) -> DataFrame:
         .select("account_id", floor_time("event_time", MINUTE).alias("minute"), "amount")
         .distinct()
     )
-    shared = _with_group_size(plays, ["minute", "amount"], "accounts")
+    beat = F.struct("minute", "amount")
+    telling_beats = (
+        plays.groupBy("minute", "amount")
+        .agg(F.count("*").alias("accounts"), _fingerprint("account_id"))
+        .where(F.col("accounts") > 1)
+        .groupBy("accounts", "fingerprint")
+        .agg(F.array_distinct(F.array(F.min(beat), F.max(beat))).alias("ends"))
+        .select("accounts", F.inline("ends"))
+    )
+    shared = lookup_join(plays, telling_beats, ["minute", "amount"])
     return _with_group_size(shared, ["account_id"], "beats").select(
         *plays.columns, (F.col("beats") >= F.col("accounts")).alias("account_is_busier")
     )
@@ -194,11 +204,7 @@ def _groups_from_crowded_beats(plays: DataFrame) -> DataFrame:
 
 
 def _cohorts(crowds: DataFrame) -> Cohorts:
-    # A 128-bit fingerprint stands for an account's set of crowds, which may be too long to gather.
-    fingerprint = F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(half), "beats")).alias(half) for half in ("high", "low"))
-    )
-    accounts = crowds.groupBy("account_id").agg(fingerprint.alias("fingerprint"))
+    accounts = crowds.groupBy("account_id").agg(_fingerprint("beats"))
     names = accounts.groupBy("fingerprint").agg(F.min("account_id").alias("cohort"))
     members = materialize(lookup_join(accounts, names, ["fingerprint"]).drop("fingerprint"))
 
@@ -208,6 +214,12 @@ def _cohorts(crowds: DataFrame) -> Cohorts:
     return Cohorts(members, materialize(links.select("cohort", "other_cohort").distinct()))
 
 
+def _fingerprint(member: str) -> Column:
+    """128 bits that stand for a group's set of different members, which may be too many to list."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low"))
+    return F.struct(*halves).alias("fingerprint")
+
+
 def _with_group_size(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The rows that are not alone in their group, with the group's size."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import ColumnOrName, magnitude_band
@@ -35,35 +35,37 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    slice_of: Column,
+    slices: Sequence[Column],
     folds: Mapping[str, Fold],
 ) -> DataFrame:
     """Replace each column in ``folds`` by its fold over the group's rows up to the current one.
 
-    ``slice_of`` cuts a group into a bounded number of slices and must never fall along
-    ``order``. Each slice is folded by a task of its own; only one row per slice meets the rest
-    of its group, to learn what came before. Keys and slices must not be null.
+    The first of ``slices`` cuts a group into a bounded number of pieces, and any further one cuts
+    those again. None may fall along ``order`` within the piece it cuts. Each smallest piece is
+    folded by a task of its own; only one row per piece meets the pieces beside it, to learn what
+    came before. Keys and slices must not be null.
     """
-    sliced = rows.withColumn("_slice", slice_of)
-    slice_keys = [*keys, "_slice"]
-
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        sliced.groupBy(*slice_keys)
-        .agg(*_aggregates(folds))
-        .select(
-            *slice_keys,
-            *(fold.aggregate(name).over(earlier).alias(f"_{name}") for name, fold in folds.items()),
+    levels = {f"_slice{depth}": cut for depth, cut in enumerate(slices)}
+    sliced = rows.withColumns(levels)
+
+    def continued(pieces: DataFrame, group: list[str], window: WindowSpec) -> DataFrame:
+        """The folds over ``window``, on top of everything before the pieces' ``group``."""
+        own = {name: fold.aggregate(name).over(window) for name, fold in folds.items()}
+        if len(group) == len(keys):
+            return pieces.withColumns(own)
+        *parent, level = group
+        in_order = Window.partitionBy(*parent).orderBy(level)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        before = (
+            continued(pieces.groupBy(*group).agg(*_aggregates(folds)), parent, earlier)
+            .dropna(how="all", subset=list(folds))
+            .withColumnsRenamed({name: f"_{name}" for name in folds})
         )
-        .dropna(how="all", subset=[f"_{name}" for name in folds])
-    )
+        so_far = {name: fold.combine(F.col(f"_{name}"), own[name]) for name, fold in folds.items()}
+        return pieces.join(before, group, "left").withColumns(so_far).select(*pieces.columns)
 
-    within = Window.partitionBy(*slice_keys).orderBy(*order)
-    so_far = {
-        name: fold.combine(F.col(f"_{name}"), fold.aggregate(name).over(within))
-        for name, fold in folds.items()
-    }
-    return sliced.join(before, slice_keys, "left").withColumns(so_far).select(*rows.columns)
+    smallest = [*keys, *levels]
+    return continued(sliced, smallest, Window.partitionBy(*smallest).orderBy(*order)).drop(*levels)
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -72,8 +74,8 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     The only rows that meet in one task are the counts of a logarithmic histogram, some hundreds.
     """
     tallies = rows.groupBy(value).agg(F.count("*").alias("ties"), F.count("*").alias("not_below"))
-    slice_of = -magnitude_band(value, _RANK_SLICES_PER_DOUBLING)
-    ranks = running(tallies, [], [F.desc(value)], slice_of, {"not_below": SUM}).select(
+    band = -magnitude_band(value, _RANK_SLICES_PER_DOUBLING)
+    ranks = running(tallies, [], [F.desc(value)], [band], {"not_below": SUM}).select(
         value, (F.col("not_below") - F.col("ties") + 1).alias(name)
     )
     return lookup_join(rows, ranks, [value], "left").select(*rows.columns, name)
@@ -120,7 +122,7 @@ def span_totals(
         allowMissingColumns=True,
     )
     second = floor_to(F.col("_position"), micros(SECOND))
-    folded = running(places, [*keys, "_block", "_direction"], ["_position"], second, folds)
+    folded = running(places, [*keys, "_block", "_direction"], ["_position"], [second], folds)
     return folded.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(*_aggregates(folds))
 
 

@@ -22,7 +22,7 @@ class FolderTable:
     A write goes to a hidden folder first, is marked complete, and only then moves into view.
     It carries a *commit* name: a name the table has seen before is skipped, and a write that was
     interrupted while moving is finished by the next one. Nothing is deleted. Replaced files stay
-    under ``_commits/done`` for as long as the storage's retention policy keeps them.
+    under ``_replaced`` for as long as the storage's retention policy keeps them.
 
     A table takes one writer at a time. Appended rows are shuffled into well-sized files, unless
     ``resize`` is off because they already come in such pieces.
@@ -139,7 +139,7 @@ class FolderTable:
     def _apply(self, commit_folder: str, staged: str, mode: str) -> None:
         if mode == _REPLACE:
             for partition in self._partitions(staged, len(self.partition_by)):
-                self._set_aside(partition, f"{staged}/_replaced/{partition}")
+                self._set_aside(partition, f"{self.path}/_replaced/{commit_folder}/{partition}")
                 self._merge(f"{staged}/{partition}", f"{self.path}/{partition}")
         else:
             self._merge(staged, self.path)
@@ -160,7 +160,7 @@ class FolderTable:
         marker = f"{target}/_complete"
         if not self.files.exists(marker):
             if self.files.exists(f"{self.path}/{partition}"):
-                self._merge(f"{self.path}/{partition}", target)
+                self.files.move(f"{self.path}/{partition}", f"{target}/{uuid.uuid4().hex}")
             self.files.make_folder(marker)
 
     def _merge(self, source: str, target: str) -> None:

@@ -24,7 +24,7 @@ class FolderLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         stored = schemas.table(schema, **{_SEGMENT: IntegerType()})
         self._table = FolderTable(spark, path, stored, [_SEGMENT], resize=False)
-        self._held = f"{self._table.path}/_held/segments"
+        self._staged = f"{self._table.path}/_staged/segments"
         self._columns = schema.names
 
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
@@ -33,16 +33,20 @@ class FolderLog:
         segment = F.lit(self._last_segment() + 1).alias(_SEGMENT)
         self._table.append(rows.select(*self._columns, segment), commit)
 
-    def hold(self, rows: DataFrame, segment: Column) -> None:
+    def holds(self, commit: str) -> bool:
+        """Whether rows of this name have been appended."""
+        return self._table.holds(commit)
+
+    def stage(self, rows: DataFrame, segment: Column) -> None:
         """Write several segments in one pass, out of sight until each is released."""
         numbered = rows.select(*self._columns, segment.alias(_SEGMENT))
-        numbered.write.partitionBy(_SEGMENT).parquet(self._held)
+        numbered.write.partitionBy(_SEGMENT).parquet(self._staged)
 
     def release(self, segment: int) -> None:
-        """Let readers see a held segment, if it has any rows."""
+        """Let readers see a staged segment, if it has any rows."""
         name = f"{_SEGMENT}={segment}"
-        if self._table.files.exists(f"{self._held}/{name}"):
-            self._table.files.move(f"{self._held}/{name}", f"{self._table.path}/{name}")
+        if self._table.files.exists(f"{self._staged}/{name}"):
+            self._table.files.move(f"{self._staged}/{name}", f"{self._table.path}/{name}")
 
     def read(self) -> DataFrame:
         """Everything in the log."""

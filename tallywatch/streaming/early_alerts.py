@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
 
 from tallywatch import schemas
 from tallywatch.functions.money import round_money
-from tallywatch.functions.times import SECOND, floor_time
+from tallywatch.functions.times import SECOND, floor_time, floor_to
 from tallywatch.operators.detection import WINDOW_KEYS
 from tallywatch.operators.joins import lookup_join
 from tallywatch.operators.running import SUM, running
@@ -29,6 +29,7 @@ EARLY_ALERT = schemas.table(
 )
 
 _RECORD_ORDER = ("arrived_at", "partition_no", "record_offset")
+_OFFSETS_PER_SLICE = 100_000
 
 
 def start_early_alerts(
@@ -59,11 +60,14 @@ def _fire(entries: DataFrame, rule: Rule) -> Step:
     # One cent of slack covers any rounding.
     could_tip = rule.exceeded_by(F.sum(F.greatest("amount", F.lit(0.0))) + 0.01) & ~F.max("fired")
     candidates = entries.groupBy(*WINDOW_KEYS).agg(could_tip.alias("could_tip")).where("could_tip")
+    # On the wall clock a whole micro-batch arrives at one instant, so time alone splits nothing.
+    offsets = floor_to(F.col("record_offset"), _OFFSETS_PER_SLICE)
+    stretch = F.struct("arrived_at", "partition_no", offsets)
     so_far = running(
-        lookup_join(entries, candidates, WINDOW_KEYS, "left_semi"),
+        materialize(lookup_join(entries, candidates, WINDOW_KEYS, "left_semi")),
         WINDOW_KEYS,
         _RECORD_ORDER,
-        floor_time("arrived_at", SECOND),
+        [floor_time("arrived_at", SECOND), stretch],
         {"amount": SUM, "records": SUM},
     )
     alerts = materialize(

@@ -43,7 +43,7 @@ class Replay:
 
         starts = F.array(*cuts).cast(f"array<{rows.schema[order].dataType.simpleString()}>")
         delivery = F.size(F.filter(starts, lambda cut: cut <= F.col(order)))
-        self.log.hold(rows.repartition(self.tasks), delivery)
+        self.log.stage(rows.repartition(self.tasks), delivery)
 
     def run(self, start: Callable[[], Queries], alongside: Sequence[Self] = ()) -> None:
         """Make each delivery, with those of the replays ``alongside``, and run the job on it."""

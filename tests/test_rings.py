@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.functions.times import MINUTE
 from tallywatch.operators import lockstep
 from tallywatch.operators.components import connected_components
 from tallywatch.operators.labels import confirmed_accounts
@@ -64,6 +65,17 @@ def test_a_crowd_is_counted_without_being_paired_up(spark):
     assert rows(lockstep.rings(graph).drop("account_id").distinct()) == [("0", size, size - 1)]
 
 
+def test_a_ring_that_keeps_step_for_long_is_not_paired_up_by_minute(spark):
+    size = 1_000
+    payments = spark.range(size).select(
+        F.col("id").cast("string").alias("account_id"),
+        F.lit(1000.0).alias("amount"),
+        F.explode(F.sequence(F.lit(at(0)), F.lit(at(60 * 900)), F.lit(MINUTE))).alias("event_time"),
+    )
+    counts = lockstep.link_graph(payments).link_counts()
+    assert rows(counts.groupBy("link_count").count()) == [(size - 1, size)]
+
+
 def test_long_chains_become_one_component_each(spark):
     nodes = random.Random(2).sample(range(600), 600)
     chains = [nodes[:500], nodes[500:598], nodes[598:]]

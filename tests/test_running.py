@@ -39,8 +39,9 @@ def events(spark, payments):
     return lake_frame(spark, payments).withColumns(dict.fromkeys(FOLDS, F.col("amount")))
 
 
-def test_running_folds_cross_slices_and_are_shared_by_equal_times(spark, payments):
-    slices = floor_time("event_time", MINUTE)
+@pytest.mark.parametrize("lengths", [[], [MINUTE], [MINUTE, MINUTE / 4]], ids=len)
+def test_running_folds_cross_slices_and_are_shared_by_equal_times(spark, payments, lengths):
+    slices = [floor_time("event_time", length) for length in lengths]
     result = running(events(spark, payments), ["account_id"], ["event_time"], slices, FOLDS)
     moments = [(row["account_id"], row["event_time"]) for row in payments]
     assert_same_rows(

@@ -42,7 +42,7 @@ def test_replacing_touches_only_the_partitions_of_the_rows_and_deletes_no_file(s
     old_files = {path.name for path in tmp_path.glob("part=1/*.parquet")}
     table.replace_partitions(values(spark, (10, 1), (30, 3)))
     assert sorted(rows(table.read())) == [(2, 2), (10, 1), (30, 3)]
-    assert {path.name for path in tmp_path.glob("_commits/done/**/*.parquet")} == old_files
+    assert {path.name for path in tmp_path.glob("_replaced/**/*.parquet")} == old_files
 
 
 def test_a_failed_check_leaves_the_table_as_it_was(spark, tmp_path):
