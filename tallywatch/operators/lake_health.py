@@ -144,7 +144,7 @@ def _exact_percentiles(
         histogram.select("hour_start", "second", "rows", F.col("rows").alias("through")),
         ["hour_start"],
         ["second"],
-        floor_to(F.col("second"), micros(DAY)),
+        [floor_to(F.col("second"), micros(DAY))],
         {"through": SUM},
     ).withColumn("below", F.col("through") - F.col("rows"))
     holds_percentile = any_of(
