@@ -78,7 +78,7 @@ def _check_same_rows(lake: Lake, hours: Column, compacted: DataFrame) -> None:
         .withColumn("sign", F.lit(1))
         .unionByName(compacted.withColumn("sign", F.lit(-1)))
     )
-    fingerprint = F.hash(*LAKE_ROW.names).cast("bigint")
+    fingerprint = F.hash(*LAKE_ROW.names).cast("decimal(16,0)")
     differing = (
         sides.groupBy(ingest_hour())
         .agg(F.sum("sign").alias("rows"), F.sum(fingerprint * F.col("sign")).alias("content"))

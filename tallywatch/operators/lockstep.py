@@ -11,7 +11,7 @@ different minutes. Pairing up all accounts of a beat would explode on a popular
   kept as a *crowd* instead of as pairs. Accounts in exactly the same crowds form a *cohort*, and
   links are kept between cohorts.
 
-All three are exact: every link is found and counts once.
+None of the three caps or samples anything: every link is found and counts once.
 """
 
 from dataclasses import dataclass

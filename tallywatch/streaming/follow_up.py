@@ -38,7 +38,8 @@ def start_follow_up(
 
     Each stream comes in the order of its own time, and either may run ahead of the other. An
     alert is emitted once the transactions have passed the end of its period, and only if some
-    fell into it. A transaction without an account just moves that clock.
+    fell into it. A transaction without an account just moves that clock. Transactions are kept
+    until the alerts have passed them too, so a stalled alert stream makes the state grow.
     """
     entries = alerts.select("id", "account_id", F.col("detected_at").alias("time")).unionByName(
         transactions.where(F.col("event_time").isNotNull()).select(
@@ -79,9 +80,9 @@ def _settle(entries: DataFrame, period: timedelta) -> Step:
     )
 
     # A payment is needed by alerts that still wait, and by those the alert stream has yet to bring.
-    finished = (time < settled_before) & (is_alert | (time <= alert_clock))
-    unfinished = F.col("account_id").isNotNull() & ~F.coalesce(finished, F.lit(False))
-    return Step(emitted, entries.where(unfinished))
+    awaited_by_none = is_alert | F.col("account_id").isNull() | (time <= alert_clock)
+    finished = F.coalesce((time < settled_before) & awaited_by_none, F.lit(False))
+    return Step(emitted, entries.where(~finished))
 
 
 def _near(payments: DataFrame, alerts: DataFrame, period: timedelta) -> DataFrame:

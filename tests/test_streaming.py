@@ -191,6 +191,15 @@ def test_follow_up_is_the_same_whichever_stream_runs_ahead(spark, bench, alert_l
     assert found == [(number, "A", at(0), 3, 320.0, at(600)) for number in (1, 2)]
 
 
+def test_follow_up_remembers_a_clock_that_no_payment_set(spark, bench, alert_log):
+    paid = FolderLog(spark, f"{bench.folder}/paid", schemas.LAKE_TRANSACTION)
+    bench.into_table(start_follow_up, FOLLOW_UP, alert_log.stream(), paid.stream())
+    paid.append(lake_frame(spark, [lake_row(5, 1), lake_row(None, 601, account=None)]))
+    assert bench.run() == []
+    alert_log.append(alert_frame(spark, [alert(1, 0)]))
+    assert bench.run() == [(1, "A", at(0), 1, 5.0, at(1))]
+
+
 def test_the_live_dashboard_takes_late_alerts_and_ignores_a_replayed_batch(spark, tmp_path):
     dashboard = LiveDashboard(spark, str(tmp_path))
     dashboard.add(Batch(alert_frame(spark, [alert(1, 50), alert(2, DAY)]), 0, "first"))
