@@ -33,6 +33,7 @@ from tallywatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallywatch.streaming.clocks import on_wall_clock
 from tallywatch.streaming.detector import Detector, DetectorOutputs
 from tallywatch.streaming.lake_loader import start_lake_loader
+from tallywatch.streaming.lateness import warning_of_late_records
 from tallywatch.streaming.sinks import await_all
 
 _DETECTOR_INTERVAL = timedelta(seconds=5)
@@ -61,7 +62,8 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     if not args.recorded_clock:
         records = on_wall_clock(records)
         detector = replace(detector, detected_at=F.current_timestamp())
-    await_all(detector.start(records, _interval(args, _DETECTOR_INTERVAL)))
+    with warning_of_late_records(spark):
+        await_all(detector.start(records, _interval(args, _DETECTOR_INTERVAL)))
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:

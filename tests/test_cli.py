@@ -62,6 +62,15 @@ def test_a_later_pass_on_the_wall_clock_closes_the_window_of_an_earlier_one(spar
     assert AlertTable(spark, f"{tmp_path}/alerts").read().count() == 2
 
 
+def test_records_behind_the_recorded_clock_are_warned_of(run, caplog):
+    warned = []
+    for _ in range(2):
+        run("publish --requests @payment_requests.parquet --topic @topic")
+        run(f"{DETECT} --recorded-clock")
+        warned.append("after their window had closed" in caplog.text)
+    assert warned == [False, True]
+
+
 def test_the_monitor_is_one_command(spark, tmp_path, run):
     assert "12000.00" in run("monitor --requests @payment_requests.parquet --home @home")
     assert AlertTable(spark, f"{tmp_path}/home/alerts").read().count() == 1

@@ -7,7 +7,7 @@ from tallywatch.operators.estimates import audit_sample, heavy_accounts
 from tallywatch.plans import estimates
 from tallywatch.plans.history import WINDOW_TOTALS_SQL
 from tallywatch.sources.exports import read_export
-from tests.support import rows, sql_rows
+from tests.support import lake_frame, lake_row, rows, sql_rows
 
 
 def test_active_accounts_are_within_five_percent(spark, any_export):
@@ -84,3 +84,17 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_expo
     drawn = set(rows(audit_sample(transactions, seed=1)))
     assert set(rows(audit_sample(transactions.repartition(5), seed=1))) == drawn
     assert set(rows(audit_sample(transactions, seed=2))) != drawn
+
+
+def test_every_window_of_a_stratum_is_about_equally_likely_to_be_drawn(spark):
+    days, windows = 1_000, [(0, "A"), (0, "B"), (60, "A"), (120, "A")]
+    payments = [
+        lake_row(1 + seconds, day * 86_400 + seconds, account)
+        for day in range(days)
+        for seconds, account in windows
+    ]
+    sample = audit_sample(lake_frame(spark, payments), seed=0, draws=1)
+    times_drawn = Counter(rows(sample, "account_id", "total_amount"))
+    four_deviations = 4 * (days * 0.25 * 0.75) ** 0.5
+    assert len(times_drawn) == len(windows)
+    assert all(abs(times - days / 4) < four_deviations for times in times_drawn.values())
