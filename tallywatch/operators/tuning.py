@@ -1,6 +1,7 @@
 """Trying other settings of the rule on history before changing the live detector."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.money import round_money
 from tallywatch.functions.times import MINUTE, floor_time
-from tallywatch.operators.detection import WINDOW_KEYS, countable, window_totals
+from tallywatch.operators.detection import WINDOW_KEYS, countable, detect
 from tallywatch.operators.joins import lookup_join
 from tallywatch.rule import STANDARD_RULE, Rule
 
@@ -78,11 +79,12 @@ def precision_recall(
     """
     payments = countable(transactions, rule).select("transaction_id", *WINDOW_KEYS)
     labelled = lookup_join(payments, labels, ["transaction_id"])
-    totals = window_totals(transactions, rule).select(*WINDOW_KEYS, "total_amount")
+    lowest = min(thresholds)
+    high_windows = detect(transactions, replace(rule, threshold=lowest))
     peaks = (
-        lookup_join(labelled, totals, WINDOW_KEYS)
+        lookup_join(labelled, high_windows, WINDOW_KEYS, "left")
         .groupBy("transaction_id", "label")
-        .agg(F.max("total_amount").alias("peak"))
+        .agg(F.coalesce(F.max("total_amount"), F.lit(lowest)).alias("peak"))
     )
 
     def outcome(limit: int) -> Column:
