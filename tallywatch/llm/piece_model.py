@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 MARKER = "\u2581"
 
@@ -54,9 +54,10 @@ class PieceModel:
         """Whether a text's pieces are those of its words, each encoded as a text of its own."""
         return self.adds_marker and all(MARKER not in p.text.lstrip(MARKER) for p in self.pieces)
 
-    def ids_of(self, kind: PieceKind) -> list[int]:
-        """The ids of the pieces of one kind."""
-        return [number for number, piece in enumerate(self.pieces) if piece.kind == kind]
+    @property
+    def unknown_id(self) -> int:
+        """The id of the piece that stands for what the vocabulary cannot spell."""
+        return [piece.kind for piece in self.pieces].index(PieceKind.UNKNOWN)
 
 
 def parse_model(serialized: bytes) -> PieceModel:
@@ -82,44 +83,49 @@ def parse_model(serialized: bytes) -> PieceModel:
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """A tokenizer with the model's normaliser, space marker, scores and byte fallback."""
-    tokenizer = Tokenizer(_unigram(model) if model.algorithm == Algorithm.UNIGRAM else _bpe(model))
-
+    tokenizer = _unigram(model) if model.algorithm == Algorithm.UNIGRAM else _bpe(model)
     steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
     if model.collapses_spaces:
         steps.append(normalizers.Replace(Regex(r"\A +|(?<= ) +"), ""))
-        steps.append(normalizers.Replace(Regex(r" \z"), ""))
+        steps.append(normalizers.Replace(Regex(rf"[ {MARKER}]+\z"), ""))
     if model.adds_marker:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
-
-    unknown = model.pieces[model.ids_of(PieceKind.UNKNOWN)[0]].text
-    undo = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-    if model.adds_marker:
-        undo.append(decoders.Strip(" ", 1, 0))
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(unknown, model.unknown_surface), *undo])
     return tokenizer
 
 
-def _unigram(model: PieceModel) -> models.Model:
-    unknown = model.ids_of(PieceKind.UNKNOWN)[0]
-    return models.Unigram([(p.text, p.score) for p in model.pieces], unknown, model.byte_fallback)
+def _unigram(model: PieceModel) -> Tokenizer:
+    """Special pieces must not match a text that spells them out.
+
+    They get a space in their name, which normalised text never has. Byte pieces need their names,
+    so such a name is cut in two where a text holds it.
+    """
+    spelled = (PieceKind.NORMAL, PieceKind.USER_DEFINED, PieceKind.BYTE)
+    scores = [(p.text if p.kind in spelled else f" {p.text}", p.score) for p in model.pieces]
+    tokenizer = Tokenizer(models.Unigram(scores, model.unknown_id, model.byte_fallback))
+    byte_name = Regex("<(?=0x[0-9A-F]{2}>)")
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(byte_name, "merged_with_previous")
+    return tokenizer
 
 
-def _bpe(model: PieceModel) -> models.Model:
+def _bpe(model: PieceModel) -> Tokenizer:
     """Every way to join two pieces into a third is a merge, ranked by the third's score."""
+    if any(piece.kind == PieceKind.USER_DEFINED for piece in model.pieces):
+        raise ValueError("user-defined symbols are supported in unigram models only")
     scores = {p.text: p.score for p in model.pieces if p.kind == PieceKind.NORMAL}
     halves = ((text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)))
     merges = [(left, right) for left, right in halves if left in scores and right in scores]
     # Of tied merges SentencePiece takes the leftmost, which is the one that has grown the longest.
     merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
-    return models.BPE(
+    backend = models.BPE(
         {piece.text: number for number, piece in enumerate(model.pieces)},
         merges,
         cache_capacity=0,
-        unk_token=model.pieces[model.ids_of(PieceKind.UNKNOWN)[0]].text,
+        unk_token=model.pieces[model.unknown_id].text,
         fuse_unk=True,
         byte_fallback=model.byte_fallback,
     )
+    return Tokenizer(backend)
 
 
 def _fields(message: bytes) -> defaultdict[int, list]:

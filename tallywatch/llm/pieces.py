@@ -44,6 +44,7 @@ class PieceCodec:
     tokenizer_json: str
     splits_at_spaces: bool
     adds_marker: bool
+    collapses_spaces: bool
     surfaces: list[bytes]
     """The bytes that each id stands for."""
     threads: int
@@ -52,9 +53,8 @@ class PieceCodec:
     def from_bytes(cls, serialized: bytes, threads: int = 2) -> "PieceCodec":
         """The codec of a unigram or BPE model, encoding on ``threads`` threads per task."""
         model = parse_model(serialized)
-        rebuilt = build_tokenizer(model).to_str()
-        surfaces = _surfaces(model)
-        return cls(serialized, rebuilt, model.splits_at_spaces, model.adds_marker, surfaces, threads)
+        spacing = model.splits_at_spaces, model.adds_marker, model.collapses_spaces
+        return cls(serialized, build_tokenizer(model).to_str(), *spacing, _surfaces(model), threads)
 
 
 def load_codec(model_path: str, threads: int = 2) -> PieceCodec:
@@ -131,10 +131,12 @@ class Coder:
         """The text of each list of ids."""
         data, token_offsets = bytes_of(self._surfaces.take(ids.flatten()))
         first_tokens = offsets_of(pc.list_value_length(ids).to_numpy())
-        prefix = " " if self._codec.adds_marker else ""
-        joined = binary_array(data, token_offsets[first_tokens]).to_pylist()
-        texts = [each.decode(errors="replace").removeprefix(prefix) for each in joined]
-        return pa.array(texts, pa.string())
+        texts = binary_array(data, token_offsets[first_tokens]).to_pylist()
+        if self._codec.collapses_spaces:
+            texts = [text.lstrip(b" ") for text in texts]
+        elif self._codec.adds_marker:
+            texts = [text.removeprefix(b" ") for text in texts]
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _encode_words(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -149,12 +151,15 @@ def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts, and each text's offsets among them.
 
     A cut takes out the first space of a run inside a text, for which the marker that the model puts
-    before a word stands in. Further spaces stay at the front of the next word.
+    before a word stands in. Further spaces stay at the front of the next word. A text that holds
+    the marker itself is left whole.
     """
     data, starts = bytes_of(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20) & (data[:-1] != MARKER.encode()[-1])
+    cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
     cut[starts] = cut[starts - 1] = False
+    for text in pc.indices_nonzero(pc.match_substring(texts, MARKER)).to_pylist():
+        cut[starts[text] : starts[text + 1]] = False
     cuts = np.flatnonzero(cut)
     cuts_before = np.searchsorted(cuts, starts)
     word_starts = np.insert(cuts - np.arange(len(cuts)), cuts_before, starts - cuts_before)
