@@ -18,7 +18,7 @@ from tallywatch.llm.rows import whole_text
 from tallywatch.session import materialize
 
 # Each scale deals the lexicon at random into so many subsets, and hashes the first so many of them.
-_SCALES = ((4, 4), (16, 16), (64, 16), (256, 16), (1024, 16))
+_SCALES = ((4, 4), (16, 16), (64, 16), (256, 16), (1024, 16), (4096, 16), (16384, 16))
 _SCALE_RATIO = 4
 _MAX_BROADCAST_TERMS = 2_000_000
 _SEPARATOR = ":"
