@@ -109,7 +109,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, bool]]]
     parts = [*_MARKUP.split(html), None, "", "br", ""]
     for text, closing, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
-            pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             only_links = only_links and (in_link or not any(map(str.isalnum, pieces[-1])))
         if not name:
             continue
@@ -154,7 +154,8 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         kind = "header"
     else:
         kind = "article" if name == "article" else ""
-    return _Element(name, parent, crc32(" ".join([name, *sorted(words)]).encode(), parent.slot), kind)
+    slot = crc32(" ".join([name, *sorted(words)]).encode(), parent.slot)
+    return _Element(name, parent, slot, kind)
 
 
 def _classify(elements: list[_Element]) -> bool:

@@ -193,8 +193,10 @@ def _substrings(pages: pa.Table, rule: Boilerplate) -> pa.Table:
     page_counts = np.bincount(sorted_distinct(owners(runs) << 32 | page) >> 32)
     articles = _article_hashes(stream)[page]
     prose_before = offsets_of(np.repeat(stream.declared == PROSE, np.diff(stream.block_offsets)))
-    beyond_prose = prose_before[suffixes + rule.min_tokens] - prose_before[suffixes] < rule.min_tokens
-    wanted = list_sums(beyond_prose, runs) | (page_counts == np.count_nonzero(np.diff(page_bounds)))
+    prose_tokens = prose_before[suffixes + rule.min_tokens] - prose_before[suffixes]
+    # Prose matters only if it is on every page of the host, and so on every page of the shard.
+    wanted = list_sums(prose_tokens < rule.min_tokens, runs)
+    wanted |= page_counts == np.count_nonzero(np.diff(page_bounds))
 
     firsts = runs[:-1]
     columns = [
@@ -240,7 +242,8 @@ def _extracts(pages: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table
     kept = ~(template | furniture)
     lines = list_array(stream.texts.filter(kept), offsets_of(kept)[stream.page_offsets])
     removed = (list_sums(x, stream.page_offsets, np.int64) for x in (template, ~kept & ~template))
-    return pa.table([pages["page_id"], pages["url"], pc.binary_join(lines, "\n"), *removed], _EXTRACT)
+    text = pc.binary_join(lines, "\n")
+    return pa.table([pages["page_id"], pages["url"], text, *removed], _EXTRACT)
 
 
 def _prose(stream: _Stream, unique_words: np.ndarray) -> np.ndarray:

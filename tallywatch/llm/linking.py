@@ -100,8 +100,10 @@ def _links(members: DataFrame, make_test: Callable[[pa.Table], PairTest]) -> Dat
     tiles = members.withColumns(
         {"tile": F.xxhash64("group", *pair), "second": F.col("block") > F.col("partner")}
     ).drop("group", "node", "blocks", "block", "partner")
+    # Tiles are more work than their bytes suggest, so Spark must not coalesce their tasks.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        tiles.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
+        tiles.repartition(tasks, "tile")
         .sortWithinPartitions("tile", "second")
         .mapInArrow(partial(_link_tiles, make_test=make_test), "node long, component long")
     )

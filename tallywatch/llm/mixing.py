@@ -133,7 +133,7 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
-    given = weights.select(_source(), "weight").groupBy("source").agg(F.sum("weight").alias("weight"))
+    given = weights.groupBy(_source()).agg(F.sum("weight").alias("weight"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     cap = F.col("source_size") * float(recipe.max_epochs)
 

@@ -95,7 +95,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language. A third of the documents is held out, to test the model on."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(1, of=3)
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

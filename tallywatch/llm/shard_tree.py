@@ -6,6 +6,8 @@ to its right half. The leaves come out as if all blocks had been shuffled and cu
 yet only counts are ever handled, and every source's quota is met exactly.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +73,12 @@ def _multivariate_hypergeometric(
         return F.struct(pool.alias("pool"), drawn.alias("drawn"), taken.alias("taken"))
 
     def step(left: Column, count: Column) -> Column:
+        def after(taken: Column) -> Column:
+            so_far = F.array_append(left["taken"], taken)
+            return urn(left["pool"] - count, left["drawn"] - taken, so_far)
+
         draw = hypergeometric(left["pool"], count, left["drawn"], F.xxhash64(salt, left["pool"]))
-        return F.transform(
-            F.array(draw),
-            lambda k: urn(left["pool"] - count, left["drawn"] - k, F.array_append(left["taken"], k)),
-        )[0]
+        return F.transform(F.array(draw), after)[0]
 
     return F.aggregate(counts, urn(pool, drawn, F.array().cast("array<long>")), step)["taken"]
 
@@ -87,9 +90,10 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
     salt = F.xxhash64(F.lit(seed), "shard", "shards")
     sized = nodes.withColumns({"total": total, "half": half})
     left_blocks = F.expr("total * half div shards")
-    drawn = _multivariate_hypergeometric(F.col("holdings.blocks"), F.col("total"), left_blocks, salt)
+    counts = F.col("holdings.blocks")
+    drawn = _multivariate_hypergeometric(counts, F.col("total"), left_blocks, salt)
 
-    def child(shard: Column, shards: Column, part) -> Column:
+    def child(shard: Column, shards: Column, part: Callable[[Column, Column], Column]) -> Column:
         held = F.filter(F.zip_with("holdings", "left", part), lambda each: each["blocks"] > 0)
         return F.struct(shard.alias("shard"), shards.alias("shards"), held.alias("holdings"))
 

@@ -28,7 +28,7 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 
 def common_prefix_runs(tokens: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """The offsets of the runs of sorted ``suffixes`` that agree in their first ``length`` tokens."""
+    """The offsets of the runs of sorted ``suffixes`` whose first ``length`` tokens agree."""
     starts = np.zeros(len(suffixes), bool)
     for step in range(length):
         starts |= run_starts(tokens[suffixes + step])
