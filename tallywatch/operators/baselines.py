@@ -10,10 +10,6 @@ from tallywatch.functions.times import micros
 from tallywatch.operators.detection import WINDOW_KEYS, window_totals
 from tallywatch.rule import STANDARD_RULE, Rule
 
-# Totals are summed as exact decimals. A senseless total counts as this many cents at most, so
-# that it cannot overflow them.
-_MAX_CENTS = 1e24
-
 
 def deviations(
     transactions: DataFrame,
@@ -26,11 +22,10 @@ def deviations(
 
     What is ordered per account is one row per window, so the calendar bounds it. The sliding
     mean is the difference of two running sums in exact cents, because Spark would add up a
-    sliding frame anew for every row.
+    sliding frame anew for every row. Sums beyond 38 digits are an error.
     """
-    bounded = F.greatest(F.lit(-_MAX_CENTS), F.least(cents("total_amount"), F.lit(_MAX_CENTS)))
     totals = window_totals(transactions, rule).withColumns(
-        {"cents": bounded.cast("decimal(25,0)"), "at": F.unix_micros("window_start")}
+        {"cents": cents("total_amount").cast("decimal(38,0)"), "at": F.unix_micros("window_start")}
     )
     in_order = Window.partitionBy("account_id").orderBy("at")
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)

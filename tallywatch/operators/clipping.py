@@ -1,123 +1,70 @@
 """Each account's normal payment size, found by sigma clipping.
 
-A pass removes the amounts more than some deviations from the mean of those that remain.
-Accounts of ordinary size make all their passes inside one row, after a single shuffle. An account
-too large for that is never gathered: what remains of it is always a range of amounts, and each
-pass narrows the range with one distributed aggregation.
+A pass removes the amounts more than some deviations from the mean of those that remain. What
+remains of an account is always a range of amounts, so no account is ever gathered: each pass
+narrows the ranges that still have outliers, with one distributed aggregation.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.columns import once
 from tallywatch.session import materialize
 
+# An amount exactly at the limit stays, whichever way the limit was rounded.
+_ROUNDING_SLACK = 1 + 1e-9
+
 
 def clipped_baselines(
-    transactions: DataFrame,
-    deviations: float = 2.5,
-    max_passes: int = 10,
-    max_gathered: int = 50_000,
+    transactions: DataFrame, deviations: float = 2.5, max_passes: int = 10
 ) -> DataFrame:
     """Per account: the mean of its positive amounts without outliers, and the limit above it.
 
-    ``rounds`` counts the passes that removed anything. ``max_gathered`` is the most amounts held
-    in one row; it decides how an account is computed, not the result.
+    ``rounds`` counts the passes that removed anything.
     """
+
+    def stays(name: str) -> Column:
+        distance = F.abs(F.col(name) - F.col("origin") - F.col("offset"))
+        return distance <= deviations * _ROUNDING_SLACK * F.col("spread")
+
     amounts = transactions.where(F.col("account_id").isNotNull() & (F.col("amount") > 0)).select(
         "account_id", "amount"
     )
-    large = materialize(
-        amounts.groupBy("account_id")
-        .agg(F.count("*").alias("all_count"))
-        .where(F.col("all_count") > max_gathered)
-    )
-    clipped = _clip_in_rows(amounts.join(large, "account_id", "left_anti"), deviations, max_passes)
-    if not large.isEmpty():
-        theirs = materialize(amounts.join(large, "account_id", "left_semi"))
-        clipped = clipped.unionByName(_clip_by_range(theirs, large, deviations, max_passes))
-    return clipped.select(
-        "account_id",
-        "kept_count",
-        (F.col("all_count") - F.col("kept_count")).alias("removed_count"),
-        F.col("passes").alias("rounds"),
-        F.col("mean").alias("baseline_mean"),
-        (F.col("mean") + deviations * F.col("spread")).alias("upper_limit"),
+    accounts = amounts.groupBy("account_id").agg(
+        F.count("*").alias("all_count"), F.min("amount").alias("lowest"), F.lit(0).alias("passes")
     )
-
-
-def _clip_in_rows(amounts: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def described(kept: Column, passes: Column) -> Column:
-        def with_mean(values: Column, mean: Column) -> Column:
-            squares = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + (x - mean) ** 2)
-            spread = F.sqrt(squares / F.size(values))
-            return F.struct(
-                values.alias("kept"),
-                mean.alias("mean"),
-                spread.alias("spread"),
-                passes.alias("passes"),
-            )
-
-        def mean_of(values: Column) -> Column:
-            return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x) / F.size(values)
-
-        return _let(kept, lambda values: _let(mean_of(values), lambda m: with_mean(values, m)))
-
-    def one_pass(state: Column, _: Column) -> Column:
-        def stays(amount: Column) -> Column:
-            return _is_within(amount, state["mean"], state["spread"], deviations)
-
-        settled = stays(F.array_min(state["kept"])) & stays(F.array_max(state["kept"]))
-        narrowed = described(F.filter(state["kept"], stays), state["passes"] + 1)
-        return F.when(settled, state).otherwise(narrowed)
-
-    passes = F.array_repeat(F.lit(0), max_passes)
-    result = F.aggregate(passes, described(F.sort_array("amounts"), F.lit(0)), one_pass)
-    return (
-        amounts.groupBy("account_id")
-        .agg(F.collect_list("amount").alias("amounts"), F.count("*").alias("all_count"))
-        .select("account_id", "all_count", once(result).alias("result"))
-        .select("account_id", "all_count", "result.*")
-        .withColumn("kept_count", F.size("kept").cast("bigint"))
-        .drop("kept")
-    )
-
-
-def _clip_by_range(
-    amounts: DataFrame, accounts: DataFrame, deviations: float, max_passes: int
-) -> DataFrame:
-    def described(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("account_id", "all_count", "passes").agg(
-            F.count("*").alias("kept_count"),
-            F.avg("amount").alias("mean"),
-            F.stddev_pop("amount").alias("spread"),
-            F.min("amount").alias("lowest"),
-            F.max("amount").alias("highest"),
-        )
-
-    def stays(name: str) -> Column:
-        return _is_within(F.col(name), F.col("mean"), F.col("spread"), deviations)
-
-    settled = stays("lowest") & stays("highest")
+    state = materialize(_described(amounts.join(materialize(accounts), "account_id")))
+    settled = (F.col("lowest") == F.col("highest")) | (stays("lowest") & stays("highest"))
     remains = F.col("amount").between(F.col("lowest"), F.col("highest")) & stays("amount")
-    unclipped = accounts.withColumn("passes", F.lit(0))
-    state = materialize(described(amounts.join(unclipped, "account_id")))
+    finished = state.limit(0)
     for _ in range(max_passes):
         active = state.where(~settled).withColumn("passes", F.col("passes") + 1)
         if active.isEmpty():
             break
-        narrowed = described(amounts.join(active, "account_id").where(remains))
-        state = materialize(state.where(settled).unionByName(narrowed))
-    return state.drop("lowest", "highest")
+        finished = finished.union(state.where(settled))
+        state = materialize(_described(amounts.join(active, "account_id").where(remains)))
 
+    mean = F.col("origin") + F.col("offset")
+    return finished.union(state).select(
+        "account_id",
+        "kept_count",
+        (F.col("all_count") - F.col("kept_count")).alias("removed_count"),
+        F.col("passes").alias("rounds"),
+        mean.alias("baseline_mean"),
+        (mean + deviations * F.col("spread")).alias("upper_limit"),
+    )
 
-def _is_within(amount: Column, mean: Column, spread: Column, deviations: float) -> Column:
-    # Equal amounts have no spread, though their computed mean may be off by a rounding step.
-    return (spread == 0) | (F.abs(amount - mean) <= deviations * spread)
 
+def _described(amounts: DataFrame) -> DataFrame:
+    """Each account's range and spread, and its mean as an ``offset`` from a nearby ``origin``.
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, which lambdas do not otherwise get."""
-    return F.transform(F.array(value), body)[0]
+    Measuring from the lowest amount known so far keeps rounding errors small next to the spread.
+    """
+    above = F.col("amount") - F.col("lowest")
+    origin = F.col("lowest").alias("origin")
+    return amounts.groupBy("account_id", "all_count", "passes", origin).agg(
+        F.count("*").alias("kept_count"),
+        F.avg(above).alias("offset"),
+        F.stddev_pop(above).alias("spread"),
+        F.min("amount").alias("lowest"),
+        F.max("amount").alias("highest"),
+    )

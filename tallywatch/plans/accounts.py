@@ -58,8 +58,9 @@ WITH RECURSIVE passes AS (
     FROM lake_transactions WHERE account_id IS NOT NULL AND amount > 0 GROUP BY account_id
     UNION ALL
     SELECT account_id, all_count, pass + 1, narrowed
-    FROM (SELECT *, [x FOR x IN kept IF spread = 0 OR abs(x - mean) <= 2.5 * spread] AS narrowed
-          FROM (SELECT *, list_avg(kept) AS mean, list_stddev_pop(kept) AS spread FROM passes))
+    FROM (SELECT *, [x FOR x IN kept IF reach = 0 OR abs(x - mean) <= reach] AS narrowed
+          FROM (SELECT *, list_avg(kept) AS mean, 2.5 * (1 + 1e-9) * list_stddev_pop(kept) AS reach
+                FROM passes))
     WHERE pass < 10 AND len(narrowed) < len(kept))
 SELECT account_id, len(kept) AS kept_count, all_count - len(kept) AS removed_count, pass AS rounds,
        list_avg(kept) AS baseline_mean, list_avg(kept) + 2.5 * list_stddev_pop(kept) AS upper_limit

@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SETTINGS = {
     # Hours and dates are UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
+    # An overflow is an error, never a null that drops a row.
+    "spark.sql.ansi.enabled": "true",
     # Split a join's hot key even if the next aggregation must then shuffle its partial results.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge a busy account's records into sessions before they are shuffled to one task.

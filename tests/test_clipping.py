@@ -1,10 +1,8 @@
-"""Sigma clipping against brute force, for gathered and for distributed accounts."""
+"""Sigma clipping against brute force, and exactly at its limit."""
 
 import random
 from statistics import mean, pstdev
 
-import pytest
-
 from tallywatch.operators.clipping import clipped_baselines
 from tests.support import assert_same_rows, lake_frame, lake_row, rows
 
@@ -30,9 +28,21 @@ def clip_by_hand(amounts):
     return len(kept), len(amounts) - len(kept), passes, mean(kept), mean(kept) + 2.5 * pstdev(kept)
 
 
-@pytest.mark.parametrize("max_gathered", [0, 30, 1000])
-def test_clipping_agrees_with_brute_force(spark, max_gathered):
+def test_clipping_agrees_with_brute_force(spark):
     payments = [lake_row(each, account=name) for name, paid in AMOUNTS.items() for each in paid]
     ignored = [lake_row(0), lake_row(-5), lake_row(None), lake_row(5, account=None)]
-    result = clipped_baselines(lake_frame(spark, payments + ignored), max_gathered=max_gathered)
+    result = clipped_baselines(lake_frame(spark, payments + ignored))
     assert_same_rows(rows(result), [(name, *clip_by_hand(paid)) for name, paid in AMOUNTS.items()])
+
+
+def test_amounts_exactly_at_the_limit_stay_in_accounts_of_any_size(spark):
+    """Of 25 times one amount and 4 times another, the other lies 2.5 deviations from the mean."""
+    accounts = [(44.35, 547.07, times) for times in (1, 1724, 1725)] + [(1000.0, 1000.01, 1725)]
+    accounts += [(*_CHANCE.sample(AMOUNTS[""], 2), 1) for _ in range(60)]
+    payments = [
+        lake_row(amount, account=str(number))
+        for number, (usual, rare, times) in enumerate(accounts)
+        for amount in ([usual] * 25 + [rare] * 4) * times
+    ]
+    result = rows(clipped_baselines(lake_frame(spark, payments)), "kept_count", "removed_count")
+    assert sorted(result) == [(29, 0)] * 61 + [(49_996, 0), (50_025, 0), (50_025, 0)]
