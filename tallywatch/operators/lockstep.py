@@ -8,8 +8,8 @@ different minutes. Pairing up all accounts of a beat would explode on a popular
   (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985). A crowded beat is then
   never paired up by account, nor a busy account by beat.
 * All accounts with the same two beats are linked with one another. When they are many, they are
-  kept as a *crowd* instead of as pairs. Accounts in exactly the same crowds form a *cohort*, and
-  links are kept between cohorts.
+  kept as a *crowd* instead of as pairs. Accounts in exactly the same crowds form a *cohort*. A
+  cohort's largest crowd is its *home*, and only links that leave the home are kept.
 
 None of the three caps or samples anything: every link is found and counts once.
 """
@@ -29,35 +29,45 @@ from tallywatch.session import materialize
 class Cohorts:
     """Links within crowds.
 
-    ``members`` gives each ``account_id`` its ``cohort``, named by its first account. ``links``
-    has ``cohort`` and ``other_cohort`` both ways, and every cohort with itself.
+    ``members`` gives each ``account_id`` its ``cohort``, named by its first account. ``crowds``
+    lists the cohorts of each ``crowd``, and ``homes`` the largest of each cohort. ``links`` gives a
+    ``cohort`` each ``other_cohort`` that it meets in some crowd but not at home.
     """
 
     members: DataFrame
+    crowds: DataFrame
+    homes: DataFrame
     links: DataFrame
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
-        """Each member's sum of ``value`` over the linked cohorts, without its own."""
+        """Each member's sum of ``value`` over its home and the linked cohorts, without its own."""
+        total = F.sum("value").alias("value")
         members = self.members.join(values, "account_id")
-        totals = members.groupBy(F.col("cohort").alias("other_cohort")).agg(
-            F.sum("value").alias("value")
-        )
-        around = (
-            lookup_join(self.links, totals, ["other_cohort"])
-            .groupBy("cohort")
-            .agg(F.sum("value").alias("around"))
-        )
+        by_cohort = members.groupBy("cohort").agg(total)
+        by_crowd = lookup_join(self.crowds, by_cohort, ["cohort"]).groupBy("crowd").agg(total)
+        at_home = lookup_join(self.homes, by_crowd, ["crowd"])
+        away = lookup_join(self.links, by_cohort.toDF("other_cohort", "value"), ["other_cohort"])
+        terms = at_home.select("cohort", "value").union(away.select("cohort", "value"))
+        around = terms.groupBy("cohort").agg(F.sum("value").alias("around"))
         others = (F.col("around") - F.col("value")).alias("value")
         return lookup_join(members, around, ["cohort"]).select("account_id", others)
 
     def uncovered(self, pairs: DataFrame) -> DataFrame:
         """The pairs of accounts that are not already linked through their cohorts."""
-        covered = (
-            pairs.join(self.members, "account_id")
-            .join(self.members.toDF("other_id", "other_cohort"), "other_id")
-            .join(self.links, ["cohort", "other_cohort"], "left_semi")
+        return (
+            pairs.join(self.members.join(self.homes, "cohort"), "account_id", "left")
+            .join(self.members.toDF("other_id", "other_cohort"), "other_id", "left")
+            .withColumn("other_cohort", F.coalesce("other_cohort", "other_id"))
+            .join(self.crowds.toDF("crowd", "other_cohort"), ["crowd", "other_cohort"], "left_anti")
+            .join(self.links, ["cohort", "other_cohort"], "left_anti")
+            .select("account_id", "other_id")
         )
-        return pairs.join(covered, ["account_id", "other_id"], "left_anti")
+
+    def spanning_edges(self) -> DataFrame:
+        """An edge from each member to its cohort, and from each cohort to its crowds' first."""
+        firsts = self.crowds.groupBy("crowd").agg(F.min("cohort").alias("first"))
+        to_first = lookup_join(self.crowds, firsts, ["crowd"]).select("cohort", "first")
+        return self.members.select("account_id", "cohort").union(to_first)
 
 
 @dataclass(frozen=True)
@@ -92,10 +102,7 @@ class LinkGraph:
 
     def spanning_edges(self) -> DataFrame:
         """Enough of the links to connect what all of them connect."""
-        if not self.cohorts:
-            return self.pairs
-        to_cohort = self.cohorts.members.select("account_id", "cohort")
-        return self.pairs.union(to_cohort).union(self.cohorts.links)
+        return self.pairs.union(self.cohorts.spanning_edges()) if self.cohorts else self.pairs
 
 
 def link_graph(
@@ -209,9 +216,25 @@ def _cohorts(crowds: DataFrame) -> Cohorts:
     members = materialize(lookup_join(accounts, names, ["fingerprint"]).drop("fingerprint"))
 
     namesakes = members.where(F.col("account_id") == F.col("cohort"))
-    present = crowds.join(namesakes, "account_id").select("beats", "cohort")
-    links = present.join(present.withColumnRenamed("cohort", "other_cohort"), "beats")
-    return Cohorts(members, materialize(links.select("cohort", "other_cohort").distinct()))
+    present = materialize(
+        crowds.join(namesakes, "account_id").select(F.col("beats").alias("crowd"), "cohort", "size")
+    )
+    largest = F.max(F.struct("size", "crowd"))["crowd"].alias("crowd")
+    homes = materialize(present.groupBy("cohort").agg(largest))
+    present = present.drop("size")
+    return Cohorts(members, present, homes, materialize(_links_away_from_home(present, homes)))
+
+
+def _links_away_from_home(crowds: DataFrame, homes: DataFrame) -> DataFrame:
+    """The strangers that a crowd holds for a home are found once, for all cohorts of that home."""
+    visits = crowds.join(homes.toDF("cohort", "home"), "cohort").where("crowd != home")
+    strangers = (
+        visits.select("home", "crowd")
+        .distinct()
+        .join(crowds.toDF("crowd", "other_cohort"), "crowd")
+        .join(crowds.toDF("home", "other_cohort"), ["home", "other_cohort"], "left_anti")
+    )
+    return visits.join(strangers, ["home", "crowd"]).select("cohort", "other_cohort").distinct()
 
 
 def _fingerprint(member: str) -> Column:

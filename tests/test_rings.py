@@ -61,10 +61,24 @@ def test_a_crowd_is_counted_without_being_paired_up(spark):
         F.explode(F.lit([at(0), at(60), at(120)])).alias("event_time"),
     )
     graph = lockstep.link_graph(payments)
-    assert (graph.pairs.count(), graph.cohorts.links.count()) == (0, 1)
+    assert (graph.pairs.count(), graph.cohorts.links.count()) == (0, 0)
     assert rows(lockstep.rings(graph).drop("account_id").distinct()) == [("0", size, size - 1)]
 
 
+@pytest.mark.parametrize("size", [500, 2000])
+def test_a_crowd_whose_members_also_differ_is_stored_in_rows_per_member(spark, size):
+    chance = random.Random(size)
+    payments = [
+        lake_row(1000, 60 * minute, str(account))
+        for account in range(size)
+        for minute in (0, 1, *chance.sample(range(2, 40), 4))
+    ]
+    graph = lockstep.link_graph(lake_frame(spark, payments))
+    stored = graph.pairs.count() + sum(table.count() for table in vars(graph.cohorts).values())
+    assert stored <= 17 * size
+    assert rows(graph.link_counts().groupBy("link_count").count()) == [(size - 1, size)]
+
+
 def test_a_ring_that_keeps_step_for_long_is_not_paired_up_by_minute(spark):
     size = 1_000
     payments = spark.range(size).select(
