@@ -105,8 +105,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over an export."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(statement)
         return result.columns, [tuple(map(_in_utc, row)) for row in result.fetchall()]
 
