@@ -18,25 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import plans, schemas
-from tallywatch.jobs import alert_loading, lake_loading, lake_upkeep, publishing
+from tallywatch.functions.times import DAY
+from tallywatch.jobs import alert_loading, lake_upkeep, migration, publishing, retention
+from tallywatch.jobs.load_cycle import run_load_cycle
 from tallywatch.jobs.monitor import Monitor
+from tallywatch.jobs.reporting import store_dashboard
 from tallywatch.operators import dashboard as figures
-from tallywatch.operators.landing import POLL_INTERVAL
+from tallywatch.operators.landing import POLL_INTERVAL, SETTLE_TIME
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.session import build_session
 from tallywatch.sources.alert_database import AlertDatabase
 from tallywatch.sources.alert_table import AlertTable
 from tallywatch.sources.lake import Lake
 from tallywatch.sources.landing import LandingFolder
-from tallywatch.sources.tables import FolderTable
-from tallywatch.sources.topics import FolderTopic, KafkaTopic, Topic
+from tallywatch.sources.topics import BATCH_BYTES, FolderTopic, KafkaTopic, Topic
 from tallywatch.streaming.clocks import on_wall_clock
 from tallywatch.streaming.detector import Detector, DetectorOutputs
-from tallywatch.streaming.lake_loader import start_lake_loader
+from tallywatch.streaming.lake_loader import start_watcher
 from tallywatch.streaming.lateness import warning_of_late_records
 from tallywatch.streaming.sinks import await_all
 
-_DETECTOR_INTERVAL = timedelta(seconds=5)
+_LIVE_INTERVAL = timedelta(seconds=5)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -44,6 +46,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publishing.publish_payments(_requests(spark, args), open_topic(spark, args), args.name)
 
 
+def relay(spark: SparkSession, args: Namespace) -> None:
+    """Keep publishing the payment requests of each new file in a folder."""
+    requests = spark.readStream.schema(schemas.PAYMENT_REQUEST).parquet(args.requests)
+    checkpoint, every = f"{args.home}/checkpoints/publisher", _interval(args, _LIVE_INTERVAL)
+    await_all(publishing.start_publisher(requests, open_topic(spark, args), checkpoint, every))
+
+
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Publish the lake's transactions to a topic again."""
     publishing.republish_lake(Lake(spark, args.lake).read(), open_topic(spark, args), args.name)
@@ -57,33 +66,42 @@ def detect(spark: SparkSession, args: Namespace) -> None:
         landing=LandingFolder(spark, args.landing),
     )
     detector = Detector(outputs, f"{args.home}/checkpoints/detector", _rule(args), args.fail_on_bad)
-    topic = open_topic(spark, args)
+    topic = open_topic(spark, args, None if args.recorded_clock else BATCH_BYTES)
     records = topic.stream() if args.from_start else topic.stream_from_latest(detector.checkpoint)
     if not args.recorded_clock:
         records = on_wall_clock(records)
         detector = replace(detector, detected_at=F.current_timestamp())
     with warning_of_late_records(spark):
-        await_all(detector.start(records, _interval(args, _DETECTOR_INTERVAL)))
+        await_all(detector.start(records, _interval(args, _LIVE_INTERVAL)))
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Load the landing folder's settled files into the lake and archive them."""
-    landing = LandingFolder(spark, args.landing, args.archive)
-    audit = lake_loading.run_load_cycle(landing, Lake(spark, args.lake), args.as_of)
+    landing, lake = LandingFolder(spark, args.landing, args.archive), Lake(spark, args.lake)
+    audit = run_load_cycle(landing, lake, args.as_of, args.settle_seconds)
     counts = [F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_loaded")]
     audit.groupBy("status").agg(*counts).show()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Keep loading each new file of the landing folder into the lake."""
-    loader = start_lake_loader(
-        LandingFolder(spark, args.landing).line_stream(),
-        Lake(spark, args.lake),
-        FolderTable(spark, f"{args.home}/load_audit"),
-        f"{args.home}/checkpoints/lake_loader",
-        every=_interval(args, POLL_INTERVAL),
-    )
-    await_all(loader)
+    """Keep loading what is written or appended to the landing folder's files."""
+    landing, lake = LandingFolder(spark, args.landing, args.archive), Lake(spark, args.lake)
+    every = _interval(args, POLL_INTERVAL)
+    await_all(start_watcher(landing, lake, every, args.settle_seconds, args.archive_after_hours))
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove lake rows past their retention time, except the evidence for stored alerts."""
+    lake = Lake(spark, args.lake)
+    cutoff = retention.retention_cutoff(args.as_of, args.retention_hours)
+    retention.expire(lake, open_store(spark, args).read(), cutoff, _rule(args))
+    records = retention.expiry_records(lake).where(F.col("cutoff") == F.lit(cutoff))
+    _deliver(records.orderBy("ingest_hour"), args)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy a lake with bare hour folders and mixed types into a typed, partitioned one."""
+    migration.migrate(args.old_lake, Lake(spark, args.lake))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -99,11 +117,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show the current hour's headline figures and each account's at-risk volume."""
-    start = figures.hour_start(args.as_of)
-    alerts = open_store(spark, args).read(since=start)
-    figures.headline_totals(alerts, start).show()
-    accounts = figures.at_risk_by_account if args.output else figures.report_lines
-    _deliver(accounts(alerts, start), args)
+    store, start = open_store(spark, args), figures.hour_start(args.as_of)
+    if args.output:
+        _deliver(store_dashboard(store, start), args)
+    else:
+        alerts = store.read(since=start)
+        figures.headline_totals(alerts, start).show()
+        _deliver(figures.report_lines(alerts, start), args)
 
 
 def alert_counts(spark: SparkSession, args: Namespace) -> None:
@@ -138,10 +158,10 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def open_topic(spark: SparkSession, args: Namespace) -> Topic:
+def open_topic(spark: SparkSession, args: Namespace, batch_bytes: int | None = None) -> Topic:
     """The topic that ``--topic`` names."""
     if not args.topic.startswith("kafka://"):
-        return FolderTopic(spark, args.topic)
+        return FolderTopic(spark, args.topic, batch_bytes)
     servers, _, name = args.topic.removeprefix("kafka://").partition("/")
     return KafkaTopic(spark, servers, name or KafkaTopic.name, args.kafka_settings)
 
@@ -161,12 +181,16 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     pace = ["--every", "--once"]
     result = ["--output", "--rows"]
     reading = ["--from-start", "--recorded-clock", "--fail-on-bad"]
+    loading = ["--landing", "--lake", "--archive", "--settle-seconds"]
     commands = {
         publish: ["--requests", *topic, "--name"],
+        relay: ["--requests", *topic, "--home", *pace],
         republish: ["--lake", *topic, "--name"],
         detect: [*topic, *store, "--landing", "--home", *rule, *pace, *reading],
-        sync: ["--landing", "--lake", "--as-of", "--archive"],
-        watch: ["--landing", "--lake", "--home", *pace],
+        sync: [*loading, "--as-of"],
+        watch: [*loading, "--archive-after-hours", *pace],
+        expire: ["--lake", *store, "--retention-hours", "--as-of", *rule, *result],
+        migrate: ["--old-lake", "--lake"],
         compact: ["--lake"],
         backfill: ["--lake", *store, "--home", *rule],
         dashboard: [*store, "--as-of", *result],
@@ -213,6 +237,7 @@ def _options() -> dict[str, dict[str, object]]:
         "--alerts": needed("folder, or JDBC URL", "STORE"),
         "--landing": needed("landing folder"),
         "--lake": needed("lake folder"),
+        "--old-lake": needed("folder that holds transactions/yyyy/MM/dd/HH"),
         "--home": needed("folder for checkpoints, reports and rows set aside"),
         "--kafka-settings": optional("file of connector options", _settings_file, {}),
         "--jdbc-settings": optional("file of connection properties", _settings_file, {}),
@@ -222,6 +247,9 @@ def _options() -> dict[str, dict[str, object]]:
         "--as-of": optional("ISO-8601 time, UTC unless it says otherwise; default: now", _time),
         "--threshold": optional("default: %(default)s", float, STANDARD_RULE.threshold),
         "--window-seconds": optional("default: 60", _seconds, STANDARD_RULE.window),
+        "--settle-seconds": optional("rest before loading; default: 10", _seconds, SETTLE_TIME),
+        "--archive-after-hours": optional("rest before archiving; default: 24", _hours, DAY),
+        "--retention-hours": optional("default: 72", _hours, retention.RETENTION),
         "--every": optional("seconds between micro-batches", _seconds),
         "--output": optional("write the whole result to this new Parquet folder"),
         "--rows": optional("rows to print without --output; default: %(default)s", int, 50),
@@ -236,6 +264,10 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

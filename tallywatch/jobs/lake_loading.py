@@ -1,8 +1,4 @@
-"""From the landing folder into the lake, in batch."""
-
-import logging
-import uuid
-from datetime import UTC, datetime
+"""Merging landed lines into a lake that may already hold some of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,38 +7,14 @@ from tallywatch.operators.landing import (
     FAILED,
     audit_files,
     is_landing_file,
-    is_settled,
-    loaded_files,
     loaded_rows,
     parse_lines,
     unseen_transactions,
 )
 from tallywatch.session import cached, interim_scope, materialize
 from tallywatch.sources.lake import LAKE_ROW, Lake
-from tallywatch.sources.landing import LandingFolder
 from tallywatch.sources.tables import FolderTable
 
-log = logging.getLogger(__name__)
-
-
-def run_load_cycle(landing: LandingFolder, lake: Lake, as_of: datetime | None = None) -> DataFrame:
-    """Load the settled files under the hour of ``as_of``, archive them, and return their audit.
-
-    Younger files wait for a later cycle. Empty files and files with a bad line stay where they
-    are. The audit is saved with the lake before anything else happens, so a cycle that dies
-    between loading and archiving is finished by the next one rather than loaded again.
-    """
-    as_of = as_of or datetime.now(UTC)
-    for unfinished in lake.files.entries(_cycle_folder(lake, "open")):
-        _close_cycle(landing, lake, unfinished.name, as_of)
-
-    cycle = f"cycle-{as_of.astimezone(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    audit_path = f"{_cycle_folder(lake, 'open')}/{cycle}"
-    with cached(parse_lines(landing.lines().where(is_settled(as_of)))) as parsed:
-        audit_files(parsed, as_of).write.parquet(audit_path)
-        lake.append(loaded_rows(parsed, lake.spark.read.parquet(audit_path), F.lit(as_of)), cycle)
-    return lake.spark.read.parquet(_close_cycle(landing, lake, cycle, as_of))
-
 
 def merge_into_lake(
     lines: DataFrame,
@@ -64,19 +36,3 @@ def merge_into_lake(
         bad_files.append(audit.where(F.col("status") == FAILED), commit)
         anonymous_lines.append(without_id.select(*LAKE_ROW.names), commit)
         lake.append(unseen_transactions(rows, lake.read()))
-
-
-def _close_cycle(landing: LandingFolder, lake: Lake, cycle: str, as_of: datetime) -> str:
-    """Archive a cycle's files if the lake has its rows, and return where its audit now lies."""
-    audit_path = f"{_cycle_folder(lake, 'open')}/{cycle}"
-    loaded = lake.holds(cycle)
-    if loaded:
-        moved = landing.archive(loaded_files(lake.spark.read.parquet(audit_path)), as_of)
-        log.info("%s loaded and archived %d files", cycle, moved)
-    final_path = f"{_cycle_folder(lake, 'closed' if loaded else 'abandoned')}/{cycle}"
-    lake.files.move(audit_path, final_path)
-    return final_path
-
-
-def _cycle_folder(lake: Lake, state: str) -> str:
-    return f"{lake.path}/_cycles/{state}"

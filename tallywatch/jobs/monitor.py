@@ -1,23 +1,29 @@
 """The whole system in one folder: publisher, detector, lake loader and report."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.money import round_money
-from tallywatch.jobs.publishing import publish_payments
-from tallywatch.operators.bounds import latest, time_range
+from tallywatch.functions.times import EPOCH, MICROSECOND
+from tallywatch.jobs.load_cycle import run_load_cycle
+from tallywatch.jobs.publishing import payment_records
+from tallywatch.operators.bounds import latest, packed
 from tallywatch.operators.dashboard import hour_start
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.schemas import ACCOUNT_VOLUME
+from tallywatch.session import materialize
 from tallywatch.sources.lake import Lake
-from tallywatch.sources.tables import FolderTable
-from tallywatch.sources.topics import FolderTopic
+from tallywatch.sources.topics import BATCH_RECORDS, FolderTopic
 from tallywatch.streaming.clocks import tick
 from tallywatch.streaming.detector import Detector, DetectorOutputs
-from tallywatch.streaming.lake_loader import start_lake_loader
 from tallywatch.streaming.sinks import await_all
 
+# The detector's files are complete when they appear, even if the storage's clock runs ahead.
+_NO_SETTLING = -timedelta(days=1)
+
 
 class Monitor:
     """A monitor whose topic, tables and checkpoints all lie under ``home``."""
@@ -26,20 +32,31 @@ class Monitor:
         self.topic = FolderTopic(spark, f"{home}/topic")
         self.outputs = DetectorOutputs.under(spark, home)
         self.lake = Lake(spark, f"{home}/lake")
-        self.load_audit = FolderTable(spark, f"{home}/load_audit")
         self._detector = Detector(self.outputs, f"{home}/checkpoints/detector", rule)
-        self._loader_checkpoint = f"{home}/checkpoints/lake_loader"
 
-    def process(self, requests: DataFrame, name: str) -> None:
+    def process(self, requests: DataFrame, name: str, batch_rows: int = BATCH_RECORDS) -> None:
         """Take a load of payment requests all the way to the alert table and the lake.
 
-        The load's last window is closed, so the next load must start after it. Calling this
-        again with the same ``name`` finishes what is left undone and repeats nothing.
+        The load goes through in time order, in batches of whole windows with ``batch_rows`` rows
+        at most, or a single window. Each batch closes its windows, so the detector's state stays
+        small and the next load must start after this one. Calling this again with the same
+        ``name`` finishes what is left undone and repeats nothing.
         """
-        self._publish(requests, name)
-        await_all(self._detector.start(self.topic.stream()))
-        lines = self.outputs.landing.line_stream()
-        await_all(start_lake_loader(lines, self.lake, self.load_audit, self._loader_checkpoint))
+        clock = latest(self.topic.read_last(), "arrived_at")
+        if self.topic.holds(name):
+            self._work_through_topic()
+            requests = requests.where(F.col("created_at") >= F.lit(clock))
+        periods = self._periods(requests, batch_rows)
+        if periods and clock and periods[0][0] < clock:
+            raise ValueError(f"load {name} starts in a window closed by {clock}")
+        if len(periods) > 1:
+            # In time order, each batch opens only its own files.
+            requests = materialize(requests.repartitionByRange("created_at", "request_id"))
+        for start, end in periods:
+            batch = requests.where(F.col("created_at").between(start, end - MICROSECOND))
+            records = payment_records(batch).unionByName(tick(batch.sparkSession, F.lit(end)))
+            self.topic.append(records, None if self.topic.holds(name) else name)
+            self._work_through_topic()
 
     def report(self) -> DataFrame:
         """Per account in the lake: its spending, its alerts, and those of the latest alert hour."""
@@ -61,18 +78,17 @@ class Monitor:
             .where(F.col("lake_rows") > 0)
         )
 
-    def _publish(self, requests: DataFrame, name: str) -> None:
-        closed = f"{name} closed"
-        if self.topic.holds(closed):
-            return
-        first, last = time_range(requests, "created_at")
-        if first is None:
-            return
-        if not self.topic.holds(name):
-            clock = latest(self.topic.read(), "arrived_at")
-            if clock is not None and first < clock:
-                raise ValueError(f"load {name} starts at {first}, in a window closed by {clock}")
-            publish_payments(requests, self.topic, commit=name)
+    def _work_through_topic(self) -> None:
+        await_all(self._detector.start(self.topic.stream()))
+        landing = self.outputs.landing
+        if not landing.listing().isEmpty():
+            run_load_cycle(landing, self.lake, settle_time=_NO_SETTLING, archive_after=_NO_SETTLING)
+
+    def _periods(self, requests: DataFrame, batch_rows: int) -> list[tuple[datetime, datetime]]:
+        """The start and end of each batch."""
         rule = self._detector.rule
-        window_end = rule.window_start(F.lit(last)) + rule.window
-        self.topic.append(tick(requests.sparkSession, window_end), commit=closed)
+        counts = requests.groupBy(F.unix_micros(rule.window_start(F.col("created_at")))).count()
+        return [
+            (EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND + rule.window)
+            for first, last in packed(counts, batch_rows)
+        ]

@@ -11,19 +11,27 @@ from tallywatch.sources.topics import Topic
 from tallywatch.streaming.sinks import for_each_batch
 
 
-def publish_payments(requests: DataFrame, topic: Topic, commit: str | None = None) -> None:
-    """Stamp each payment request and publish it, keyed by account.
+def payment_records(requests: DataFrame) -> DataFrame:
+    """Each payment request, stamped, as a record keyed by account.
 
     In a folder topic a record's offset is its ``request_id`` and it arrives at ``created_at``.
     """
-    stamped = stamp_payments(requests, "created_at")
-    topic.append(encode_records(stamped, "request_id", "created_at"), commit)
+    return encode_records(stamp_payments(requests, "created_at"), "request_id", "created_at")
+
+
+def publish_payments(requests: DataFrame, topic: Topic, commit: str | None = None) -> None:
+    """Stamp each payment request and publish it."""
+    topic.append(payment_records(requests), commit)
 
 
 def start_publisher(
     requests: DataFrame, topic: Topic, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """``publish_payments`` for a stream of requests."""
+    """``publish_payments`` for a stream of requests.
+
+    A folder topic recognises a batch that is repeated after a failure, so no request gets a second
+    message and no published id changes.
+    """
     return for_each_batch(
         requests, lambda batch: publish_payments(batch.rows, topic, batch.commit), checkpoint, every
     )

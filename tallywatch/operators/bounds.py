@@ -25,6 +25,22 @@ def latest(rows: DataFrame, time: str) -> datetime | None:
     return time_range(rows, time)[1]
 
 
+def packed(counts: DataFrame, limit: int) -> list[tuple]:
+    """The first and last key of runs of keys whose counts add up to ``limit`` at most.
+
+    ``counts`` has one row per period of the calendar, with its key and count. A key that is over
+    the limit by itself is a run of its own.
+    """
+    runs, held = [], 0
+    for key, count in sorted(counts.collect()):
+        if runs and held + count <= limit:
+            runs[-1], held = (runs[-1][0], key), held + count
+        else:
+            runs.append((key, key))
+            held = count
+    return runs
+
+
 def loaded_before(lake_rows: DataFrame, records: DataFrame) -> DataFrame:
     """The lake as it stood when the first of the topic records arrived."""
     return lake_rows.where(F.col("ingested_at") < time_value(earliest(records, "arrived_at")))

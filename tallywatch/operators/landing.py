@@ -1,8 +1,8 @@
 """Deciding which landing files load, and turning their lines into lake rows.
 
 The unit of work is the *line*, so no file has to fit in one task. A line has its file's
-``file_path`` and ``modified_at``, the ``block`` of the file it was read from, and its text in
-``line``. Lines must carry a ``position`` in their block, or still be in the order of the scan.
+``file_path`` and ``modified_at``, the ``block`` of the file it was read from, its ``position``
+there, and its text in ``line``, which is null where the file could not be read.
 """
 
 from datetime import datetime, timedelta
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.times import ceil_time, parse_instant
-from tallywatch.operators.joins import lookup_join
 from tallywatch.operators.messages import parse_transactions
 from tallywatch.session import materialize
 
@@ -55,36 +54,38 @@ def first_poll_after_settling() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Replace each line's text by its transaction, ``is_blank`` and ``is_bad``."""
+    """Replace each line's text by its transaction, ``is_blank``, ``is_bad`` and ``is_lost``."""
     is_blank = F.trim("line") == ""
-    return (
-        parse_transactions(lines, "line")
-        .withColumns({"is_blank": is_blank, "is_bad": F.col("problem").isNotNull() & ~is_blank})
-        .drop("line", "problem")
-    )
+    flags = {
+        "is_blank": is_blank,
+        "is_bad": F.col("problem").isNotNull() & ~is_blank,
+        "is_lost": F.col("line").isNull(),
+    }
+    return parse_transactions(lines, "line").withColumns(flags).drop("line", "problem")
 
 
 def audit_files(parsed: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Per file: its ``status`` in a load at ``as_of``, ``rows_loaded`` and ``first_bad_line``.
 
-    One bad line fails its whole file. Line numbers count from 1, blank lines included.
+    One bad or lost line fails its whole file. Line numbers count from 1, blank lines included.
     """
-    blocks = _with_positions(parsed).groupBy(*FILE_KEYS, "block").agg(
+    blocks = parsed.groupBy(*FILE_KEYS, "block").agg(
         F.count("*").alias("lines"),
         F.count_if(~F.col("is_blank")).alias("rows"),
+        F.max("is_lost").alias("is_lost"),
         (F.min(F.when(F.col("is_bad"), F.col("position"))) - F.min("position") + 1).alias("bad"),
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy(*FILE_KEYS).orderBy("block"))
     files = (
         blocks.withColumn("bad", lines_so_far - F.col("lines") + F.col("bad"))
         .groupBy(*FILE_KEYS)
-        .agg(F.sum("rows").alias("rows"), F.min("bad").alias("bad"))
+        .agg(F.sum("rows").alias("rows"), F.min("bad").alias("bad"), F.max("is_lost").alias("lost"))
     )
     status = (
         F.when(~is_landing_file(), IGNORED)
         .when(~is_settled(as_of), WAITING)
+        .when(F.col("bad").isNotNull() | F.col("lost"), FAILED)
         .when(F.col("rows") == 0, EMPTY)
-        .when(F.col("bad").isNotNull(), FAILED)
         .otherwise(LOADED)
     )
     return files.select(
@@ -95,16 +96,16 @@ def audit_files(parsed: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-def loaded_files(audit: DataFrame) -> DataFrame:
-    """The files of an audit that load."""
-    return audit.where(F.col("status") == LOADED).select(*FILE_KEYS)
-
-
 def loaded_rows(parsed: DataFrame, audit: DataFrame, ingested_at: Column) -> DataFrame:
-    """The lines of the files that load, with the lake's ``event_time`` and ``ingested_at``."""
-    filled = _with_positions(parsed).where(~F.col("is_blank"))
-    return lookup_join(filled, loaded_files(audit), FILE_KEYS, "left_semi").withColumns(
-        {"event_time": parse_instant("timestamp"), "ingested_at": ingested_at}
+    """The lines of the files that load, with the lake's ``event_time`` and ``ingested_at``.
+
+    The files that do not load are the few, so it is they that are joined to the lines.
+    """
+    left_out = audit.where(F.col("status") != LOADED).select(*FILE_KEYS)
+    return (
+        parsed.where(~F.col("is_blank"))
+        .join(left_out, list(FILE_KEYS), "left_anti")
+        .withColumns({"event_time": parse_instant("timestamp"), "ingested_at": ingested_at})
     )
 
 
@@ -122,9 +123,3 @@ def unseen_transactions(rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
     )
     held = lake_rows.select("transaction_id").distinct().join(firsts, "transaction_id", "left_semi")
     return firsts.join(held, "transaction_id", "left_anti").select("transaction_id", "first.*")
-
-
-def _with_positions(lines: DataFrame) -> DataFrame:
-    if "position" in lines.columns:
-        return lines
-    return lines.withColumn("position", F.monotonically_increasing_id())

@@ -1,12 +1,14 @@
 """Rewriting, querying and checking the lake."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch import schemas
 from tallywatch.functions.times import HOUR, floor_time
 from tallywatch.jobs.lake_upkeep import rewrite_by_event_date
+from tallywatch.jobs.retention import RETENTION, expire, retention_cutoff
 from tallywatch.operators import lake_health, reconciliation
 from tallywatch.operators.bounds import latest
 from tallywatch.operators.messages import decode_records, good_transactions
@@ -96,6 +98,34 @@ GROUP BY ALL
 """
 
 
+def expire_lake_history(
+    spark: SparkSession, data_dir: str, retention: timedelta = RETENTION
+) -> DataFrame:
+    """A copy of the lake after its expired rows were removed, twice over; evidence is held."""
+    transactions = read_export(spark, data_dir, "lake_transactions")
+    cutoff = retention_cutoff(latest(transactions, "ingested_at"), retention)
+    lake = Lake(spark, work_folder(spark, "lake"))
+    lake.append(transactions)
+    for _ in range(2):
+        expire(lake, read_export(spark, data_dir, "stored_alerts"), cutoff)
+    # This lake was written just above, so its replaced files are this run's own to erase.
+    lake.files.delete(lake.replaced_path)
+    is_held = (F.col("ingested_at") < F.lit(cutoff)).alias("is_held")
+    return lake.read().select(*schemas.LAKE_TRANSACTION.names, is_held)
+
+
+RETAINED_ROWS_SQL = """
+WITH paid AS (
+    SELECT *, ingested_at < date_trunc('hour', max(ingested_at) OVER ()) - INTERVAL 72 HOUR
+              AS is_held
+    FROM lake_transactions)
+SELECT * FROM paid
+WHERE NOT is_held OR EXISTS (
+    SELECT * FROM stored_alerts
+    WHERE account_id = paid.account_id AND window_start = date_trunc('minute', paid.event_time))
+"""
+
+
 def lake_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each day's load that would break or distort detection."""
     return lake_health.quality_profile(read_export(spark, data_dir, "lake_transactions"))

@@ -1,16 +1,20 @@
 """Publishing to the topic, and reading what is in it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import schemas
-from tallywatch.jobs.publishing import publish_payments, republish_lake
+from tallywatch.jobs.publishing import publish_payments, republish_lake, start_publisher
 from tallywatch.operators import messages
 from tallywatch.plans.common_sql import RECORDS
 from tallywatch.session import work_folder
 from tallywatch.sources.exports import read_export
 from tallywatch.sources.tables import FolderTable
 from tallywatch.sources.topics import FolderTopic
+from tallywatch.streaming.replay import Replay, even_cuts
+from tallywatch.streaming.sinks import await_all
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +24,19 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shown_messages(topic).withColumnRenamed("record_offset", "request_id")
 
 
+def stream_publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the requests as they come, stopping twice and restarting once more with none new."""
+    requests = read_export(spark, data_dir, "payment_requests")
+    home = work_folder(spark, "publisher")
+    topic = FolderTopic(spark, f"{home}/topic")
+    cuts = even_cuts(requests, "created_at", 3)
+    replay = Replay(requests, "created_at", cuts, f"{home}/requests")
+    start = partial(start_publisher, replay.log.stream(), topic, f"{home}/checkpoint")
+    replay.run(start)
+    await_all(start())
+    return _shown_messages(topic).drop("record_offset")
+
+
 def replay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lake's history again, and show each message as the topic holds it."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))

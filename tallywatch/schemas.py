@@ -52,6 +52,13 @@ REJECTED_RECORD = table(TOPIC_RECORD, reason=StringType())
 
 LANDING_FILE = table(file_path=StringType(), modified_at=TimestampType(), file_text=StringType())
 
+LANDING_WRITE = table(
+    write_id=LongType(),
+    file_path=StringType(),
+    written_at=TimestampType(),
+    appended_text=StringType(),
+)
+
 LAKE_TRANSACTION = table(
     table(transaction_id=StringType()),
     _PAYMENT,

@@ -61,13 +61,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one.
+    A local session without the setting gets a folder until it exits. A cluster must name one.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallywatch-")
+        Files(spark, folder).delete_on_exit(folder)
         spark.conf.set(SHARED_FOLDER_SETTING, folder)
     return folder.rstrip("/")
 

@@ -9,6 +9,7 @@ TABLES = {
     "payment_requests": schemas.PAYMENT_REQUEST,
     "topic_records": schemas.TOPIC_RECORD,
     "landing_files": schemas.LANDING_FILE,
+    "landing_writes": schemas.LANDING_WRITE,
     "lake_transactions": schemas.LAKE_TRANSACTION,
     "emitted_alerts": schemas.EMITTED_ALERT,
     "stored_alerts": schemas.STORED_ALERT,

@@ -1,5 +1,6 @@
 """Folder operations on any file system Spark can reach, with Spark's own credentials."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -23,19 +24,18 @@ class Files:
         """The path in full, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def uri(self, path: str) -> str:
-        """The path in full, with its scheme and percent-encoded."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+    def executor_uri(self, path: str) -> str:
+        """An existing path as pyarrow takes it: percent-encoded, and with mounts resolved."""
+        uri = self._system.resolvePath(self._path(path)).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", uri)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def modified_millis(self, path: str) -> int | None:
-        """When a file was last written, in milliseconds from the epoch; ``None`` if it is gone."""
-        if not self.exists(path):
-            return None
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+    def count(self, folder: str) -> int:
+        """How many items lie directly in a folder."""
+        return len(self._system.listStatus(self._path(folder)))
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if there is no such folder."""

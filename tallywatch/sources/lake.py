@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallywatch import schemas
-from tallywatch.sources.tables import FolderTable
+from tallywatch.sources.tables import Check, FolderTable
 
 # Partition columns and their zero-padded formats, so that folder names sort by time.
 _PARTITIONS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
@@ -20,6 +20,11 @@ def ingest_hour() -> Column:
     return F.concat_ws("/", *_PARTITIONS).alias("ingest_hour")
 
 
+def hour_folder(hour: str) -> str:
+    """The partition folder of an hour given as ``yyyy/MM/dd/HH``."""
+    return "/".join(map("=".join, zip(_PARTITIONS, hour.split("/"))))
+
+
 def with_partitions(transactions: DataFrame) -> DataFrame:
     """Transactions as the lake stores them. ``file_path`` names their landing file, if known."""
     if "file_path" not in transactions.columns:
@@ -35,9 +40,11 @@ class Lake(FolderTable):
         stored = schemas.table(LAKE_ROW, **dict.fromkeys(_PARTITIONS, StringType()))
         super().__init__(spark, path, stored, list(_PARTITIONS))
 
-    def append(self, rows: DataFrame, commit: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, commit: str | None = None, check: Check | None = None
+    ) -> None:
         """Add transactions under the hour of their ``ingested_at``, beside earlier loads."""
-        super().append(with_partitions(rows), commit)
+        super().append(with_partitions(rows), commit, check)
 
     def read_hours(self, first: datetime, last: datetime) -> DataFrame:
         """The rows of the hours from that of ``first`` through that of ``last``.

@@ -1,77 +1,77 @@
 """The landing folder: JSON Lines files on their way from the detector to the lake."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions import wire
 from tallywatch.operators.landing import SUFFIX, is_landing_file
-from tallywatch.sources.archive import archive_files
+from tallywatch.sources import remote
 from tallywatch.sources.tables import FolderTable
 
-# Looking into subfolders turns off partition discovery; their files are then pruned by path.
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-
 
 class _JsonLinesTable(FolderTable):
+    _added_suffix = SUFFIX
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.select(wire.to_message()).write.text(folder)
 
-    def _visible_name(self, file_name: str) -> str:
-        return file_name.removesuffix(".txt") + SUFFIX
-
 
 class LandingFolder:
-    """A folder of ``*.jsonl`` files, from the detector or from any other writer.
+    """A folder of ``*.jsonl`` files, from the detector or from any writer that appends to them.
 
-    As everywhere in Spark, names starting with ``_`` or ``.`` are work in progress and not read.
+    Subfolders are neither read nor listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, archive: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        archive: str | None = None,
+        block_bytes: int = remote.BLOCK_BYTES,
+    ) -> None:
         self._table = _JsonLinesTable(spark, path, resize=False)
+        self._files = self._table.files
+        self._block_bytes = block_bytes
         self.spark = spark
         self.path = self._table.path
         self.archive_path = archive or f"{self.path}/archived"
 
+    @property
+    def location(self) -> str:
+        """The folder's path in full, however it was spelled."""
+        return self._files.qualified(self.path)
+
     def create(self) -> None:
         """Create the folder, unless it exists."""
-        self._table.files.make_folder(self.path)
+        self._files.make_folder(self.path)
 
     def land(self, transactions: DataFrame, commit: str | None = None) -> None:
         """Write decoded transactions as new files, which appear complete and never change."""
         self._table.append(transactions, commit)
 
-    def lines(self) -> DataFrame:
-        """The lines of the folder's files. A large file is split among tasks."""
-        self.create()
-        return self._lines(self.spark.read.options(**_TEXT_OPTIONS).text(self.path))
-
-    def line_stream(self) -> DataFrame:
-        """The lines of each new file, once. Files must be complete when they appear."""
-        self.create()
-        # By default Spark overlooks a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        return self._lines(reader.text(self.path))
-
-    def archive(self, files: DataFrame, as_of: datetime) -> int:
-        """Move loaded files to the archive, and count them."""
-        return archive_files(files, self.path, self.archive_path, as_of)
-
-    def _lines(self, text: DataFrame) -> DataFrame:
-        raw = F.col("value")
-        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-        return text.select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            line.alias("line"),
-        ).where(is_landing_file())
-
-    def _relative(self, uri: Column) -> Column:
-        """The path within the folder. This runs for every line, so it avoids patterns."""
-        scheme, _, folder = self._table.files.qualified(self.path).partition(":")
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        plain = F.when(uri.contains("%"), decoded).otherwise(uri)
-        without_scheme = F.ltrim(F.substr(plain, F.lit(len(scheme) + 2)), F.lit("/"))
-        return F.substr(without_scheme, F.lit(len(folder.strip("/")) + 2))
+    def listing(self) -> DataFrame:
+        """The ``file_path``, ``modified_at`` and ``size`` of the folder's files."""
+        return remote.list_files(self.spark, self._uri(self.path)).where(is_landing_file())
+
+    def lines(self, ranges: DataFrame | None = None) -> DataFrame:
+        """The lines of all files, or of listed ones from their byte ``start`` on."""
+        if ranges is None:
+            ranges = self.listing().withColumn("start", F.lit(0).cast("long"))
+        return remote.read_lines(ranges, self._uri(self.path), self._block_bytes)
+
+    def archive(self, files: DataFrame, label: str) -> None:
+        """Move listed files to the archive's subfolder ``label``, unless they have grown since."""
+        moves = files.withColumn("new_path", F.col("file_path"))
+        remote.move_files(moves, self._uri(self.path), self._uri(f"{self.archive_path}/{label}"))
+
+    def without_archived(self, files: DataFrame, label: str) -> DataFrame:
+        """Those of the files whose names were not archived under ``label``."""
+        folder = f"{self.archive_path}/{label}"
+        if not self._files.exists(folder):
+            return files
+        archived = remote.list_files(self.spark, self._uri(folder))
+        return files.join(archived, "file_path", "left_anti")
+
+    def _uri(self, folder: str) -> str:
+        self._files.make_folder(folder)
+        return self._files.executor_uri(folder)

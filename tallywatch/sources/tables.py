@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.sources import remote
 from tallywatch.sources.files import Files
 from tallywatch.sources.literals import no_rows
 
@@ -15,6 +16,16 @@ from tallywatch.sources.literals import no_rows
 _APPEND = "_append"
 _REPLACE = "_replace"
 
+# More new files than this in one folder are worth a job in which the executors move them.
+_FEW_FILES = 32
+
+Check = Callable[[DataFrame], None]
+"""Sees the rows of a write as they were stored, before they come into view, and may raise."""
+
+
+class UnfinishedWrite(RuntimeError):
+    """Partitions are being replaced, or that was interrupted, so a reader could miss rows."""
+
 
 class FolderTable:
     """A folder that any Parquet reader can use, written so that jobs are safe to repeat.
@@ -28,6 +39,8 @@ class FolderTable:
     ``resize`` is off because they already come in such pieces.
     """
 
+    _added_suffix = ""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,6 +54,7 @@ class FolderTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.files = Files(spark, path)
+        self.replaced_path = f"{self.path}/_replaced"
         self._resize = resize
         self._pending = f"{self.path}/_commits/pending"
         self._done = f"{self.path}/_commits/done"
@@ -52,6 +66,7 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """All rows. With a schema, a table that nothing was written to reads as empty."""
+        self._check_whole()
         if self.schema is None:
             return self.spark.read.parquet(self.path)
         if not self.files.exists(self.path):
@@ -64,6 +79,7 @@ class FolderTable:
 
     def read_folders(self, names: Iterable[str]) -> DataFrame:
         """The rows under some partition folders, such as ``day=01``, without listing the rest."""
+        self._check_whole()
         folders = [path for name in names if self.files.exists(path := f"{self.path}/{name}")]
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -79,21 +95,24 @@ class FolderTable:
         folders = rows.select(F.concat_ws("/", *steps)).distinct().collect()
         return self.read_folders(folder for (folder,) in folders)
 
-    def append(self, rows: DataFrame, commit: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, commit: str | None = None, check: Check | None = None
+    ) -> None:
         """Add rows."""
-        self._commit(self.sized(rows) if self._resize else rows, commit, _APPEND)
+        self._commit(self.sized(rows) if self._resize else rows, commit, _APPEND, check)
 
     def replace_partitions(
         self,
         rows: DataFrame,
         commit: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
+        also: Iterable[str] = (),
     ) -> None:
         """Make ``rows`` the whole content of the partitions they fall in, one file per task.
 
-        ``check`` sees the rows as written, before anything moves, and may raise to call it off.
+        The partitions named in ``also`` are replaced even if no row falls in them.
         """
-        self._commit(rows, commit, _REPLACE, check)
+        self._commit(rows, commit, _REPLACE, check, also)
 
     def sized(self, rows: DataFrame) -> DataFrame:
         """The rows arranged so that a small partition is one file and a large one is split."""
@@ -106,25 +125,31 @@ class FolderTable:
 
     def finish_interrupted(self) -> None:
         """Apply every write that is complete but not yet wholly in view."""
+        for attempt in self._complete_attempts():
+            self._apply(*attempt)
+
+    def _complete_attempts(self) -> Iterator[tuple[str, str, str]]:
         for commit in self.files.entries(self._pending):
             for attempt in self.files.entries(f"{self._pending}/{commit.name}"):
                 staged = f"{self._pending}/{commit.name}/{attempt.name}"
                 for mode in (_APPEND, _REPLACE):
                     if self.files.exists(f"{staged}/{mode}"):
-                        self._apply(commit.name, staged, mode)
+                        yield commit.name, staged, mode
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(folder)
 
-    def _visible_name(self, file_name: str) -> str:
-        return file_name
+    def _check_whole(self) -> None:
+        if any(mode == _REPLACE for *_, mode in self._complete_attempts()):
+            raise UnfinishedWrite(f"wait for the job that rewrites {self.path}, or run it again")
 
     def _commit(
         self,
         rows: DataFrame,
         commit: str | None,
         mode: str,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None,
+        partitions: Iterable[str] = (),
     ) -> None:
         commit = commit or uuid.uuid4().hex
         if self.holds(commit):
@@ -133,21 +158,30 @@ class FolderTable:
         self._write(rows, staged)
         if check:
             check(self.spark.read.schema(self.schema or rows.schema).parquet(staged))
+        for partition in partitions:
+            self.files.make_folder(f"{staged}/{partition}")
         self.files.make_folder(f"{staged}/{mode}")
         self._apply(_folder_name(commit), staged, mode)
 
     def _apply(self, commit_folder: str, staged: str, mode: str) -> None:
-        if mode == _REPLACE:
-            for partition in self._partitions(staged, len(self.partition_by)):
-                self._set_aside(partition, f"{self.path}/_replaced/{commit_folder}/{partition}")
-                self._merge(f"{staged}/{partition}", f"{self.path}/{partition}")
-        else:
-            self._merge(staged, self.path)
+        def merge(folder: str, depth: int) -> None:
+            source, target = f"{staged}{folder}", f"{self.path}{folder}"
+            if not depth and mode == _REPLACE and self.files.exists(target):
+                self.files.move(target, f"{self.replaced_path}/{commit_folder}{folder}")
+            if not self.files.exists(target):
+                self.files.move(source, target)
+            elif not depth:
+                self._add_files(source, target)
+            else:
+                for name in self._partitions(source, 1):
+                    merge(f"{folder}/{name}", depth - 1)
+
+        merge("", len(self.partition_by))
         self.files.move(f"{self._pending}/{commit_folder}", f"{self._done}/{commit_folder}")
 
     def _partitions(self, folder: str, depth: int) -> Iterator[str]:
         for entry in self.files.entries(folder):
-            if entry.name.startswith("_"):
+            if entry.name.startswith(("_", ".")):
                 continue
             if depth == 1:
                 yield entry.name
@@ -155,24 +189,15 @@ class FolderTable:
                 for rest in self._partitions(f"{folder}/{entry.name}", depth - 1):
                     yield f"{entry.name}/{rest}"
 
-    def _set_aside(self, partition: str, target: str) -> None:
-        # The marker keeps a second attempt from taking the partition's new files for old ones.
-        marker = f"{target}/_complete"
-        if not self.files.exists(marker):
-            if self.files.exists(f"{self.path}/{partition}"):
-                self.files.move(f"{self.path}/{partition}", f"{target}/{uuid.uuid4().hex}")
-            self.files.make_folder(marker)
-
-    def _merge(self, source: str, target: str) -> None:
-        if not self.files.exists(target):
-            self.files.move(source, target)
+    def _add_files(self, source: str, target: str) -> None:
+        if self.files.count(source) <= _FEW_FILES:
+            for name in self._partitions(source, 1):
+                self.files.move(f"{source}/{name}", f"{target}/{name}{self._added_suffix}")
             return
-        for name, is_folder in self.files.entries(source):
-            if not name.startswith(("_", ".")):
-                if is_folder:
-                    self._merge(f"{source}/{name}", f"{target}/{name}")
-                elif not self.files.exists(moved := f"{target}/{self._visible_name(name)}"):
-                    self.files.move(f"{source}/{name}", moved)
+        source, target = map(self.files.executor_uri, (source, target))
+        parts = remote.list_files(self.spark, source).where(F.col("file_path").startswith("part-"))
+        new_path = F.concat("file_path", F.lit(self._added_suffix))
+        remote.move_files(parts.withColumn("new_path", new_path), source, target)
 
 
 def _folder_name(commit: str) -> str:

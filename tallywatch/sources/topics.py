@@ -15,17 +15,28 @@ from tallywatch import schemas
 from tallywatch.sources.files import Files
 from tallywatch.sources.tables import FolderTable
 
+# The most that one micro-batch should hold.
+BATCH_RECORDS = 20_000_000
+BATCH_BYTES = 2 << 30
+
 _SEGMENT = "segment"
 
 
 class FolderLog:
-    """An append-only log of rows, kept as numbered segments that a stream reads in turn."""
+    """An append-only log of rows, kept as numbered segments that a stream reads in turn.
+
+    A micro-batch takes all new segments, or at most ``batch_bytes`` of their files. Such a limit
+    may cut through a segment, so it is only for readers that do not need the rows in order.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
+    ) -> None:
         stored = schemas.table(schema, **{_SEGMENT: IntegerType()})
         self._table = FolderTable(spark, path, stored, [_SEGMENT], resize=False)
         self._staged = f"{self._table.path}/_staged/segments"
         self._columns = schema.names
+        self._limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
 
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
         """Add the rows as the next segment."""
@@ -52,6 +63,11 @@ class FolderLog:
         """Everything in the log."""
         return self._table.read().drop(_SEGMENT)
 
+    def read_last(self) -> DataFrame:
+        """The rows of the latest segment."""
+        self._table.finish_interrupted()
+        return self._table.read_folders([f"{_SEGMENT}={self._last_segment()}"]).drop(_SEGMENT)
+
     def stream(self) -> DataFrame:
         """The log as a stream, from its beginning."""
         return self._segments().drop(_SEGMENT)
@@ -67,7 +83,8 @@ class FolderLog:
 
     def _segments(self) -> DataFrame:
         self._table.files.make_folder(self._table.path)
-        return self._table.spark.readStream.schema(self._table.schema).parquet(self._table.path)
+        reader = self._table.spark.readStream.options(**self._limits)
+        return reader.schema(self._table.schema).parquet(self._table.path)
 
     def _last_segment(self) -> int:
         names = (entry.name.partition("=") for entry in self._table.files.entries(self._table.path))
@@ -77,8 +94,8 @@ class FolderLog:
 class FolderTopic(FolderLog):
     """A topic kept in a folder. The publisher supplies the offsets and arrival times."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.TOPIC_RECORD)
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None) -> None:
+        super().__init__(spark, path, schemas.TOPIC_RECORD, batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -111,12 +128,13 @@ class KafkaTopic:
         return own | dict(self.options)
 
     def reader_options(self, starting_offsets: str) -> dict[str, str]:
-        """Connector options for reading."""
+        """Connector options for reading; a backlog comes in batches of bounded size."""
         own = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             "groupIdPrefix": "tallywatch",
+            "maxOffsetsPerTrigger": str(BATCH_RECORDS),
         }
         return own | dict(self.options)
 

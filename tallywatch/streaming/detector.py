@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -15,7 +15,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from tallywatch import schemas
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.times import EPOCH
-from tallywatch.jobs.alert_loading import AlertStore, store_alerts
+from tallywatch.jobs.alert_loading import AlertStore
+from tallywatch.operators.alert_checks import accepted_alerts, refusal_reason, refused_alerts
 from tallywatch.operators.detection import to_alerts
 from tallywatch.operators.messages import decode_records, is_good, is_rejected, rejected_records
 from tallywatch.rule import STANDARD_RULE, Rule
@@ -30,6 +31,10 @@ from tallywatch.streaming.windows import arrival_totals
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
+_FIRED = (
+    "%(alerts_fired)d alerts fired for %(alert_volume).2f in all,"
+    " the largest for %(largest_alert).2f"
+)
 
 BATCH_REPORT = schemas.table(
     stage=StringType(),
@@ -120,33 +125,36 @@ class Detector:
         self.outputs.landing.create()
         only_if_rejected = F.when(is_rejected(), F.col("payload"))
         intake = decoded.where(~is_tick()).withColumn("payload", only_if_rejected)
-        return for_each_batch(intake, self._land, f"{self.checkpoint}/intake", every)
+        checkpoint = f"{self.checkpoint}/intake"
+        return for_each_batch(intake, self._land, checkpoint, every, figures=_intake_figures())
 
     def start_alerts(self, decoded: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Only store alerts. The query's progress shows their figures as the metric ``alerts``."""
         self.outputs.alerts.create()
         alerts = to_alerts(arrival_totals(decoded, self.rule), self.rule, self.detected_at)
         observed = alerts.observe("alerts", *_alert_figures())
-        return for_each_batch(observed, self._store, f"{self.checkpoint}/alerts", every)
+        figures = [*_alert_figures(), F.count(refusal_reason(alerts)).alias("refused")]
+        checkpoint = f"{self.checkpoint}/alerts"
+        return for_each_batch(observed, self._store, checkpoint, every, figures=figures)
 
     def _land(self, batch: Batch) -> None:
-        figures = self._report("intake", batch, _intake_figures())
-        if figures.good_records:
+        if batch.figures["good_records"]:
             self.outputs.landing.land(batch.rows.where(is_good()), batch.commit)
-        if figures.rejected_records:
+        if batch.figures["rejected_records"]:
             self.outputs.rejects.append(rejected_records(batch.rows), batch.commit)
+        self._report("intake", batch)
 
     def _store(self, batch: Batch) -> None:
-        store_alerts(batch.rows, self.outputs.alerts, self.outputs.refused, commit=batch.commit)
-        figures = self._report("alerts", batch, _alert_figures())
-        log.warning("%d alerts fired for %.2f in all, the largest for %.2f", *figures)
-
-    def _report(self, stage: str, batch: Batch, aggregates: list[Column]) -> Row:
-        figures = batch.rows.agg(*aggregates).first()
-        values = {"stage": stage, "batch_no": batch.number, **figures.asDict()}
+        if batch.figures["refused"]:
+            self.outputs.refused.append(refused_alerts(batch.rows), batch.commit)
+        self.outputs.alerts.append(accepted_alerts(batch.rows), batch.commit)
+        self._report("alerts", batch)
+        log.warning(_FIRED, batch.figures)
+
+    def _report(self, stage: str, batch: Batch) -> None:
+        values = {"stage": stage, "batch_no": batch.number, **batch.figures}
         line = one_row(batch.rows.sparkSession, *typed_values(BATCH_REPORT, values))
         self.outputs.reports.append(line, batch.commit)
-        return figures
 
 
 def total_reports(reports: DataFrame) -> DataFrame:

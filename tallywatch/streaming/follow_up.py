@@ -1,7 +1,6 @@
 """What an account still spent just after an alert."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from tallywatch import schemas
 from tallywatch.functions.money import round_money
-from tallywatch.functions.times import MICROSECOND, floor_time
+from tallywatch.functions.times import MICROSECOND, floor_time, micros
 from tallywatch.operators.joins import lookup_join
 from tallywatch.operators.running import MAX, SUM, span_totals
 from tallywatch.sources.tables import FolderTable
-from tallywatch.streaming.carry import Step, start_with_carry
+from tallywatch.streaming.journal import Journal
+from tallywatch.streaming.sinks import Batch, for_each_batch
 
 FOLLOW_UP = schemas.table(
     id=LongType(),
@@ -38,8 +38,8 @@ def start_follow_up(
 
     Each stream comes in the order of its own time, and either may run ahead of the other. An
     alert is emitted once the transactions have passed the end of its period, and only if some
-    fell into it. A transaction without an account just moves that clock. Transactions are kept
-    until the alerts have passed them too, so a stalled alert stream makes the state grow.
+    fell into it. A transaction without an account just moves that clock. Every row is written
+    once, to a journal, so a stream that stalls costs the other nothing while it waits.
     """
     entries = alerts.select("id", "account_id", F.col("detected_at").alias("time")).unionByName(
         transactions.where(F.col("event_time").isNotNull()).select(
@@ -49,16 +49,27 @@ def start_follow_up(
         ),
         allowMissingColumns=True,
     )
-    return start_with_carry(entries, partial(_settle, period=period), output, checkpoint, every)
+    raised, paid = (
+        Journal(entries.sparkSession, f"{checkpoint}/{name}", entries.schema, "time")
+        for name in ("raised", "paid")
+    )
+    is_alert, length = F.col("id").isNotNull(), micros(period)
+
+    def handle(batch: Batch) -> None:
+        raised.add(batch.rows.where(is_alert), batch)
+        paid.add(batch.rows.where(~is_alert), batch)
+        before, now = (paid.clock(number) - length for number in (batch.number - 1, batch.number))
+        overdue = batch.rows.where(is_alert & (F.unix_micros("time") < before))
+        due = raised.between(before, now - 1).unionByName(overdue)
+        first, last = due.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
+        if first is not None:
+            output.append(_totals(due, paid.between(first, last + length), period), batch.commit)
 
+    return for_each_batch(entries, handle, checkpoint, every)
 
-def _settle(entries: DataFrame, period: timedelta) -> Step:
-    is_alert, time = F.col("id").isNotNull(), F.col("time")
-    alert_clock = entries.where(is_alert).agg(F.max(time)).scalar()
-    settled_before = entries.where(~is_alert).agg(F.max(time) - period).scalar()
 
-    due = entries.where(is_alert & (time < settled_before))
-    payments = entries.where(~is_alert & F.col("account_id").isNotNull())
+def _totals(due: DataFrame, payments: DataFrame, period: timedelta) -> DataFrame:
+    time = F.col("time")
     followers = span_totals(
         _near(payments, due, period).withColumns(
             {"later_count": F.lit(1), "later_amount": F.col("amount"), "last_event_time": time}
@@ -70,7 +81,7 @@ def _settle(entries: DataFrame, period: timedelta) -> Step:
         length=period,
         folds={"later_count": SUM, "later_amount": SUM, "last_event_time": MAX},
     ).where(F.col("later_count") > 0)
-    emitted = lookup_join(due, followers, ["account_id", "time"]).select(
+    return lookup_join(due, followers, ["account_id", "time"]).select(
         "id",
         "account_id",
         time.alias("detected_at"),
@@ -79,11 +90,6 @@ def _settle(entries: DataFrame, period: timedelta) -> Step:
         "last_event_time",
     )
 
-    # A payment is needed by alerts that still wait, and by those the alert stream has yet to bring.
-    awaited_by_none = is_alert | F.col("account_id").isNull() | (time <= alert_clock)
-    finished = F.coalesce((time < settled_before) & awaited_by_none, F.lit(False))
-    return Step(emitted, entries.where(~finished))
-
 
 def _near(payments: DataFrame, alerts: DataFrame, period: timedelta) -> DataFrame:
     """The payments in the same or the next ``period``-long block as an alert of their account."""

@@ -1,4 +1,4 @@
-"""Watching the landing folder and loading each new file into the lake once."""
+"""Keeping the lake up to date with what lands."""
 
 from datetime import timedelta
 
@@ -6,13 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.operators.landing import audit_files, loaded_rows, parse_lines
-from tallywatch.session import materialize
+from tallywatch.functions.times import DAY
+from tallywatch.jobs.load_cycle import run_load_cycle
+from tallywatch.operators.landing import (
+    POLL_INTERVAL,
+    SETTLE_TIME,
+    audit_files,
+    loaded_rows,
+    parse_lines,
+)
+from tallywatch.session import cached, work_folder
 from tallywatch.sources.lake import Lake
+from tallywatch.sources.landing import LandingFolder
 from tallywatch.sources.tables import FolderTable
 from tallywatch.streaming.sinks import Batch, for_each_batch
 
 
+def start_watcher(
+    landing: LandingFolder,
+    lake: Lake,
+    every: timedelta | None = POLL_INTERVAL,
+    settle_time: timedelta = SETTLE_TIME,
+    archive_after: timedelta = DAY,
+) -> StreamingQuery:
+    """Run a load cycle at every poll, for files that their writers may still be appending to.
+
+    All progress is kept with the lake, so the watcher can be stopped and started at any time.
+    """
+
+    def poll(_: Batch) -> None:
+        run_load_cycle(landing, lake, settle_time=settle_time, archive_after=archive_after)
+
+    polls = lake.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(polls, poll, work_folder(lake.spark, "polls"), every)
+
+
 def start_lake_loader(
     lines: DataFrame,
     lake: Lake,
@@ -23,16 +51,16 @@ def start_lake_loader(
 ) -> StreamingQuery:
     """Load a stream of the lines of complete files, by default under the hour of the load.
 
-    The checkpoint remembers the files it has seen, so they need not be moved. A file with a bad
+    Each file must come within one micro-batch, as from a log of uploads. A file with a bad
     line loads nothing and holds up no other; ``audit_table`` records it. Deliver its repair under
     a new name.
     """
     load_time = F.current_timestamp() if ingested_at is None else ingested_at
 
     def load(batch: Batch) -> None:
-        audit = materialize(audit_files(batch.rows))
-        lake.append(loaded_rows(batch.rows, audit, F.col("load_time")), batch.commit)
-        audit_table.append(audit, batch.commit)
+        with cached(audit_files(batch.rows)) as audit:
+            audit_table.append(audit, batch.commit)
+            lake.append(loaded_rows(batch.rows, audit, F.col("load_time")), batch.commit)
 
     parsed = parse_lines(lines).withColumn("load_time", load_time)
     return for_each_batch(parsed, load, checkpoint, every)

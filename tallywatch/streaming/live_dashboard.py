@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
 from tallywatch import schemas
 from tallywatch.operators.dashboard import add_hourly, hourly_by_account
@@ -20,18 +20,19 @@ _SUMMARY = schemas.table(
     total_transactions=LongType(),
     last_detected=TimestampType(),
     date=DateType(),
+    hour=IntegerType(),
 )
 
 
 class LiveDashboard:
-    """Each account's figures per hour, stored by date.
+    """Each account's figures per hour, stored by date and hour.
 
     The table is the job's only state, so an alert updates its hour however late it comes, and a
-    micro-batch rewrites only the dates it touches.
+    micro-batch rewrites only the hours it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = FolderTable(spark, path, _SUMMARY, ["date"])
+        self._table = FolderTable(spark, path, _SUMMARY, ["date", "hour"])
 
     def start(
         self, alerts: DataFrame, checkpoint: str, every: timedelta | None = None
@@ -41,14 +42,17 @@ class LiveDashboard:
 
     def add(self, batch: Batch) -> None:
         """Merge a batch of alerts into the table, unless that has been done."""
-        changes = _with_date(hourly_by_account(batch.rows))
-        merged = _with_date(add_hourly(changes, self._table.read_partitions_of(changes)))
-        self._table.replace_partitions(self._table.sized(merged), batch.commit)
+        changes = _with_partition(hourly_by_account(batch.rows))
+        merged = _with_partition(add_hourly(changes, self._table.read_partitions_of(changes)))
+        # Ranges share many small hours among the tasks, and split a large one.
+        tasks = merged.sparkSession.sparkContext.defaultParallelism
+        spread = merged.repartitionByRange(tasks, "hour_start", "account_id")
+        self._table.replace_partitions(spread, batch.commit)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._table.read().drop("date")
+        return self._table.read().drop("date", "hour")
 
 
-def _with_date(summaries: DataFrame) -> DataFrame:
-    return summaries.withColumn("date", F.to_date("hour_start"))
+def _with_partition(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumns({"date": F.to_date("hour_start"), "hour": F.hour("hour_start")})

@@ -43,7 +43,9 @@ class Replay:
 
         starts = F.array(*cuts).cast(f"array<{rows.schema[order].dataType.simpleString()}>")
         delivery = F.size(F.filter(starts, lambda cut: cut <= F.col(order)))
-        self.log.stage(rows.repartition(self.tasks), delivery)
+        # Only a table in too few files to occupy the tasks, and so a small one, is shuffled.
+        is_spread = len(rows.inputFiles()) >= self.tasks
+        self.log.stage(rows if is_spread else rows.repartition(self.tasks), delivery)
 
     def run(self, start: Callable[[], Queries], alongside: Sequence[Self] = ()) -> None:
         """Make each delivery, with those of the replays ``alongside``, and run the job on it."""
@@ -85,13 +87,13 @@ def even_cuts(rows: DataFrame, order: str, deliveries: int) -> list[Column]:
     """Cuts that make ``deliveries`` of about equal size, or more if they would be too large."""
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS)))
-    deliveries = max(deliveries, math.ceil(rows.count() / (tasks * _MOST_TASK_ROWS)))
-    if deliveries == 1:
-        return []
     is_time = isinstance(rows.schema[order].dataType, TimestampType)
-    shares = [index / deliveries for index in range(1, deliveries)]
+    shares = [index / deliveries for index in range(1, deliveries + 1)]
     position = F.unix_micros(order) if is_time else F.col(order)
-    found = rows.agg(F.percentile_approx(position, shares)).first()[0] or []
+    count, ends = rows.agg(F.count("*"), F.percentile_approx(position, shares)).first()
+    if (needed := math.ceil(count / (tasks * _MOST_TASK_ROWS))) > deliveries:
+        return even_cuts(rows, order, needed)
+    found = (ends or [])[:-1]
     cuts = [F.lit(cut) for cut in sorted(set(found))]
     return [F.timestamp_micros(cut) for cut in cuts] if is_time else cuts
 

@@ -4,11 +4,12 @@ Every job takes ``every``: the time between micro-batches of a job that keeps ru
 to process what has arrived so far and stop.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.functions.times import interval
@@ -26,6 +27,7 @@ class Batch:
     rows: DataFrame
     number: int
     commit: str
+    figures: Mapping[str, object] = field(default_factory=dict)
 
 
 def start_parquet_sink(
@@ -41,19 +43,24 @@ def for_each_batch(
     checkpoint: str,
     every: timedelta | None = None,
     output_mode: str = "append",
+    figures: Sequence[Column] = (),
 ) -> StreamingQuery:
-    """Give each micro-batch that has rows to ``handle``, computed once however often it is read."""
+    """Give each micro-batch that has rows to ``handle``, computed once however often it is read.
+
+    ``figures`` are aggregates that the handler wants; they are taken in the same pass.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows):
             # Counting also makes stateful operators save their state if the handler skips a replay.
-            if rows.count() == 0:
+            found = rows.agg(F.count("*").alias("_rows"), *figures).collect()[0].asDict()
+            if not found.pop("_rows"):
                 return
             # Stateful queries turn adaptive execution off, which the handler's own joins need.
             with setting(spark, "spark.sql.adaptive.enabled", "true"), interim_scope(spark):
-                handle(Batch(rows, number, f"{query_id}-{number}"))
+                handle(Batch(rows, number, f"{query_id}-{number}", found))
 
     return _writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(run).start()
 

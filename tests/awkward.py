@@ -38,6 +38,7 @@ class _Maker(random.Random):
             "alert_reviews": [self.review(number) for number in range(30)],
             "transaction_labels": [self.label() for _ in range(400)],
             "fx_rates": [self.quote() for _ in range(30)],
+            "landing_writes": [write for number in range(20) for write in self.writes(number)],
         }
 
     def time(self, hours: tuple[int, ...] = (-72, -24, 0, 6, 24)) -> datetime:
@@ -109,6 +110,21 @@ class _Maker(random.Random):
             "file_text": self.choice(["\n", "\r\n"]).join(lines),
         }
 
+    def writes(self, number: int) -> list[dict]:
+        """A landing file written in four pieces that are cut anywhere."""
+        file = self.landing_file(number)
+        cuts = sorted(self.choices(range(len(file["file_text"]) + 1), k=3))
+        seconds = sorted(self.choices([0, 20, 20.000001, 30, 45, 50], k=4))
+        return [
+            {
+                "write_id": 4 * number + piece,
+                "file_path": file["file_path"],
+                "written_at": _MIDNIGHT + timedelta(seconds=seconds[piece]),
+                "appended_text": file["file_text"][start:stop],
+            }
+            for piece, (start, stop) in enumerate(zip([0, *cuts], [*cuts, None]))
+        ]
+
     def request(self, number: int) -> dict:
         return self.payment() | {"request_id": number, "created_at": self.time((0, 1))}
 

@@ -34,7 +34,8 @@ def test_from_requests_to_dashboard_and_lake(spark, tmp_path, run):
     assert "MYR 12,000.00" in run("dashboard --alerts @alerts --as-of 2026-02-21T10:30")
     assert "MYR" not in run("dashboard --alerts @alerts --as-of 2026-02-21T11:00")
 
-    run("watch --landing @landing --lake @watched --home @home --once")
+    for _ in range(2):
+        run("watch --landing @landing --lake @watched --settle-seconds 0 --once")
     assert "loaded" in run("sync --landing @landing --lake @lake --as-of 2999-01-01T00:00")
     run("compact --lake @lake")
     run("republish --lake @lake --topic @again")
@@ -47,6 +48,16 @@ def test_from_requests_to_dashboard_and_lake(spark, tmp_path, run):
     assert sorted(rows(spark.read.parquet(f"{tmp_path}/counts"))) == [("A", 1), ("B", 1)]
 
 
+def test_requests_are_relayed_once_and_old_rows_expire(spark, tmp_path, run):
+    spark.read.parquet(f"{tmp_path}/payment_requests.parquet").write.parquet(f"{tmp_path}/inbox")
+    for _ in range(2):
+        run("relay --requests @inbox --topic @topic --home @job --once")
+    run(f"{DETECT} --recorded-clock")
+    run("sync --landing @landing --lake @lake --as-of 2999-01-01T00:00")
+    assert "2999/01/01/00" in run("expire --lake @lake --alerts @alerts --as-of 2999-02-01T00:00")
+    assert rows(Lake(spark, f"{tmp_path}/lake").read(), "account_id") == [("A",), ("A",)]
+
+
 def test_each_pass_on_the_wall_clock_lands_what_has_arrived(tmp_path, run):
     for passes in (1, 2, 3):
         run("publish --requests @payment_requests.parquet --topic @topic")

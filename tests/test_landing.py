@@ -2,17 +2,23 @@
 
 import os
 from datetime import timedelta
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallywatch.jobs.lake_loading import merge_into_lake, run_load_cycle
+from tallywatch.jobs.lake_loading import merge_into_lake
+from tallywatch.jobs.load_cycle import run_load_cycle
 from tallywatch.operators.landing import audit_files, parse_lines
-from tallywatch.session import materialize, setting
+from tallywatch.session import materialize
+from tallywatch.sources import remote
 from tallywatch.sources.lake import Lake, ingest_hour
 from tallywatch.sources.landing import LandingFolder
 from tallywatch.sources.tables import FolderTable
+from tallywatch.sources.topics import FolderLog
 from tallywatch.streaming.lake_loader import start_lake_loader
 from tests.crashes import Crash, crash_in
 from tests.support import at, lake_frame, lake_row, message, rows
@@ -51,6 +57,14 @@ def names(folder):
     return {path.name for path in folder.glob("*.*")}
 
 
+def archived(folder):
+    return sorted(path.name for path in folder.glob("archived/*/*"))
+
+
+def amounts(lake):
+    return sorted(amount for (amount,) in rows(lake.read(), "amount"))
+
+
 def test_a_cycle_loads_and_archives_only_settled_well_formed_files(put, folder, landing, lake):
     paid_long_ago = message(None, timestamp="2020-01-01T00:00:00Z")
     put("settled +%41.jsonl", message(1) + "\r", "  ", paid_long_ago)
@@ -69,12 +83,14 @@ def test_a_cycle_loads_and_archives_only_settled_well_formed_files(put, folder,
         ("blank.jsonl", "empty", 0, None),
         ("boundary.jsonl", "loaded", 1, None),
         ("broken.jsonl", "failed", 0, 3),
+        ("empty.jsonl", "empty", 0, None),
+        ("fresh.jsonl", "waiting", 0, None),
         ("settled +%41.jsonl", "loaded", 2, None),
     ]
     assert set(rows(lake.read(), "amount", ingest_hour())) == {
         (amount, "2026/02/21/10") for amount in (1.0, None, 3.0)
     }
-    assert names(folder / "archived") == {f"settled +%41_{STAMP}.jsonl", f"boundary_{STAMP}.jsonl"}
+    assert archived(folder) == ["boundary.jsonl", "settled +%41.jsonl"]
     assert len(names(folder)) == 6
 
 
@@ -93,7 +109,7 @@ def test_a_reused_file_name_overwrites_neither_lake_nor_archive(put, folder, lan
         put("same.jsonl", message(amount))
         run_load_cycle(landing, lake, NOW)
     assert sorted(rows(lake.read(), "amount")) == [(1.0,), (2.0,)]
-    assert len(names(folder / "archived")) == 2
+    assert archived(folder) == ["same.jsonl"] * 2
 
 
 def test_a_cycle_works_on_storage_that_only_hadoop_can_reach(spark, tmp_path, put, folder, lake):
@@ -101,15 +117,72 @@ def test_a_cycle_works_on_storage_that_only_hadoop_can_reach(spark, tmp_path, pu
     put("only.jsonl", message(1))
     run_load_cycle(LandingFolder(spark, f"viewfs://test/data/{folder.name}"), lake, NOW)
     assert rows(lake.read(), "file_path") == [("only.jsonl",)]
-    assert names(folder / "archived") == {f"only_{STAMP}.jsonl"}
+    assert archived(folder) == ["only.jsonl"]
+
+
+def test_odd_names_load_and_a_byte_order_mark_fails(put, landing, lake):
+    odd = ["_a.jsonl", ".b.jsonl", "tx_10:00.jsonl", "語" * 83 + ".jsonl"]
+    for name in odd:
+        put(name, message(1))
+    put("marked.jsonl", "\ufeff" + message(2))
+    audit = dict(rows(run_load_cycle(landing, lake, NOW), "file_path", "status"))
+    assert audit == dict.fromkeys(odd, "loaded") | {"marked.jsonl": "failed"}
+    assert amounts(lake) == [1] * 4
 
 
-def test_a_file_written_to_after_it_was_read_is_not_archived(put, folder, landing):
+def test_an_unreadable_file_blocks_no_other_and_is_tried_again(put, folder, landing, lake):
+    put("good.jsonl", message(1))
+    put("flaky.jsonl", message(2))
+    listed = materialize(landing.listing())
+    put("flaky.jsonl")
+    with mock.patch.object(landing, "listing", return_value=listed):
+        audit = dict(rows(run_load_cycle(landing, lake, NOW), "file_path", "status"))
+    assert (audit, amounts(lake)) == ({"good.jsonl": "loaded", "flaky.jsonl": "failed"}, [1])
+    put("flaky.jsonl", message(2))
+    run_load_cycle(landing, lake, NOW)
+    assert amounts(lake) == [1, 2]
+
+
+def test_a_file_that_grows_before_it_is_archived_doubles_nothing(put, folder, landing, lake):
+    def grow_then_archive(files, label):
+        put("growing.jsonl", message(1), message(2))
+        LandingFolder.archive(landing, files, label)
+
     put("growing.jsonl", message(1))
-    as_read = materialize(landing.lines())
-    put("growing.jsonl", message(1), message(2), age=0)
-    assert landing.archive(as_read, NOW) == 0
-    assert names(folder) == {"growing.jsonl"}
+    with mock.patch.object(landing, "archive", grow_then_archive):
+        run_load_cycle(landing, lake, NOW)
+    assert (amounts(lake), names(folder)) == ([1], {"growing.jsonl"})
+    run_load_cycle(landing, lake, NOW)
+    assert (amounts(lake), archived(folder)) == ([1, 2], ["growing.jsonl"])
+
+
+def test_a_torn_line_is_not_read_again_until_it_heals(put, landing, lake):
+    def cycle():
+        return rows(run_load_cycle(landing, lake, NOW, archive_after=timedelta(days=1)), "status")
+
+    put("open.jsonl", message(1))
+    cycle()
+    put("open.jsonl", message(1), message(2)[:9])
+    assert cycle() == [("failed",)]
+    put("open.jsonl", message(1), "{}".ljust(9))
+    assert cycle() == [("failed",)]
+    put("open.jsonl", message(1), message(2))
+    assert (cycle(), amounts(lake)) == ([("loaded",)], [1, 2])
+
+
+@settings(database=None, deadline=None)
+@given(st.text("a\r\n", max_size=30), st.integers(1, 8), st.integers(0, 3))
+def test_blocks_of_any_size_give_each_line_once(text, block, start):
+    data, end = f"{'x' * start}{text}later".encode(), start + len(text)
+    found = [
+        line.decode()
+        for first in range(start, end, block)
+        for line in remote._lines(
+            lambda size, at: data[at : at + size], start, first, min(first + block, end), end
+        )
+    ]
+    expected = text.replace("\r\n", "\n").split("\n")
+    assert found == (expected if expected[-1] else expected[:-1])
 
 
 @pytest.mark.parametrize("step", [(Lake, "append"), (Lake, "_apply"), (LandingFolder, "archive")])
@@ -119,31 +192,33 @@ def test_a_cycle_that_dies_is_made_good_by_the_next(put, folder, landing, lake,
         run_load_cycle(landing, lake, NOW)
     run_load_cycle(landing, lake, NOW + timedelta(hours=1))
     assert lake.read().count() == 1
-    assert (len(names(folder)), len(names(folder / "archived"))) == (0, 1)
+    assert (len(names(folder)), len(archived(folder))) == (0, 1)
 
 
-def test_a_file_split_among_tasks_fails_as_a_whole_at_the_right_line(spark, put, landing):
+def test_a_file_split_among_tasks_fails_as_a_whole_at_the_right_line(spark, put, folder):
     put("large.jsonl", *[message(1)] * 700, "{bad", *[message(1)] * 299, "{bad")
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        assert landing.lines().select("block").distinct().count() > 5
-        audit = rows(audit_files(parse_lines(landing.lines())), "status", "first_bad_line")
-    assert audit == [("failed", 701)]
+    lines = LandingFolder(spark, str(folder), block_bytes=4096).lines()
+    assert lines.select("block").distinct().count() > 5
+    assert rows(audit_files(parse_lines(lines)), "status", "first_bad_line") == [("failed", 701)]
 
 
-def test_the_watcher_loads_each_file_once_even_if_it_dies_in_a_batch(
+def test_a_stream_of_files_loads_each_once_even_if_it_dies_in_a_batch(
     spark, tmp_path, put, landing, lake
 ):
     audit = FolderTable(spark, f"{tmp_path}/audit")
+    uploads = FolderLog(spark, f"{tmp_path}/uploads", landing.lines().schema)
 
     def watch():
-        lines, checkpoint = landing.line_stream(), f"{tmp_path}/checkpoint"
+        lines, checkpoint = uploads.stream(), f"{tmp_path}/checkpoint"
         start_lake_loader(lines, lake, audit, checkpoint, F.lit(NOW)).awaitTermination()
 
     put("first.jsonl", message(1))
     put("broken.jsonl", message(9), "{bad")
+    uploads.append(landing.lines())
     watch()
     put("second but older.jsonl", message(2), age=30 * 86_400)
-    with crash_in(audit, "append"), pytest.raises(StreamingQueryException):
+    uploads.append(landing.lines().where("file_path LIKE 'second%'"))
+    with crash_in(lake, "append"), pytest.raises(StreamingQueryException):
         watch()
     watch()
     watch()

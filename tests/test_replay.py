@@ -4,6 +4,7 @@ from itertools import pairwise
 from unittest import mock
 
 from tallywatch.functions.times import HOUR
+from tallywatch.sources.topics import FolderLog
 from tallywatch.streaming import replay
 from tallywatch.streaming.sinks import for_each_batch
 from tests.support import alert, alert_frame, at, rows
@@ -44,6 +45,15 @@ def test_a_larger_history_is_cut_into_more_deliveries(spark):
         assert len(replay.even_cuts(history, "id", 2)) > 1
 
 
+def test_a_log_with_a_byte_limit_gives_its_backlog_in_several_batches(spark, tmp_path):
+    numbers, sizes = spark.range(90, numPartitions=3), []
+    log = FolderLog(spark, f"{tmp_path}/log", numbers.schema, batch_bytes=1)
+    log.append(numbers)
+    query = for_each_batch(log.stream(), lambda b: sizes.append(b.rows.count()), f"{tmp_path}/job")
+    query.awaitTermination()
+    assert sizes == [30, 30, 30]
+
+
 def test_a_replay_leaves_the_sessions_partition_count_as_it_was(spark, tmp_path):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     delivered(alert_frame(spark, [alert(1, 0)]), [], tmp_path)

@@ -200,17 +200,30 @@ def test_follow_up_remembers_a_clock_that_no_payment_set(spark, bench, alert_log
     assert bench.run() == [(1, "A", at(0), 1, 5.0, at(1))]
 
 
+def test_follow_up_writes_each_payment_once_while_no_alert_comes(spark, bench, alert_log):
+    paid = FolderLog(spark, f"{bench.folder}/paid", schemas.LAKE_TRANSACTION)
+    bench.into_table(start_follow_up, FOLLOW_UP, alert_log.stream(), paid.stream())
+    for hour in range(3):
+        paid.append(lake_frame(spark, [lake_row(1, 3600 * hour + n) for n in range(100)]))
+        bench.run()
+        assert spark.read.parquet(f"{bench.checkpoint}/paid").count() == 100 * (hour + 1)
+    alert_log.append(alert_frame(spark, [alert(1, 0)]))
+    with crash_in(bench.output, "append"), pytest.raises(StreamingQueryException):
+        bench.run()
+    assert bench.run() == [(1, "A", at(0), 99, 99.0, at(99))]
+
+
 def test_the_live_dashboard_takes_late_alerts_and_ignores_a_replayed_batch(spark, tmp_path):
     dashboard = LiveDashboard(spark, str(tmp_path))
-    dashboard.add(Batch(alert_frame(spark, [alert(1, 50), alert(2, DAY)]), 0, "first"))
-    untouched = set(tmp_path.glob("date=2026-02-22/*"))
+    dashboard.add(Batch(alert_frame(spark, [alert(1, 50), alert(2, 3600)]), 0, "first"))
+    untouched = set(tmp_path.glob("date=2026-02-21/hour=11/*"))
     for _ in range(2):
         dashboard.add(Batch(alert_frame(spark, [alert(3, 10)]), 1, "second"))
     assert sorted(rows(dashboard.read())) == [
         (at(0), "A", 2, Decimal(24000), 4, at(50)),
-        (at(DAY), "A", 1, Decimal(12000), 2, at(DAY)),
+        (at(3600), "A", 1, Decimal(12000), 2, at(3600)),
     ]
-    assert set(tmp_path.glob("date=2026-02-22/*")) == untouched
+    assert untouched and set(tmp_path.glob("date=2026-02-21/hour=11/*")) == untouched
 
 
 def sum_of_ids(alerts):

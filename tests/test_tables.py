@@ -1,12 +1,15 @@
 """Folder tables take each write once, wherever the writer dies."""
 
+from contextlib import suppress
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import IntegerType
 
 from tallywatch import schemas
-from tallywatch.sources.tables import FolderTable
+from tallywatch.sources.files import Files
+from tallywatch.sources.tables import FolderTable, UnfinishedWrite
 from tests.crashes import Crash, crash_at_file_step
 from tests.support import frame, rows
 
@@ -45,6 +48,14 @@ def test_replacing_touches_only_the_partitions_of_the_rows_and_deletes_no_file(s
     assert {path.name for path in tmp_path.glob("_replaced/**/*.parquet")} == old_files
 
 
+def test_many_files_are_moved_by_the_executors(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), resize=False)
+    with mock.patch.object(Files, "move", autospec=True, side_effect=Files.move) as moves:
+        table.append(spark.range(100, numPartitions=50))
+    assert moves.call_count == 1
+    assert sorted(rows(table.read())) == [(number,) for number in range(100)]
+
+
 def test_a_failed_check_leaves_the_table_as_it_was(spark, tmp_path):
     def refuse(written):
         raise ValueError(rows(written))
@@ -73,6 +84,8 @@ def test_a_write_that_dies_at_any_step_can_be_repeated(spark, tmp_path, write, e
             with crash_at_file_step(step):
                 write(table, values(spark, (10, 1), (30, 3)), "second")
         except Crash:
+            with suppress(UnfinishedWrite):
+                assert {part for _, part in rows(table.read())} >= {1, 2}
             write(table, values(spark, (10, 1), (30, 3)), "second")
             assert sorted(rows(table.read())) == expected
         else:
