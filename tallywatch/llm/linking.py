@@ -30,12 +30,16 @@ _LINKS_PER_TASK = 1_000_000
 
 
 def link_groups(
-    memberships: DataFrame, payloads: DataFrame, make_test: Callable[[pa.Table], PairTest]
+    memberships: DataFrame,
+    payloads: DataFrame,
+    make_test: Callable[[pa.Table], PairTest],
+    screen: Callable[[DataFrame], DataFrame] = lambda members: members,
 ) -> DataFrame:
     """Each ``node`` that is linked with another, and the least node of its ``component``.
 
     ``memberships`` puts a ``node`` into a ``group``, where it fills the share ``load`` of a block.
     ``payloads`` has one row per node, and ``make_test`` prepares the test for a table of such rows.
+    ``screen`` gets the members of divided groups, and may take out those that cannot have a link.
     """
     memberships = memberships.withColumn("load", F.least("load", F.lit(1.0)))
     sizes = memberships.groupBy("group").agg(
@@ -52,24 +56,23 @@ def link_groups(
     divided = members.where("blocks > 1").drop("blocks")
     if divided.isEmpty():
         return components
-    across = _links(_unsettled_blocks(divided, components), make_test)
-    return _components(across.union(components))
+    labelled = screen(divided).join(components, "node", "left")
+    label = F.coalesce("component", "node").alias("label")
+    unsettled = _unsettled_blocks(materialize(labelled.select("group", "node", "load", label)))
+    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+    across = divided.join(unsettled, ["group", "node"]).withColumn("partner", partner)
+    return _components(_links(across.drop("partners"), make_test).union(components))
 
 
 def _dealt(blocks: Column | int, draw: int) -> Column:
     return F.pmod(F.xxhash64("node", "group", F.lit(draw)), blocks)
 
 
-def _unsettled_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members in new blocks, each once per ``partner`` block that it has still to meet.
+def _unsettled_blocks(labelled: DataFrame) -> DataFrame:
+    """In groups with several labels, each member's new ``block`` and its number of ``partners``.
 
     A group's first blocks hold the members outside its largest component, and meet all blocks.
     """
-    labelled = materialize(
-        members.select("group", "node", "load")
-        .join(components, "node", "left")
-        .select("group", "node", "load", F.coalesce("component", "node").alias("label"))
-    )
     layouts = materialize(
         labelled.groupBy("group", "label")
         .agg(F.sum("load").alias("load"))
@@ -83,15 +86,13 @@ def _unsettled_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
         .where("labels > 1")
     )
     outer, inner, inside = F.col("outer"), F.col("inner"), F.col("label") == F.col("largest")
-    placed = labelled.join(layouts, "group").select(
+    return labelled.join(layouts, "group").select(
         "group",
         "node",
         "label",
         F.when(inside, outer + _dealt(inner, 0)).otherwise(_dealt(outer, 0)).alias("block"),
         F.when(inside, outer).otherwise(outer + inner).alias("partners"),
     )
-    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
-    return members.join(placed, ["group", "node"]).withColumn("partner", partner).drop("partners")
 
 
 def _links(members: DataFrame, make_test: Callable[[pa.Table], PairTest]) -> DataFrame:

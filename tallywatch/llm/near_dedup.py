@@ -23,6 +23,7 @@ from tallywatch.llm.odd_sketch import (
     Similarity,
     estimate_similarity,
     exact_sets,
+    hashed_sets,
     read_bitmaps,
     sketch,
 )
@@ -62,25 +63,32 @@ def _verdicts(docs: DataFrame, rule: Similarity, block_docs: int) -> DataFrame:
         sketches.where("n_shingles > 0")
         .groupBy("set_digest")
         .agg(
-            F.min(F.struct("key", "bytes", "bands", "bitmap")).alias("one"),
+            F.min(F.struct("key", "bytes", "n_shingles", "bands", "bitmap")).alias("one"),
             F.min("key.doc_id").alias("doc_id"),
         )
         .select(F.monotonically_increasing_id().alias("node"), "set_digest", "doc_id", "one.*")
     )
 
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+        found = texts.join(nodes.join(chosen.select("node"), "node"), "key").dropDuplicates(["key"])
+        return found.select("node", "bitmap", "text")
+
+    def screen(members: DataFrame) -> DataFrame:
+        texts = members if "text" in members.columns else with_texts(members[["node"]].distinct())
+        return _sharing_enough(members, texts, nodes.select("node", "n_shingles"), rule)
+
     buckets = nodes.select(
         F.explode("bands").alias("group"), "node", F.lit(1 / block_docs).alias("load")
     )
-    close = link_groups(buckets, nodes.select("node", "bitmap"), partial(_sketch_test, rule=rule))
+    bitmaps = nodes.select("node", "bitmap")
+    close = link_groups(buckets, bitmaps, partial(_sketch_test, rule=rule), screen)
 
-    neighbours = nodes.join(close, "node")
     load = F.greatest(F.col("bytes") / _BYTES_PER_DOC, F.lit(1.0)) / block_docs
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    components = link_groups(
-        neighbours.select(F.col("component").alias("group"), "node", load.alias("load")),
-        texts.join(neighbours, "key").dropDuplicates(["key"]).select("node", "bitmap", "text"),
-        partial(_exact_test, rule=rule),
+    neighbours = nodes.join(close, "node").select(
+        F.col("component").alias("group"), "node", load.alias("load")
     )
+    components = link_groups(neighbours, with_texts(close), partial(_exact_test, rule=rule), screen)
 
     classes = nodes.join(components, "node", "left").select(
         "set_digest", "doc_id", F.coalesce("component", "node").alias("component")
@@ -110,6 +118,41 @@ def _sketches(docs: DataFrame, rule: Similarity) -> DataFrame:
     ).select("key", "bytes", "sketch.*")
 
 
+def _sharing_enough(
+    members: DataFrame, texts: DataFrame, sizes: DataFrame, rule: Similarity
+) -> DataFrame:
+    """The members that could reach the threshold if one partner had every shingle they share.
+
+    Documents that crowd a bucket because of a common passage have too many shingles of their own.
+    Counting those is linear work, and spares comparing the crowd with itself.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in text_slices(batches):
+            sets = [each.view(np.int64) for each in hashed_sets(part, rule.shingle_words)]
+            yield pa.array(sets, pa.list_(pa.int64()))
+
+    private = (
+        texts.select("node", F.explode(shingles("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    sized = members.select("group", "node", "load").join(sizes, "node")
+    smallest = sized.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.col("n_shingles") - F.col("private")
+    least_union = F.col("private") + F.greatest("smallest", shared)
+    return (
+        lookup_join(sized, smallest, ["group"])
+        .join(private, "node", "left")
+        .fillna({"private": 0})
+        .where(100 * shared >= rule.min_percent * least_union)
+    )
+
+
 def _sketch_test(rows: pa.Table, rule: Similarity) -> PairTest:
     bitmaps = read_bitmaps(rows["bitmap"].combine_chunks())
 

@@ -63,19 +63,22 @@ class Similarity:
         return threshold - _SAFETY_DEVIATIONS * deviation
 
 
-def sketch(texts: pa.Array, rule: Similarity) -> pa.StructArray:
-    """For each text: the size and a 128-bit digest of its set, its band keys and its odd sketch."""
+def hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its distinct shingles."""
     words = split_words(pc.ascii_lower(texts))
     word_hashes = np.append(text_hashes(words.vocabulary), np.uint64(0))
-    columns, offsets = _shingle_words(words, rule.shingle_words)
+    columns, offsets = _shingle_words(words, shingle_words)
     hashes = combined_hashes(word_hashes[codes] for codes in columns)
+    return (sorted_distinct(hashes[start:stop]) for start, stop in pairwise(offsets))
 
+
+def sketch(texts: pa.Array, rule: Similarity) -> pa.StructArray:
+    """For each text: the size and a 128-bit digest of its set, its band keys and its odd sketch."""
     numbers = np.arange(rule.samples, dtype=np.uint64)
     multipliers = (combined_hashes([numbers, numbers]) | 1).astype(np.uint32)
     samples = np.full((len(texts), rule.samples), 2**32 - 1, np.uint32)
     sizes, digests = [], []
-    for least, (start, stop) in zip(samples, pairwise(offsets)):
-        shingles = sorted_distinct(hashes[start:stop])
+    for least, shingles in zip(samples, hashed_sets(texts, rule.shingle_words)):
         sizes.append(len(shingles))
         digests.append(xxhash.xxh3_128_digest(shingles))
         odd = shingles.astype(np.uint32) | 1

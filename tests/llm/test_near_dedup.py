@@ -2,14 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.llm import queries
-from tallywatch.llm.linking import link_groups
+from tallywatch.llm import linking, queries
 from tallywatch.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallywatch.llm.odd_sketch import Similarity, estimate_similarity, read_bitmaps, sketch
 from tests.llm.corpora import LONG_TEXT, documents, numbered, prose, with_clashing_columns, words
@@ -86,11 +86,22 @@ def test_a_huge_group_of_similar_members_costs_tests_in_proportion(spark):
 
     nodes = spark.range(size).toDF("node")
     members = nodes.withColumns({"group": F.lit(1), "load": F.lit(1 / 500)})
-    components = link_groups(members, nodes, lambda table: always_linked)
+    components = linking.link_groups(members, nodes, lambda table: always_linked)
     assert rows(components.groupBy("component").count()) == [(0, size)]
     assert tests.value < 2 * size
 
 
+def test_a_crowd_that_shares_only_a_passage_is_not_compared_block_by_block(spark):
+    texts = [f"{prose('common', 150)} {prose(number, 50)}" for number in range(300)]
+    texts.append(texts[0] + " more")
+    with mock.patch.object(linking, "_links", wraps=linking._links) as searches:
+        found = near_duplicates(numbered(spark, texts), block_docs=16)
+    assert rows(found.where("NOT kept"), "doc_id", "component_id") == [(300, 0)]
+    for search in searches.call_args_list:
+        the_near_copies = 2
+        assert len(set(rows(search.args[0].where("block != partner"), "node"))) <= the_near_copies
+
+
 def test_the_query_agrees_with_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = sorted(rows(queries.read_corpus(spark, folder), "doc_id", "text"))
