@@ -56,27 +56,34 @@ def fingerprint(docs: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ("doc_i
     ``keys`` are columns that tell most rows apart. They do not affect the result, and an input that
     is already partitioned by some of them is not shuffled again.
     """
-    words = docs.withColumn("fingerprint", F.lit("")).select(
-        *(F.col(key).alias(f"key_{number}") for number, key in enumerate(keys)),
+    aliases = {key: f"key_{number}" for number, key in enumerate(keys)}
+    # Whatever is selected beside a generator is computed again for each of its rows.
+    texts = docs.select(
+        *(F.col(key).alias(alias) for key, alias in aliases.items()),
         F.xxhash64(whole_text()).alias("text_hash"),
-        F.struct("*").dropFields("text").alias("row"),
-        F.posexplode_outer(_terms()).alias("place", "word"),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+        _terms().alias("words"),
     )
+    words = texts.select("*", F.posexplode_outer("words").alias("place", "word"))
     is_first = F.coalesce("place", F.lit(0)) == 0
     known = F.broadcast(lexicon.terms) if lexicon.size <= _MAX_BROADCAST_TERMS else lexicon.terms
     gathered = (
         words.join(known, F.xxhash64("word") == F.col("term"), "left")
         .where(F.col("term").isNotNull() | is_first)
         .withColumn("row", F.when(is_first, F.col("row")))
-        .groupBy(*words.columns[: len(keys)], "text_hash")
+        .groupBy(*aliases.values(), "text_hash")
         .agg(
             F.sort_array(F.array_distinct(F.collect_list("term"))).alias("terms"),
             F.collect_list("row").alias("rows"),
         )
     )
-    signed = gathered.select(_signature().alias("signature"), F.explode("rows").alias("row"))
-    row = F.col("row").withField("fingerprint", F.col("signature"))
-    return signed.select(row.alias("row")).select("row.*")
+    signed = gathered.withColumn("signature", _signature()).withColumn("row", F.explode("rows"))
+    columns = (
+        (F.col(aliases[name]) if name in aliases else F.col("row")[name]).alias(name)
+        for name in docs.columns
+        if name.lower() not in ("text", "fingerprint")
+    )
+    return signed.select(*columns, F.col("signature").alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -89,7 +96,8 @@ def likeness(one: Column, other: Column) -> Column:
     ones, others = F.split(one, _SEPARATOR), F.split(other, _SEPARATOR)
     agree = F.zip_with(ones, others, lambda a, b: ((a == b) & (a != "")).cast("double"))
     shares = F.lit([0.0, *(1 / hashed for _, hashed in _SCALES for _ in range(hashed))])
-    total = F.aggregate(F.zip_with(agree, shares, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    agreeing = F.zip_with(agree, shares, lambda a, b: a * b)
+    total = F.aggregate(agreeing, F.lit(0.0), lambda a, b: a + b)
     estimate = 1 - F.exp(-math.log(_SCALE_RATIO) * total)
     return F.when(ones[0] == others[0], 1.0).otherwise(estimate)
 
@@ -115,7 +123,7 @@ def _subset_hashes(subsets: int, hashed: int) -> Column:
             F.sequence(F.lit(0), F.lit(hashed - 1)),
             lambda number: F.filter(pool, lambda term: subset(term) == number),
         )
-        return F.transform(members, lambda terms: _short_hash(terms))
+        return F.transform(members, _short_hash)
 
     # Narrowing the terms down once spares each subset a walk over all of them.
     pool = F.filter("terms", lambda term: subset(term) < hashed)
@@ -123,4 +131,5 @@ def _subset_hashes(subsets: int, hashed: int) -> Column:
 
 
 def _short_hash(terms: Column) -> Column:
-    return F.when(F.size(terms) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(terms), 24))).otherwise("")
+    digits = F.hex(F.shiftrightunsigned(F.xxhash64(terms), 24))
+    return F.when(F.size(terms) > 0, digits).otherwise("")
