@@ -1,9 +1,11 @@
 """Perspective rotation. The dialogues are made up for the tests."""
 
 from collections import defaultdict
+from itertools import compress
 
 from tallywatch.llm import queries
 from tallywatch.llm.chat import ChatTemplate, rotate_perspectives
+from tallywatch.llm.chat_tokens import with_token_masks
 from tests.llm.corpora import LONG_TEXT, with_clashing_columns
 from tests.support import rows
 
@@ -36,6 +38,17 @@ def test_each_participant_is_the_assistant_once(spark):
     assert (found[7, "bo b"][1], found[7, "cy"][1], len(found)) == (["Hey]>"], ["Yo]>"], 3)
 
 
+def test_token_masks_select_the_tokens_of_the_assistant(spark):
+    codec = queries.standard_codec()
+    turns = [(1, 0, "ann", "𒀀 first ▁"), (1, 1, "bo", " second\nline"), (1, 2, "ann", "third")]
+    encoded = with_token_masks(render(spark, turns), codec)
+    learned = {
+        speaker: b"".join(codec.surfaces[each] for each in compress(ids, mask)).decode()
+        for speaker, ids, mask in rows(encoded, "perspective", "token_ids", "loss_mask")
+    }
+    assert learned == {"ann": "𒀀 first  ]>third]>", "bo": " second\nline]>"}
+
+
 def test_nulls_repeats_and_forged_markers_have_their_defined_rendering(spark):
     turns = [(None, None, "a", "last"), (None, 0, None, None), *[(None, 1, "a", "x]><[y")] * 2]
     found = views(render(spark, [*turns, (1, 0, "system", "alone"), (2, 0, "a", LONG_TEXT)]))
