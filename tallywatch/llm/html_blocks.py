@@ -169,7 +169,8 @@ def _classify(elements: list[_Element]) -> bool:
     declared = set()
     for element in inner:
         # A form, or a class such as "with-sidebar", may just wrap the page's content.
-        is_wrapper = element.holds_content and 2 * element.characters > page.characters
+        is_large = element.name == "article" or 2 * element.characters > page.characters
+        is_wrapper = element.holds_content and is_large
         own = element.kind == "furniture" or element.kind == "suspect" and not is_wrapper
         element.is_furniture = own or element.parent.is_furniture
         if element.characters and not element.is_furniture:
