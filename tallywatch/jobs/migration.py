@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch import schemas
+from tallywatch.functions.times import parse_instant
 from tallywatch.operators.bounds import packed
-from tallywatch.session import interim_scope, materialize
+from tallywatch.session import interim_scope, materialize, setting
 from tallywatch.sources import remote
 from tallywatch.sources.files import Files
 from tallywatch.sources.lake import Lake, ingest_hour
+from tallywatch.sources.literals import typed_values
 
 _OLD_FILE = r"(transactions/(\d{4}/\d\d/\d\d/\d\d)/[^/]+)$"
-_OLD_NAMES = {"event_time": "timestamp"}
 
 # This bounds both the list of files that the application holds and the work that a stop loses.
 _FILES_PER_COMMIT = 100_000
@@ -59,18 +60,28 @@ def _copy(files: DataFrame, old_path: str, lake: Lake) -> None:
             raise MigrationError(f"hour {uneven.ingest_hour} would not keep its number of rows")
 
     kinds = files.groupBy("schema").agg(F.collect_list("file_path")).collect()
-    scans = (lake.spark.read.parquet(*(f"{old_path}/{p}" for p in paths)) for _, paths in kinds)
-    lake.append(reduce(DataFrame.union, map(_conformed, scans)), check=check)
+    # pandas stores times in nanoseconds, which Spark reads only as plain numbers.
+    with setting(lake.spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
+        scans = (lake.spark.read.parquet(*(f"{old_path}/{p}" for p in paths)) for _, paths in kinds)
+        lake.append(reduce(DataFrame.union, map(_conformed, scans)), check=check)
 
 
 def _conformed(old: DataFrame) -> DataFrame:
     """The rows of files that share a schema, with the lake's columns; absent ones are null."""
     uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     file_path, hour = _origin(F.url_decode(uri))
-    values = {name: old[name] for name in old.columns if name.isidentifier()}
-    values["ingested_at"] = F.to_timestamp(hour, "yyyy/MM/dd/HH")
-    typed = (
-        values.get(_OLD_NAMES.get(each.name, each.name), F.lit(None)).cast(each.dataType)
-        for each in schemas.LAKE_TRANSACTION
-    )
-    return old.select(*typed, file_path).toDF(*schemas.LAKE_TRANSACTION.names, "file_path")
+    values = {name: old[name] for name in schemas.LAKE_TRANSACTION.names if name in old.columns}
+    values |= {"event_time": _event_time(old), "ingested_at": F.to_timestamp(hour, "yyyy/MM/dd/HH")}
+    return old.select(*typed_values(schemas.LAKE_TRANSACTION, values), file_path)
+
+
+def _event_time(old: DataFrame) -> Column | None:
+    match dict(old.dtypes).get("timestamp"):
+        case None:
+            return None
+        case "string":
+            return parse_instant("timestamp")
+        case "int" | "bigint":
+            return F.timestamp_micros(F.expr("`timestamp` div 1000"))
+        case _:
+            return F.col("timestamp")

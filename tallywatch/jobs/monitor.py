@@ -14,7 +14,7 @@ from tallywatch.operators.bounds import latest, packed
 from tallywatch.operators.dashboard import hour_start
 from tallywatch.rule import STANDARD_RULE, Rule
 from tallywatch.schemas import ACCOUNT_VOLUME
-from tallywatch.session import materialize
+from tallywatch.session import materialize_in_order
 from tallywatch.sources.lake import Lake
 from tallywatch.sources.topics import BATCH_RECORDS, FolderTopic
 from tallywatch.streaming.clocks import tick
@@ -50,8 +50,7 @@ class Monitor:
         if periods and clock and periods[0][0] < clock:
             raise ValueError(f"load {name} starts in a window closed by {clock}")
         if len(periods) > 1:
-            # In time order, each batch opens only its own files.
-            requests = materialize(requests.repartitionByRange("created_at", "request_id"))
+            requests = materialize_in_order(requests, "created_at", "request_id")
         for start, end in periods:
             batch = requests.where(F.col("created_at").between(start, end - MICROSECOND))
             records = payment_records(batch).unionByName(tick(batch.sparkSession, F.lit(end)))

@@ -94,6 +94,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Like ``materialize``, but so that a filter on the first column skips all other files."""
+    # Parquet keeps no statistics for timestamps in Spark's default encoding.
+    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        return materialize(rows.orderBy(*order))
+
+
 @contextmanager
 def interim_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables that ``materialize`` makes in a block at its end, not when Spark exits."""

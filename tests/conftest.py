@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -11,6 +12,13 @@ from tallywatch.session import prepare
 from tests.awkward import awkward_tables
 from tests.support import write_export
 
+_JVM_OPTIONS = (
+    # A JVM far from UTC shows up anything that leans on the machine's time zone.
+    "-Duser.timezone=America/St_Johns",
+    # Without its native library, Hadoop starts a process for every file it creates.
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,8 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
-        # A JVM far from UTC shows up anything that leans on the machine's time zone.
-        .config("spark.driver.extraJavaOptions", "-Duser.timezone=America/St_Johns")
+        .config("spark.driver.extraJavaOptions", " ".join(_JVM_OPTIONS))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.checkpoint.dir", str(folder / "shared"))

@@ -63,13 +63,15 @@ def test_files_of_different_types_become_one_lake_each_once(spark, tmp_path, put
     put_old("2025/12/31/23/a +1.parquet", account_id=["A", "A"], amount=[5, 5], extra=[1, 2])
     put_old("2025/12/31/23/b.parquet", account_id=[7], amount=[0.5], timestamp=[at(0.000001)])
     migration.migrate(f"{tmp_path}/old lake", lake)
-    put_old("2026/01/01/00/a.parquet", amount=["2.5"], currency=[None])
+    put_old("2026/01/01/00/a.parquet", amount=["2.5"], currency=[None], timestamp=["soon"])
+    put_old("2026/01/01/00/b.parquet", timestamp=pa.array([at(1)], pa.timestamp("ns", "UTC")))
     for _ in range(2):
         migration.migrate(f"{tmp_path}/old lake", lake)
     assert_same_rows(
         rows(lake.read(), "account_id", "amount", "event_time", ingest_hour()),
         [("A", 5.0, None, "2025/12/31/23")] * 2
-        + [("7", 0.5, at(0.000001), "2025/12/31/23"), (None, 2.5, None, "2026/01/01/00")],
+        + [("7", 0.5, at(0.000001), "2025/12/31/23"), (None, 2.5, None, "2026/01/01/00")]
+        + [(None, None, at(1), "2026/01/01/00")],
     )
 
 
