@@ -59,7 +59,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Sentences are equal if their words are, whatever the white space. The first occurrence of a
     span is the earliest in the document with the smallest id, a null id coming last; repeats within
     one document go too. Every row is returned. A text with nothing to cut is unchanged, a null one
-    stays null, and a full copy becomes empty. Repeated rows are one document and fare alike.
+    stays null, and a full copy becomes empty. Rows that share an id do not cut each other.
     """
     cuts = _later_occurrences(materialize(_spans(docs, rule)))
     cuts = cuts.groupBy("key").agg(F.collect_list(F.array("start", "stop")).alias("cuts"))
@@ -75,9 +75,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each span's document, its ``digest`` and ``words``, and its range of sentence numbers."""
+    """Each span's document, ``digest``, ``words``, sentences, and if its text had it before."""
 
-    @F.arrow_udf("array<struct<digest: long, words: int, start: int, stop: int>>")
+    @F.arrow_udf("array<struct<digest: long, words: int, start: int, stop: int, is_echo: boolean>>")
     def hash_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             yield _hash_spans(texts.to_pylist(), rule)
@@ -87,14 +87,16 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """Spans that echo their own text, and those that a document with a smaller id has too."""
     doc_id = F.coalesce("key.doc_id", F.lit(2**63 - 1))
-    placed = spans.withColumn("place", F.struct(doc_id.alias("doc_id"), "key.text_hash", "start"))
+    fresh = spans.where("NOT is_echo")
     firsts = (
-        placed.groupBy("digest", "words")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
+        fresh.groupBy("digest", "words")
+        .agg(F.min(doc_id).alias("first_id"), F.count("*").alias("documents"))
+        .where("documents > 1")
     )
-    return lookup_join(placed, firsts, ["digest", "words"]).where("place != first_place")
+    copied = lookup_join(fresh, firsts, ["digest", "words"]).where(doc_id > F.col("first_id"))
+    return copied.select(*spans.columns).union(spans.where("is_echo"))
 
 
 def _hash_spans(texts: list[str], rule: SpanRule) -> pa.Array:
@@ -118,14 +120,19 @@ def _hash_spans(texts: list[str], rule: SpanRule) -> pa.Array:
     starts, stops = np.divmod(sorted_distinct(np.concatenate(runs)), 1 << 32)
 
     chain = b"".join(digests)
-    hashes = [
-        xxhash.xxh3_64_intdigest(chain[start:stop])
-        for start, stop in zip((8 * starts).tolist(), (8 * stops).tolist())
-    ]
+    pieces = (chain[8 * start : 8 * stop] for start, stop in zip(starts.tolist(), stops.tolist()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
     origin = first_sentence[text_of[starts]]
-    small = (words_before[stops] - words_before[starts], starts - origin, stops - origin)
-    columns = [np.array(hashes, np.uint64).view(np.int64), *(c.astype(np.int32) for c in small)]
-    spans = pa.StructArray.from_arrays(columns, ["digest", "words", "start", "stop"])
+    is_echo = np.ones(len(starts), bool)
+    is_echo[np.unique(hashes.view(np.int64) ^ origin, return_index=True)[1]] = False
+    columns = {
+        "digest": hashes.view(np.int64),
+        "words": (words_before[stops] - words_before[starts]).astype(np.int32),
+        "start": (starts - origin).astype(np.int32),
+        "stop": (stops - origin).astype(np.int32),
+        "is_echo": is_echo,
+    }
+    spans = pa.StructArray.from_arrays(columns.values(), list(columns))
     return list_array(spans, np.searchsorted(starts, first_sentence))
 
 
