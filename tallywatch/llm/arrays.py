@@ -39,6 +39,13 @@ def text_slices(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> It
     for texts in batches:
         for start, stop in slice_bounds(byte_lengths(texts), max_bytes):
             yield texts[start:stop]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Arrow and numpy each hoard their own, and workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

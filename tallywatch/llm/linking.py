@@ -25,7 +25,8 @@ PairTest = Callable[[int, np.ndarray], np.ndarray]
 
 # One member in so many also visits a second block.
 _OVERLAP = 8
-_BLOCKS_AT_ONCE = 2
+# Small tiles are prepared together, up to this share of a block.
+_LOAD_AT_ONCE = 0.25
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -144,7 +145,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         rows = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
         offsets = tile_offsets(rows)[:-1]
         loads = np.append(0, np.cumsum(rows["load"].to_numpy()))[offsets[:-1]]
-        firsts = np.flatnonzero(run_starts(loads // _BLOCKS_AT_ONCE))
+        firsts = np.flatnonzero(run_starts(loads // _LOAD_AT_ONCE))
         for first, last in pairwise([*firsts, len(loads)]):
             yield rows[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         waiting = rows[offsets[-1] :]

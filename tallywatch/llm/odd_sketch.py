@@ -116,8 +116,7 @@ def exact_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndar
     columns, offsets = _shingle_words(words, shingle_words)
     shingles = np.zeros(offsets[-1], np.int64)
     for codes in columns:
-        longer = pa.array(shingles << 32 | codes)
-        shingles = longer.dictionary_encode().indices.to_numpy().astype(np.int64)
+        _, shingles = np.unique(shingles << 32 | codes, return_inverse=True)
     firsts = np.arange(len(offsets)) << 32
     uses = sorted_distinct(np.repeat(firsts[:-1], np.diff(offsets)) | shingles)
     return uses & 0xFFFFFFFF, np.searchsorted(uses, firsts)

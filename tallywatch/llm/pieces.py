@@ -25,6 +25,7 @@ from tallywatch.llm.arrays import (
     list_array,
     list_sums,
     offsets_of,
+    release_memory,
     slice_bounds,
     text_slices,
 )
@@ -32,7 +33,7 @@ from tallywatch.llm.piece_model import MARKER, PieceKind, PieceModel, build_toke
 from tallywatch.llm.rows import whole_text, with_fields
 
 _SLICE_BYTES = 8 << 20
-_SLICE_TOKENS = 2 << 20
+_SLICE_TOKENS = 1 << 18
 _FIELDS = ["token_ids", "n_tokens", "parity", "round_trip"]
 
 
@@ -92,10 +93,7 @@ def decode_ids(encoded: DataFrame, codec: PieceCodec) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = Coder(codec)
-        for ids in batches:
-            for start, stop in slice_bounds(pc.list_value_length(ids).to_numpy(), _SLICE_TOKENS):
-                yield coder.decode(ids[start:stop])
+        yield from map(Coder(codec).decode, batches)
 
     known = F.filter("token_ids", lambda each: each.between(0, len(codec.surfaces) - 1))
     return encoded.withColumn("text", decode(F.coalesce(known, F.array()).cast("array<int>")))
@@ -120,6 +118,7 @@ class Coder:
             words, offsets = texts, np.arange(len(texts) + 1)
         words = words.dictionary_encode()
         distinct = words.dictionary.cast(pa.string())
+        release_memory()
         parts = [self._encode_words(part.to_pylist()) for part in text_slices([distinct], 1 << 16)]
         ids, differs = zip(*parts)
 
@@ -129,6 +128,10 @@ class Coder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
+        bounds = slice_bounds(pc.list_value_length(ids).to_numpy(), _SLICE_TOKENS)
+        return pa.concat_arrays([self._decode_slice(ids[start:stop]) for start, stop in bounds])
+
+    def _decode_slice(self, ids: pa.Array) -> pa.Array:
         data, token_offsets = bytes_of(self._surfaces.take(ids.flatten()))
         first_tokens = offsets_of(pc.list_value_length(ids).to_numpy())
         texts = binary_array(data, token_offsets[first_tokens]).to_pylist()
