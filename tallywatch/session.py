@@ -23,6 +23,9 @@ _SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A batch on its way to Python is held several times over, all of them outside the heap.
+_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # Streaming state on a cluster outgrows the heap, so it goes to disk and only changes are uploaded.
 _CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +55,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the library relies on, and its defaults where the session has none."""
     for name, value in _SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in (_LOCAL_DEFAULTS if _is_local(spark) else _CLUSTER_DEFAULTS).items():
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if _is_local(spark) else _CLUSTER_DEFAULTS)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
