@@ -45,6 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids and the checks on them."""
+    prepare(spark)
     return encode_texts(docs, standard_codec()).drop("text")
 
 
