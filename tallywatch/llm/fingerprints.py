@@ -8,7 +8,7 @@ survive only small edits and small ones are empty for short texts.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from tallywatch.llm.rows import whole_text
 from tallywatch.session import materialize
 
-# Each scale deals the lexicon at random into so many subsets, and hashes the first so many of them.
+# For each scale: a subset holds one in so many terms of the lexicon, and there are so many subsets.
 _SCALES = ((4, 4), (16, 16), (64, 16), (256, 16), (1024, 16), (4096, 16), (16384, 16))
 _SCALE_RATIO = 4
+_CODES = 1 << 62
 _MAX_BROADCAST_TERMS = 2_000_000
 _SEPARATOR = ":"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The 64-bit hash of each ``term`` in the band, and their number."""
+    """The code of each ``term`` in the band, and their number."""
 
     terms: DataFrame
     size: int
@@ -39,7 +40,7 @@ def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 9.0) ->
     ones too. The defaults keep terms found in about 1 in 7 to 1 in 8,000 documents.
     """
     idf = F.log(F.lit(float(docs.count())) / F.col("count"))
-    uses = docs.select(F.explode(_terms()).alias("word")).select(F.xxhash64("word").alias("term"))
+    uses = docs.select(F.explode(_terms()).alias("word")).select(_term_code("word").alias("term"))
     counted = uses.groupBy("term").count()
     terms = materialize(counted.where(idf.between(min_idf, max_idf)).select("term"))
     return Lexicon(terms, terms.count())
@@ -68,7 +69,7 @@ def fingerprint(docs: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ("doc_i
     is_first = F.coalesce("place", F.lit(0)) == 0
     known = F.broadcast(lexicon.terms) if lexicon.size <= _MAX_BROADCAST_TERMS else lexicon.terms
     gathered = (
-        words.join(known, F.xxhash64("word") == F.col("term"), "left")
+        words.join(known, _term_code("word") == F.col("term"), "left")
         .where(F.col("term").isNotNull() | is_first)
         .withColumn("row", F.when(is_first, F.col("row")))
         .groupBy(*aliases.values(), "text_hash")
@@ -107,29 +108,37 @@ def _terms() -> Column:
     return F.array_remove(F.array_distinct(words), "")
 
 
-def _signature() -> Column:
-    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("text_hash"))
-    return F.concat_ws(_SEPARATOR, F.hex(whole), *(_subset_hashes(*scale) for scale in _SCALES))
+def _term_code(word: str) -> Column:
+    """An odd pseudo-random number below ``_CODES``, so any range of codes is a random subset."""
+    return F.shiftrightunsigned(F.xxhash64(word), 2).bitwiseOR(1)
 
 
-def _subset_hashes(subsets: int, hashed: int) -> Column:
-    """The hashes of the sorted ``terms`` in each of the first ``hashed`` of so many subsets."""
+def _subset_ranges() -> Iterator[tuple[int, int]]:
+    """The range of codes of each subset. Each starts where the last stopped, wrapping around."""
+    start = 0
+    for parts, subsets in _SCALES:
+        for _ in range(subsets):
+            yield start, start + _CODES // parts
+            start = (start + _CODES // parts) % _CODES
 
-    def subset(term: Column) -> Column:
-        return F.hash(term, F.lit(subsets)).bitwiseAND(subsets - 1)
 
-    def hashes(pool: Column) -> Column:
-        members = F.transform(
-            F.sequence(F.lit(0), F.lit(hashed - 1)),
-            lambda number: F.filter(pool, lambda term: subset(term) == number),
-        )
-        return F.transform(members, _short_hash)
+def _signature() -> Column:
+    """The fingerprint of the sorted ``terms``, in which every subset is one slice."""
+    bounds = sorted({bound for each in _subset_ranges() for bound in each})
+    lows, highs = (F.lit([*map(bounds.index, ends)]) for ends in zip(*_subset_ranges()))
 
-    # Narrowing the terms down once spares each subset a walk over all of them.
-    pool = F.filter("terms", lambda term: subset(term) < hashed)
-    return F.transform(F.array(pool), hashes)[0]
+    # Sorted in among the terms, the bounds are the even numbers; that counts the terms before each.
+    merged = F.sort_array(F.concat("terms", F.lit(bounds)))
+    places = F.array_compact(F.transform(merged, lambda code, place: F.when(code % 2 == 0, place)))
+    counts = F.transform(places, lambda place, earlier_bounds: place - earlier_bounds)
+
+    def subset_hashes(before: Column) -> Column:
+        return F.zip_with(lows, highs, lambda low, high: _slice_hash(before[low], before[high]))
+
+    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("text_hash"))
+    return F.concat_ws(_SEPARATOR, F.hex(whole), F.transform(F.array(counts), subset_hashes)[0])
 
 
-def _short_hash(terms: Column) -> Column:
-    digits = F.hex(F.shiftrightunsigned(F.xxhash64(terms), 24))
-    return F.when(F.size(terms) > 0, digits).otherwise("")
+def _slice_hash(start: Column, stop: Column) -> Column:
+    terms = F.slice("terms", start + 1, stop - start)
+    return F.when(stop > start, F.hex(F.shiftrightunsigned(F.xxhash64(terms), 24))).otherwise("")
