@@ -154,11 +154,11 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Connected components. Tasks first merge what they can, which saves most global steps."""
+    """Connected components. Tasks merge a bounded share each; global steps join the shares."""
     links = materialize(links)
     tasks = 1 + links.count() // _LINKS_PER_TASK
     merged = links.repartition(tasks).mapInArrow(_merge_links, links.schema)
-    return materialize(connected_components(merged))
+    return materialize(merged if tasks == 1 else connected_components(merged))
 
 
 def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,5 +175,5 @@ def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least, other = sorted(map(root, ends))
             if least != other:
                 parents[other] = least
-    if nodes := list(parents):
+    if nodes := list({*parents, *parents.values()}):
         yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
