@@ -13,9 +13,9 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """What identifies a document even if ids are null or shared. Repeated rows have equal keys."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # The cast gives the type that a key has once it is stored. Any other would be cast in a join,
+    # after which Spark no longer knows how the rows are partitioned and shuffles them again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def keyed_rows(docs: DataFrame, key: Column | None = None) -> DataFrame:

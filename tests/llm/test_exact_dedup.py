@@ -10,8 +10,10 @@ import pytest
 
 from tallywatch.llm import exact_dedup, queries
 from tallywatch.llm.exact_dedup import ContentTable, drop_exact_duplicates, exact_duplicates
+from tallywatch.llm.rows import keep_rows, row_key
+from tallywatch.session import materialize, setting
 from tests.llm.corpora import LONG_TEXT, documents, numbered, prose, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, rows
 
 
 def by_dictionary(texts):
@@ -60,6 +62,13 @@ def test_one_row_stays_of_repeated_rows_and_null_ids_come_last(spark):
     assert_same_rows(rows(kept, "doc_id", "text"), [(2, "a"), (None, "b"), (2, "c")])
 
 
+def test_picking_rows_by_stored_keys_shuffles_each_side_once(spark):
+    docs = numbered(spark, "abc")
+    keys = materialize(docs.select(row_key().alias("key")))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert executed_plan(keep_rows(docs, keys)).count("Exchange") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(exact_duplicates(numbered(spark, []))) == []
 
