@@ -3,20 +3,32 @@
 Every run of several consecutive sentences is hashed. The hashes of the whole corpus are grouped to
 find where each span occurs first, and the sentences under every other occurrence are cut out. Only
 hashes and offsets take part in that search.
+
+A line break may end a heading or merely wrap a sentence, so each text is read both ways. Where
+stops are missing, clauses chosen by their content stand in for sentences (winnowing: Schleimer,
+Wilkerson and Aiken, 2003). Ordinary prose reads the same either way and yields no further spans.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.arrays import list_array, offsets_of, owners, sorted_distinct, text_slices
+from tallywatch.llm.arrays import (
+    list_array,
+    offsets_of,
+    ranges,
+    sorted_distinct,
+    text_hashes,
+    text_slices,
+)
 from tallywatch.llm.rows import keyed_rows, row_key, whole_text
 from tallywatch.operators.joins import lookup_join
 from tallywatch.session import materialize
@@ -28,6 +40,10 @@ _SENTENCE = re.compile(
         (?: [.!?。！？]++ ["'”’»)\]」]*+ )? \s*+""",
     re.VERBOSE,
 )
+_LAST_WORD = r"""[.!?。！？]["'”’»)\]」]*$"""
+_WORD = re.compile(r"\S+\s*")
+_LONGEST_CLAUSE = 8
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -37,14 +53,16 @@ class SpanRule:
     A span has at least ``sentences`` sentences and ``min_words`` words, or else ``long_words``
     words in however few sentences. The shortest such run that starts at each sentence is hashed,
     and so is the shortest that ends there, so a repeated passage is covered from end to end.
+    More than ``run_on_words`` words without a stop are also read as a series of short clauses.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    run_on_words: int = 50
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.run_on_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
@@ -56,13 +74,14 @@ def split_sentences(text: str) -> list[str]:
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """``docs`` with repeats cut out of ``text``, and ``removed_sentences`` and ``removed_chars``.
 
-    Sentences are equal if their words are, whatever the white space. The first occurrence of a
-    span is the earliest in the document with the smallest id, a null id coming last; repeats within
-    one document go too. Every row is returned. A text with nothing to cut is unchanged, a null one
-    stays null, and a full copy becomes empty. Rows that share an id do not cut each other.
+    Spans are equal if their words are, whatever the white space and wherever lines are wrapped. The
+    first occurrence of a span is the earliest in the document with the smallest id, a null id
+    coming last; repeats within one document go too. A run-on sentence may lose just some clauses,
+    and then counts as removed. Every row is returned. A text with nothing to cut is unchanged, a
+    null one stays null, and a full copy becomes empty. Rows that share an id do not cut each other.
     """
     cuts = _later_occurrences(materialize(_spans(docs, rule)))
-    cuts = cuts.groupBy("key").agg(F.collect_list(F.array("start", "stop")).alias("cuts"))
+    cuts = cuts.groupBy("key").agg(F.collect_list(F.array("start", "words")).alias("cuts"))
     outcome = _cutter()(F.when(F.col("cuts").isNotNull(), whole_text("row.text")), "cuts")
     row = (
         F.col("row")
@@ -75,11 +94,11 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each span's document, ``digest``, ``words``, sentences, and if its text had it before."""
+    """Each span's document, ``digest``, ``start`` and ``words``, and if its text had it before."""
 
-    @F.arrow_udf("array<struct<digest: long, words: int, start: int, stop: int, is_echo: boolean>>")
+    @F.arrow_udf("array<struct<digest: long, words: int, start: int, is_echo: boolean>>")
     def hash_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, _SLICE_BYTES):
             yield _hash_spans(texts.to_pylist(), rule)
 
     hashed = docs.select(row_key().alias("key"), hash_spans(whole_text()).alias("spans"))
@@ -100,40 +119,74 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
 
 
 def _hash_spans(texts: list[str], rule: SpanRule) -> pa.Array:
-    counts, lengths, digests = [], [], []
-    for text in texts:
-        sentences = split_sentences(text)
-        counts.append(len(sentences))
-        for words in map(str.split, sentences):
-            lengths.append(len(words))
-            digests.append(xxhash.xxh3_64_digest(" ".join(words).encode()))
-
-    first_sentence, words_before = offsets_of(counts), offsets_of(np.array(lengths, int))
-    text_of = owners(first_sentence)
-    starts = np.arange(len(lengths))
-    forward = _shortest_span_ends(words_before, rule)
-    backward = len(lengths) - _shortest_span_ends(words_before[-1] - words_before[::-1], rule)[::-1]
-    runs = [
-        (starts << 32 | forward)[forward <= first_sentence[text_of + 1]],
-        (backward << 32 | starts + 1)[backward >= first_sentence[text_of]],
-    ]
+    """The spans of each text. Places count the words of all the texts in a row."""
+    sentences = [split_sentences(text) for text in texts]
+    split = pa.array(map(str.split, chain.from_iterable(sentences)), pa.large_list(pa.string()))
+    words = split.flatten().dictionary_encode()
+    hashes = text_hashes(words.dictionary)[words.indices.to_numpy()]
+
+    by_line = split.offsets.to_numpy()
+    text_bounds = by_line[offsets_of([len(each) for each in sentences])]
+    is_last = pc.match_substring_regex(words.dictionary, _LAST_WORD).to_numpy(zero_copy_only=False)
+    at_stops = by_line[1:][is_last[words.indices.to_numpy()[by_line[1:] - 1]]]
+    by_stop = sorted_distinct(np.append(text_bounds, at_stops))
+    flowing = sorted_distinct(np.append(by_stop, _clause_starts(hashes, by_stop, rule)))
+    runs = [run for bounds in (by_line, flowing) for run in _runs(bounds, text_bounds, rule)]
     starts, stops = np.divmod(sorted_distinct(np.concatenate(runs)), 1 << 32)
+    return _span_lists(hashes, starts, stops, text_bounds)
+
+
+def _clause_starts(hashes: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """In run-on sentences, the word with the least hash of every few in a row.
 
-    chain = b"".join(digests)
-    pieces = (chain[8 * start : 8 * stop] for start, stop in zip(starts.tolist(), stops.tolist()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
-    origin = first_sentence[text_of[starts]]
+    The choice depends on those few words alone, so a passage is divided alike wherever it stands.
+    """
+    lengths = np.diff(bounds)
+    run_on = lengths > max(rule.run_on_words, _LONGEST_CLAUSE)
+    least = windows = ranges(bounds[:-1][run_on], lengths[run_on] - _LONGEST_CLAUSE + 1)
+    for step in range(1, _LONGEST_CLAUSE):
+        least = np.where(hashes[windows + step] < hashes[least], windows + step, least)
+    return least
+
+
+def _runs(bounds: np.ndarray, text_bounds: np.ndarray, rule: SpanRule) -> Iterator[np.ndarray]:
+    """The shortest spans from and up to each sentence in its text, as ``start << 32 | stop``."""
+    first_sentence = np.searchsorted(bounds, text_bounds)
+    counts = np.diff(first_sentence)
+    forward = _shortest_span_ends(bounds, rule)
+    fits = forward <= np.repeat(first_sentence[1:], counts)
+    yield bounds[:-1][fits] << 32 | bounds[forward[fits]]
+    backward = len(bounds) - 1 - _shortest_span_ends(bounds[-1] - bounds[::-1], rule)[::-1]
+    fits = backward >= np.repeat(first_sentence[:-1], counts)
+    yield bounds[backward[fits]] << 32 | bounds[1:][fits]
+
+
+def _span_lists(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, text_bounds: np.ndarray
+) -> pa.Array:
+    """Hash the sorted spans. Overlapping echoes become one, so a repetitive text has few rows."""
+    data = hashes.tobytes()
+    pieces = (data[8 * start : 8 * stop] for start, stop in zip(starts.tolist(), stops.tolist()))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
+    origins = np.repeat(text_bounds[:-1], np.diff(np.searchsorted(starts, text_bounds)))
     is_echo = np.ones(len(starts), bool)
-    is_echo[np.unique(hashes.view(np.int64) ^ origin, return_index=True)[1]] = False
+    is_echo[np.unique(digests ^ origins, return_index=True)[1]] = False
+
+    echoes = np.flatnonzero(is_echo)
+    reached = np.maximum.accumulate(np.append(0, stops[echoes]))[:-1]
+    leading = np.flatnonzero(starts[echoes] >= reached)
+    wanted, ends = ~is_echo, stops.copy()
+    wanted[echoes[leading]] = True
+    ends[echoes[leading]] = np.maximum.reduceat(stops[echoes], leading)
+
     columns = {
-        "digest": hashes.view(np.int64),
-        "words": (words_before[stops] - words_before[starts]).astype(np.int32),
-        "start": (starts - origin).astype(np.int32),
-        "stop": (stops - origin).astype(np.int32),
+        "digest": digests,
+        "words": (ends - starts).astype(np.int32),
+        "start": (starts - origins).astype(np.int32),
         "is_echo": is_echo,
     }
-    spans = pa.StructArray.from_arrays(columns.values(), list(columns))
-    return list_array(spans, np.searchsorted(starts, first_sentence))
+    spans = pa.StructArray.from_arrays(columns.values(), list(columns)).filter(wanted)
+    return list_array(spans, np.searchsorted(starts[wanted], text_bounds))
 
 
 def _shortest_span_ends(words_before: np.ndarray, rule: SpanRule) -> np.ndarray:
@@ -161,21 +214,25 @@ def _cutter():
 
 
 def _cut(text: str, cuts: list[list[int]]) -> tuple[str, int, int]:
-    """The text without the sentences in these ranges, their number, and the characters saved.
+    """The text without these runs of words, the sentences affected, and the characters saved.
 
     A line break after a removed sentence stays if the line keeps others, so lines never merge.
     """
-    sentences = split_sentences(text)
-    steps = [0] * (len(sentences) + 1)
-    for start, stop in cuts:
-        steps[start] += 1
-        steps[stop] -= 1
+    covered = bytearray(len(text))
+    for start, words in cuts:
+        covered[start : start + words] = b"\1" * words
     kept: list[str] = []
-    for sentence, covering in zip(sentences, accumulate(steps)):
-        if not covering:
-            kept.append(sentence)
-        elif kept and "\n" in sentence and "\n" not in kept[-1]:
-            kept[-1] = kept[-1].rstrip() + sentence[len(sentence.rstrip()) :]
+    place = removed = 0
+    for sentence in split_sentences(text):
+        marks = covered[place : place + len(sentence.split())]
+        place += len(marks)
+        removed += any(marks)
+        pieces = _WORD.findall(sentence) if any(marks) and not all(marks) else [sentence]
+        for piece, is_covered in zip(pieces, marks):
+            if not is_covered:
+                kept.append(piece)
+            elif kept and "\n" in piece and "\n" not in kept[-1]:
+                kept[-1] = kept[-1].rstrip() + piece[len(piece.rstrip()) :]
     indent = text[: len(text) - len(text.lstrip())]
     shorter = (indent + "".join(kept)).rstrip()
-    return shorter, len(sentences) - len(kept), len(text) - len(shorter)
+    return shorter, removed, len(text) - len(shorter)

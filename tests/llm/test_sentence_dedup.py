@@ -1,6 +1,7 @@
 """Removal of repeated spans against a dictionary of all spans."""
 
 import random
+import textwrap
 
 import pytest
 from hypothesis import given, settings
@@ -50,6 +51,36 @@ def test_a_long_passage_goes_whole_however_it_is_punctuated(spark, lengths):
     assert cleaned(spark, texts) == [texts[0], " Three.\nFour."]
 
 
+def test_a_copy_goes_wherever_its_lines_are_wrapped(spark):
+    passage = " ".join(prose(place, 14) + "." for place in range(5))
+    widths = (30, 47, 80)
+    copies = [f"Head {n}.\n{textwrap.fill(passage, n)}\nFoot {n}." for n in widths]
+    expected = [f"Head {n}.\nFoot {n}." for n in widths]
+    assert cleaned(spark, [passage, *copies]) == [passage, *expected]
+
+
+def test_a_passage_without_stops_is_cut_and_the_words_around_it_stay(spark):
+    passages = [prose(("shared", n), 51 + n % 3 * 100) for n in range(60)]
+    parts = [
+        (prose(("before", n), n % 23), passages[n % 60], prose(("after", n), n % 17))
+        for n in range(120)
+    ]
+    texts = [" ".join(each).strip() for each in parts]
+    result = cleaned(spark, texts)
+    assert result[:60] == texts[:60]
+    for (before, passage, after), text in zip(parts[60:], result[60:]):
+        assert text.startswith(before) and text.endswith(after)
+        left = text.removeprefix(before).removesuffix(after).split()
+        assert len(left) <= 30 and set(left) <= set(passage.split())
+
+
+def test_echoes_of_neighbouring_texts_stay_apart(spark):
+    lines = [prose(("line", n), 45) + "." for n in range(3)]
+    docs = numbered(spark, [" ".join([line] * 50) for line in lines]).coalesce(1)
+    found = rows(remove_repeated_spans(docs), "text", "removed_sentences")
+    assert_same_rows(found, [(line, 49) for line in lines])
+
+
 def test_short_runs_that_texts_share_by_chance_are_left_alone(spark):
     texts = [f"{prose(n, 30)}. Yes. No. Maybe so. {prose(-n, 30)}.\n" for n in (1, 2)]
     assert cleaned(spark, texts) == texts
