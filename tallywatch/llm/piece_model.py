@@ -89,7 +89,8 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Replace(Regex(r"\A +|(?<= ) +"), ""))
         steps.append(normalizers.Replace(Regex(rf"[ {MARKER}]+\z"), ""))
     if model.adds_marker:
-        steps.append(normalizers.Prepend(MARKER))
+        # Unless spaces collapse, a text keeps its marker even if the map deletes all of it.
+        steps.insert(len(steps) if model.collapses_spaces else 0, normalizers.Prepend(" "))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
     return tokenizer
 

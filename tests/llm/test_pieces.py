@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallywatch.llm import queries
 from tallywatch.llm.piece_model import PieceKind, parse_model
@@ -62,6 +62,19 @@ def test_whole_texts_encode_and_decode_as_in_sentencepiece(coders, texts):
     assert coder.decode(ids).to_pylist() == [original.decode(each) for each in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("collapses_spaces", [False, True])
+def test_a_model_with_a_character_map_normalises_as_in_sentencepiece(collapses_spaces):
+    folding = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    serialized = folding + made_up_unigram_model(collapses_spaces)
+    chance = random.Random(7)
+    parts = [" ", "\t", "\u3000", "\u200b", "\x01", "ab", "ＴＨＥ", "ﬁ", "É", "e\u0301", "①", "語"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(2000)]
+    ids, parity = Coder(PieceCodec.from_bytes(serialized)).encode(pa.array(texts))
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
+    assert [text for text, a, b in zip(texts, ids.to_pylist(), expected) if a != b] == []
+    assert parity.all()
+
+
 def test_a_tokenizer_that_departs_from_its_model_loses_parity():
     model, other = (PieceCodec.from_bytes(made_up_unigram_model(flag)) for flag in (False, True))
     coder = Coder(PieceCodec(**vars(model) | {"tokenizer_json": other.tokenizer_json}))
