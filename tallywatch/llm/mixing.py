@@ -21,6 +21,8 @@ from tallywatch.session import materialize
 
 _DOCS_PER_STRETCH = 100_000
 _MIN_STRETCHES = 256
+# A document is long if it has over one in so many of its source's words, so fewer than that are.
+_LONG_DOCS = 256
 # A prime above any quota, so that multiplying by it permutes a source's block numbers.
 _PRIME = 2**61 - 1
 
@@ -89,8 +91,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     Sizes are counted in words between ASCII white space. A source whose share would exceed
     ``max_epochs`` times its size stops there, and the others share the excess by weight. Documents
-    are taken whole, so a source misses its target by half a document at most, and the numbers of
-    uses of its documents differ by one at most. The same input and seed give the same mix.
+    are taken whole, so a source misses its target by half a document at most, and by half a short
+    one wherever the short ones can make up for the long. The numbers of uses of a source's
+    documents differ by one at most. The same input and seed give the same mix.
 
     A null source is a source like any other. One without a positive weight gets nothing, and
     several weights for one source add up. Null and empty texts have size 0 and are never drawn.
@@ -101,7 +104,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     targets = materialize(_targets(sized, weights, recipe))
     documents, words = targets.agg(F.sum("documents"), F.sum("target")).first()
 
-    on_tape = _lay_on_tapes(sized, documents or 0, recipe.seed)
+    spots = sized.withColumn("spot", uniform(F.lit(recipe.seed), F.col("key")))
+    on_tape = _lay_on_tapes(spots, materialize(_long_choices(spots, targets)), documents or 0)
     placed = materialize(lookup_join(on_tape, targets.drop("documents"), ["source"]))
     shards = max(recipe.min_shards, math.ceil((words or 0) / recipe.shard_words))
     draws = _uses(placed, recipe).join(_drawn_blocks(targets, shards, recipe), ["source", "block"])
@@ -150,17 +154,53 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _lay_on_tapes(sized: DataFrame, documents: int, seed: int) -> DataFrame:
+def _is_long() -> Column:
+    return F.col("size") * _LONG_DOCS > F.col("source_size")
+
+
+def _long_choices(spots: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source with long documents, the spots of those ``chosen`` for its last epoch.
+
+    From the longest down, each is chosen with the chance that the words still wanted give it,
+    unless only one decision leaves a gap that the shorter documents can fill.
+    """
+
+    def urn(words: Column, wanted: Column, chosen: Column) -> Column:
+        return F.struct(words.alias("words"), wanted.alias("wanted"), chosen.alias("chosen"))
+
+    def decide(left: Column, doc: Column) -> Column:
+        wanted, shorter = left["wanted"], left["words"] - doc["size"]
+        excess, lack = (F.greatest(n, F.lit(0)) for n in (doc["size"] - wanted, wanted - shorter))
+        by_lot = (excess == lack) & (doc["spot"] * left["words"] < wanted)
+        taken = urn(shorter, wanted - doc["size"], F.array_append(left["chosen"], doc["spot"]))
+        skipped = urn(shorter, wanted, left["chosen"])
+        return F.when((excess < lack) | by_lot, taken).otherwise(skipped)
+
+    last_epoch = F.col("target") % F.col("source_size")
+    full = urn(F.col("source_size"), last_epoch, F.array().cast("array<double>"))
+    return (
+        spots.join(targets, "source")
+        .where(_is_long())
+        .groupBy("source", "source_size", "target")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "spot")), asc=False).alias("docs"))
+        .withColumn("outcome", F.aggregate("docs", full, decide))
+        .select("source", "source_size", "outcome.chosen")
+    )
+
+
+def _lay_on_tapes(spots: DataFrame, long_choices: DataFrame, documents: int) -> DataFrame:
     """Each document with the ``start`` of its words on its source's tape.
 
-    The running total is taken within short stretches of the tape and then over the stretches, so a
-    large source is spread over many tasks. The number of stretches does not affect the order.
+    Long documents lie at the two ends, so that the target falls among the short ones. The running
+    total is taken within short stretches of the tape and then over the stretches, so a large source
+    is spread over many tasks. The number of stretches does not affect the order.
     """
     stretches = max(_MIN_STRETCHES, documents // _DOCS_PER_STRETCH)
-    spot = uniform(F.lit(seed), F.col("key"))
-    spread = sized.withColumn("stretch", F.floor(spot * stretches))
+    at_an_end = F.when(F.array_contains("chosen", F.col("spot")), -1).otherwise(stretches)
+    stretch = F.when(_is_long(), at_an_end).otherwise(F.floor(F.col("spot") * stretches))
+    spread = spots.join(long_choices, "source", "left").withColumn("stretch", stretch)
     earlier_stretches = Window.partitionBy("source").orderBy("stretch")
-    earlier_docs = Window.partitionBy("source", "stretch").orderBy(spot, "key")
+    earlier_docs = Window.partitionBy("source", "stretch").orderBy("spot", "key")
 
     def words_in(earlier: WindowSpec) -> Column:
         return _total(F.col("size"), earlier.rowsBetween(Window.unboundedPreceding, -1))

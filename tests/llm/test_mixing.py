@@ -55,6 +55,18 @@ def test_every_source_comes_within_half_a_document_of_its_capped_target(mix):
     assert "Python" not in executed_plan(mix.usage())
 
 
+def test_short_documents_make_up_for_a_long_one_which_keeps_its_fair_chance(spark):
+    sizes = [(f"s{source}", size) for source in range(40) for size in (200, *[1] * 300)]
+    docs = documents(spark, ((n, "w " * size, None, s) for n, (s, size) in enumerate(sizes)))
+    half = Recipe(budget=0.5, block_words=50, min_shards=2)
+    usage = rows(mix_sources(docs, repeating_weights(docs, [1]), half).usage(), "source", "taken")
+    taken = Counter()
+    for source, words in usage:
+        taken[source] += words
+    assert set(taken.values()) == {250}
+    assert 10 <= sum(words == 200 for _, words in usage) <= 30
+
+
 def test_the_mix_holds_the_planned_copies_in_a_repeatable_order(docs, mix):
     def layout(mix):
         return sorted(rows(mix.documents(with_layout=True), "shard", "position", "doc_id"))
