@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallywatch import plans, schemas
 from tallywatch.functions.times import DAY
 from tallywatch.jobs import alert_loading, lake_upkeep, migration, publishing, retention
-from tallywatch.jobs.load_cycle import run_load_cycle
+from tallywatch.jobs.load_cycle import CYCLE_BYTES, run_load_cycle
 from tallywatch.jobs.monitor import Monitor
 from tallywatch.jobs.reporting import store_dashboard
 from tallywatch.operators import dashboard as figures
@@ -66,13 +66,19 @@ def detect(spark: SparkSession, args: Namespace) -> None:
         landing=LandingFolder(spark, args.landing),
     )
     detector = Detector(outputs, f"{args.home}/checkpoints/detector", _rule(args), args.fail_on_bad)
-    topic = open_topic(spark, args, None if args.recorded_clock else BATCH_BYTES)
-    records = topic.stream() if args.from_start else topic.stream_from_latest(detector.checkpoint)
     if not args.recorded_clock:
-        records = on_wall_clock(records)
         detector = replace(detector, detected_at=F.current_timestamp())
+
+    def read(log: Topic, every: timedelta | None) -> None:
+        records = log.stream() if args.from_start else log.stream_from_latest(detector.checkpoint)
+        await_all(detector.start(records if args.recorded_clock else on_wall_clock(records), every))
+
+    topic = open_topic(spark, args, None if args.recorded_clock else args.batch_bytes)
     with warning_of_late_records(spark):
-        await_all(detector.start(records, _interval(args, _LIVE_INTERVAL)))
+        if args.recorded_clock and isinstance(topic, FolderTopic):
+            for part in topic.backlog_parts(detector.checkpoint, args.batch_bytes):
+                read(part, None)
+        read(topic, _interval(args, _LIVE_INTERVAL))
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
@@ -86,8 +92,8 @@ def sync(spark: SparkSession, args: Namespace) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep loading what is written or appended to the landing folder's files."""
     landing, lake = LandingFolder(spark, args.landing, args.archive), Lake(spark, args.lake)
-    every = _interval(args, POLL_INTERVAL)
-    await_all(start_watcher(landing, lake, every, args.settle_seconds, args.archive_after_hours))
+    timing = _interval(args, POLL_INTERVAL), args.settle_seconds, args.archive_after_hours
+    await_all(start_watcher(landing, lake, *timing, args.cycle_bytes))
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +186,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     rule = ["--threshold", "--window-seconds"]
     pace = ["--every", "--once"]
     result = ["--output", "--rows"]
-    reading = ["--from-start", "--recorded-clock", "--fail-on-bad"]
+    reading = ["--from-start", "--recorded-clock", "--fail-on-bad", "--batch-bytes"]
     loading = ["--landing", "--lake", "--archive", "--settle-seconds"]
     commands = {
         publish: ["--requests", *topic, "--name"],
@@ -188,7 +194,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
         republish: ["--lake", *topic, "--name"],
         detect: [*topic, *store, "--landing", "--home", *rule, *pace, *reading],
         sync: [*loading, "--as-of"],
-        watch: [*loading, "--archive-after-hours", *pace],
+        watch: [*loading, "--archive-after-hours", "--cycle-bytes", *pace],
         expire: ["--lake", *store, "--retention-hours", "--as-of", *rule, *result],
         migrate: ["--old-lake", "--lake"],
         compact: ["--lake"],
@@ -250,6 +256,8 @@ def _options() -> dict[str, dict[str, object]]:
         "--settle-seconds": optional("rest before loading; default: 10", _seconds, SETTLE_TIME),
         "--archive-after-hours": optional("rest before archiving; default: 24", _hours, DAY),
         "--retention-hours": optional("default: 72", _hours, retention.RETENTION),
+        "--batch-bytes": optional("of a folder topic per batch; default: 2 GiB", int, BATCH_BYTES),
+        "--cycle-bytes": optional("of new text per load cycle; default: 16 GiB", int, CYCLE_BYTES),
         "--every": optional("seconds between micro-batches", _seconds),
         "--output": optional("write the whole result to this new Parquet folder"),
         "--rows": optional("rows to print without --output; default: %(default)s", int, 50),

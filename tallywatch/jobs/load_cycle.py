@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from tallywatch import schemas
+from tallywatch.functions.times import EPOCH, MICROSECOND, ceil_time
+from tallywatch.operators.bounds import packed
 from tallywatch.operators.landing import (
     EMPTY,
     FAILED,
@@ -41,6 +43,12 @@ CYCLE_AUDIT = schemas.table(
     is_finished=BooleanType(),
 )
 
+# The most new text that one cycle of a backlog should hold.
+CYCLE_BYTES = 16 << 30
+
+# A backlog is divided between files that were last written in different such periods.
+_BACKLOG_STEP = timedelta(seconds=10)
+
 # Folders of markers. A cycle is open until its files are archived, then the latest, then past.
 _OPEN, _LATEST, _PAST = "open", "latest", "past"
 
@@ -74,6 +82,35 @@ def run_load_cycle(
     return history.audit(cycle)
 
 
+def load_backlog(
+    landing: LandingFolder,
+    lake: Lake,
+    as_of: datetime | None = None,
+    settle_time: timedelta = SETTLE_TIME,
+    archive_after: timedelta = timedelta(0),
+    cycle_bytes: int = CYCLE_BYTES,
+) -> list[DataFrame]:
+    """Load what one cycle would, oldest files first, in cycles of bounded size; give their audits.
+
+    A cycle takes ``cycle_bytes`` of new text at most, or the files last written within the same ten
+    seconds. Each is committed by itself, so a failure after a long outage costs only one of them.
+    """
+    as_of = as_of or datetime.now(UTC)
+    history = _History(landing, lake)
+    history.close_open_cycles()
+    new_bytes = (
+        _with_progress(landing.listing(), history.known_files())
+        .where(is_settled(as_of, settle_time) & F.expr("known_bad_line IS NULL AND start < size"))
+        .groupBy(F.unix_micros(ceil_time(F.col("modified_at"), _BACKLOG_STEP)))
+        .agg(F.sum(F.col("size") - F.col("start")))
+    )
+    rests = [as_of - (EPOCH + last * MICROSECOND) for _, last in packed(new_bytes, cycle_bytes)]
+    return [
+        run_load_cycle(landing, lake, as_of, rest, archive_after)
+        for rest in [*rests[:-1], settle_time]
+    ]
+
+
 class _History:
     """The cycles that have loaded one landing folder, kept in the lake."""
 

@@ -37,6 +37,10 @@ class Files:
         """How many items lie directly in a folder."""
         return len(self._system.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if there is no such folder."""
         if not self.exists(folder):

@@ -4,8 +4,10 @@ Both hold *records*: ``partition_no``, ``record_offset``, ``record_key``, ``payl
 ``arrived_at``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from copy import copy
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ class FolderLog:
 
     A micro-batch takes all new segments, or at most ``batch_bytes`` of their files. Such a limit
     may cut through a segment, so it is only for readers that do not need the rows in order.
+    Those that do work through ``backlog_parts`` first.
     """
 
     def __init__(
@@ -36,6 +39,7 @@ class FolderLog:
         self._table = FolderTable(spark, path, stored, [_SEGMENT], resize=False)
         self._staged = f"{self._table.path}/_staged/segments"
         self._columns = schema.names
+        self._streamed = self._table.path
         self._limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
 
     def append(self, rows: DataFrame, commit: str | None = None) -> None:
@@ -81,14 +85,38 @@ class FolderLog:
         backlog = int(files.entries(note)[0].name)
         return self._segments().where(F.col(_SEGMENT) > backlog).drop(_SEGMENT)
 
+    def backlog_parts(self, checkpoint: str, part_bytes: int = BATCH_BYTES) -> Iterator[Self]:
+        """The unread segments in order, as logs that stream ``part_bytes`` at most or one segment.
+
+        Stream each to its end under ``checkpoint`` before asking for the next, which notes it as
+        read. The last part is not given: the stream of the whole log takes it as its first batch.
+        """
+        files, note = Files(self._table.spark, checkpoint), f"{checkpoint}/caught_up"
+        read = max((int(entry.name) for entry in files.entries(note)), default=-1)
+        names, held = [], 0
+        for number in (each for each in self._segment_numbers() if each > read):
+            name = f"{_SEGMENT}={number}"
+            size = self._table.files.size(f"{self._table.path}/{name}")
+            if names and held + size > part_bytes:
+                part = copy(self)
+                part._streamed = f"{self._table.path}/{{{','.join(names)}}}"
+                yield part
+                files.make_folder(f"{note}/{number - 1}")
+                names, held = [], 0
+            names.append(name)
+            held += size
+
     def _segments(self) -> DataFrame:
         self._table.files.make_folder(self._table.path)
-        reader = self._table.spark.readStream.options(**self._limits)
-        return reader.schema(self._table.schema).parquet(self._table.path)
+        reader = self._table.spark.readStream.options(basePath=self._table.path, **self._limits)
+        return reader.schema(self._table.schema).parquet(self._streamed)
 
-    def _last_segment(self) -> int:
+    def _segment_numbers(self) -> list[int]:
         names = (entry.name.partition("=") for entry in self._table.files.entries(self._table.path))
-        return max((int(number) for key, _, number in names if key == _SEGMENT), default=-1)
+        return sorted(int(number) for key, _, number in names if key == _SEGMENT)
+
+    def _last_segment(self) -> int:
+        return max(self._segment_numbers(), default=-1)
 
 
 class FolderTopic(FolderLog):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.functions.times import DAY
-from tallywatch.jobs.load_cycle import run_load_cycle
+from tallywatch.jobs.load_cycle import CYCLE_BYTES, load_backlog
 from tallywatch.operators.landing import (
     POLL_INTERVAL,
     SETTLE_TIME,
@@ -28,14 +28,16 @@ def start_watcher(
     every: timedelta | None = POLL_INTERVAL,
     settle_time: timedelta = SETTLE_TIME,
     archive_after: timedelta = DAY,
+    cycle_bytes: int = CYCLE_BYTES,
 ) -> StreamingQuery:
     """Run a load cycle at every poll, for files that their writers may still be appending to.
 
     All progress is kept with the lake, so the watcher can be stopped and started at any time.
+    What has piled up meanwhile is loaded in cycles of ``cycle_bytes``.
     """
 
     def poll(_: Batch) -> None:
-        run_load_cycle(landing, lake, settle_time=settle_time, archive_after=archive_after)
+        load_backlog(landing, lake, None, settle_time, archive_after, cycle_bytes)
 
     polls = lake.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     return for_each_batch(polls, poll, work_folder(lake.spark, "polls"), every)

@@ -58,6 +58,18 @@ def test_requests_are_relayed_once_and_old_rows_expire(spark, tmp_path, run):
     assert rows(Lake(spark, f"{tmp_path}/lake").read(), "account_id") == [("A",), ("A",)]
 
 
+def test_a_backlog_on_the_recorded_clock_comes_in_whole_segments(spark, tmp_path, run):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for segments in ([(0, 10), (20, 70, 80)], [(90,), (130,)]):
+        for times in segments:
+            topic.append(record_frame(spark, [record(n, n, message(4000)) for n in times]))
+        run(f"{DETECT} --recorded-clock --batch-bytes 1")
+    intake = spark.read.parquet(f"{tmp_path}/job/reports").where("stage = 'intake'")
+    assert sorted(rows(intake, "batch_no", "records_read")) == list(enumerate([2, 3, 1, 1]))
+    alerts = rows(AlertTable(spark, f"{tmp_path}/alerts").read(), "total_amount")
+    assert alerts == [(12_000,), (12_000,)]
+
+
 def test_each_pass_on_the_wall_clock_lands_what_has_arrived(tmp_path, run):
     for passes in (1, 2, 3):
         run("publish --requests @payment_requests.parquet --topic @topic")

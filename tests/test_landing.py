@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallywatch.jobs.lake_loading import merge_into_lake
-from tallywatch.jobs.load_cycle import run_load_cycle
+from tallywatch.jobs.load_cycle import load_backlog, run_load_cycle
 from tallywatch.operators.landing import audit_files, parse_lines
 from tallywatch.session import materialize
 from tallywatch.sources import remote
@@ -104,6 +104,16 @@ def test_later_cycles_add_only_what_has_settled_since(put, landing, lake):
     assert loaded == [1, 1, 2]
 
 
+def test_a_backlog_loads_oldest_first_in_cycles_of_bounded_size(put, folder, landing, lake):
+    for amount, age in ((1, 300), (2, 200), (3, 100), (4, 5)):
+        put(f"{amount}.jsonl", message(amount), age=age)
+    audits = load_backlog(landing, lake, NOW, cycle_bytes=2 * len(message(1)))
+    loaded = [sorted(rows(audit.where("rows_loaded > 0"), "file_path")) for audit in audits]
+    assert loaded == [[("1.jsonl",), ("2.jsonl",)], [("3.jsonl",)]]
+    assert amounts(lake) == [1, 2, 3]
+    assert names(folder) == {"4.jsonl"}
+
+
 def test_a_reused_file_name_overwrites_neither_lake_nor_archive(put, folder, landing, lake):
     for amount in (1, 2):
         put("same.jsonl", message(amount))
