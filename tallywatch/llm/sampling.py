@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.llm.rows import uniform, whole_text
+from tallywatch.session import interim_scope, materialize
 
 MAX_CLASSES = 1000
 
@@ -26,7 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, max_byte
     """At most ``per_class`` whole texts of each class, and ``max_bytes`` of text in all.
 
     ``labels`` has a ``doc_id`` and a ``label``; rows where either is null are ignored. The ids are
-    drawn before any text is read, so the corpus is scanned once and not shuffled.
+    drawn before any text is read, so the corpus is scanned once and not shuffled. The byte limit is
+    applied to the texts' lengths alone, so no task ever gathers the texts that exceed it.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = dict(labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
@@ -41,10 +43,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, max_byte
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("place", "label")
         .agg(F.min("text").alias("text"))
-        .where(F.octet_length("text") <= max_bytes)
+        .withColumn("bytes", F.octet_length("text"))
+        .where(F.col("bytes") <= max_bytes)
     )
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("place", "label"))
-    table = texts.withColumn("fits", bytes_so_far <= max_bytes).where("fits").toArrow()
+    with interim_scope(docs.sparkSession):
+        table = _first_that_fit(materialize(texts), max_bytes)
     classes, indices = np.unique(table["label"].to_pylist(), return_inverse=True)
     classes = classes.tolist()
     return Sample(
@@ -52,6 +55,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, max_byte
     )
 
 
+def _first_that_fit(texts: DataFrame, max_bytes: int) -> pa.Table:
+    """The first text of each class, then the second of each, and so on up to ``max_bytes``."""
+    order = ["place", "label"]
+    bytes_so_far = F.sum("bytes").over(Window.orderBy(*order))
+    fitting = texts.select(*order, (bytes_so_far <= max_bytes).alias("fits")).where("fits")
+    table = texts.join(fitting, order, "left_semi").toArrow()
+    return table.sort_by([(name, "ascending") for name in order])
+
+
 def _draw(labels: DataFrame, sizes: dict, per_class: int) -> DataFrame:
     """The first ids of each class in hash order, thinned out before they are ranked."""
     class_size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
