@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.chat import rotate_perspectives
 from tallywatch.llm.exact_dedup import exact_duplicates
+from tallywatch.llm.fingerprints import fingerprint, fit_lexicon
 from tallywatch.llm.html_extraction import extract_main_text
 from tallywatch.llm.language import fit_language_model, identify_languages
 from tallywatch.llm.mixing import Mix, mix_sources, repeating_weights
@@ -64,6 +65,12 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.select("page_id", "url", "text", n_chars, "repeated_blocks", "furniture_blocks")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's I-Match fingerprint, under the lexicon of the whole corpus."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return fingerprint(docs, fit_lexicon(docs))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality. A quarter of the labels is held out, to test the scores on."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(2, of=4)
