@@ -23,6 +23,9 @@ from tallywatch.session import materialize
 PairTest = Callable[[int, np.ndarray], np.ndarray]
 """Given a row number and several others, those of the others that the row is linked with."""
 
+Screen = Callable[[DataFrame], DataFrame]
+"""Given members of groups, with their payloads, those that it cannot prove to lack a link."""
+
 # One member in so many also visits a second block.
 _OVERLAP = 8
 # Small tiles are prepared together, up to this share of a block.
@@ -34,13 +37,16 @@ def link_groups(
     memberships: DataFrame,
     payloads: DataFrame,
     make_test: Callable[[pa.Table], PairTest],
-    screen: Callable[[DataFrame], DataFrame] = lambda members: members,
+    screen: Screen = lambda members: members,
+    screen_rivals: Screen = lambda members: members,
 ) -> DataFrame:
     """Each ``node`` that is linked with another, and the least node of its ``component``.
 
     ``memberships`` puts a ``node`` into a ``group``, where it fills the share ``load`` of a block.
     ``payloads`` has one row per node, and ``make_test`` prepares the test for a table of such rows.
     ``screen`` gets the members of divided groups, and may take out those that cannot have a link.
+    ``screen_rivals`` gets those of groups that still have several blocks outside their largest
+    component, with the component as ``label``, and may take out those with no link to another.
     """
     memberships = memberships.withColumn("load", F.least("load", F.lit(1.0)))
     sizes = memberships.groupBy("group").agg(
@@ -59,7 +65,19 @@ def link_groups(
         return components
     labelled = screen(divided).join(components, "node", "left")
     label = F.coalesce("component", "node").alias("label")
-    unsettled = _unsettled_blocks(materialize(labelled.select("group", "node", "load", label)))
+    labelled = materialize(labelled.select("group", "node", "load", label))
+    layouts = _layouts(labelled)
+
+    contested = layouts.where("outer > 1").select("group")
+    if not contested.isEmpty():
+        rivals = divided.join(labelled.drop("load").join(contested, "group"), ["group", "node"])
+        remaining = screen_rivals(materialize(rivals)).select(*labelled.columns)
+        labelled = materialize(remaining.union(labelled.join(contested, "group", "left_anti")))
+        layouts = _layouts(labelled)
+    if layouts.isEmpty():
+        return components
+
+    unsettled = _unsettled_blocks(labelled, layouts)
     partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
     across = divided.join(unsettled, ["group", "node"]).withColumn("partner", partner)
     return _components(_links(across.drop("partners"), make_test).union(components))
@@ -69,12 +87,9 @@ def _dealt(blocks: Column | int, draw: int) -> Column:
     return F.pmod(F.xxhash64("node", "group", F.lit(draw)), blocks)
 
 
-def _unsettled_blocks(labelled: DataFrame) -> DataFrame:
-    """In groups with several labels, each member's new ``block`` and its number of ``partners``.
-
-    A group's first blocks hold the members outside its largest component, and meet all blocks.
-    """
-    layouts = materialize(
+def _layouts(labelled: DataFrame) -> DataFrame:
+    """Each group with several labels: the ``largest``, its ``inner`` blocks and the ``outer``."""
+    return materialize(
         labelled.groupBy("group", "label")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
@@ -86,6 +101,13 @@ def _unsettled_blocks(labelled: DataFrame) -> DataFrame:
         )
         .where("labels > 1")
     )
+
+
+def _unsettled_blocks(labelled: DataFrame, layouts: DataFrame) -> DataFrame:
+    """In groups with several labels, each member's new ``block`` and its number of ``partners``.
+
+    A group's first blocks hold the members outside its largest component, and meet all blocks.
+    """
     outer, inner, inside = F.col("outer"), F.col("inner"), F.col("label") == F.col("largest")
     return labelled.join(layouts, "group").select(
         "group",

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.arrays import list_sums, offsets_of, ranges, text_slices
@@ -71,24 +71,29 @@ def _verdicts(docs: DataFrame, rule: Similarity, block_docs: int) -> DataFrame:
 
     def with_texts(chosen: DataFrame) -> DataFrame:
         texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-        found = texts.join(nodes.join(chosen.select("node"), "node"), "key").dropDuplicates(["key"])
-        return found.select("node", "bitmap", "text")
+        found = texts.join(nodes.join(chosen, "node"), "key").dropDuplicates(["key"])
+        return found.select(*chosen.columns, "bitmap", "text")
 
-    def screen(members: DataFrame) -> DataFrame:
-        texts = members if "text" in members.columns else with_texts(members[["node"]].distinct())
-        return _sharing_enough(members, texts, nodes.select("node", "n_shingles"), rule)
+    def screen(members: DataFrame, by_label: bool) -> DataFrame:
+        holder = ["node", "label"] if by_label else ["node"]
+        texts = members if "text" in members.columns else with_texts(members[holder].distinct())
+        uses = texts.select(*holder, F.explode(_shingles(rule)).alias("shingle"))
+        private = _private_to_label(uses) if by_label else _private_to_node(uses)
+        return _sharing_enough(members, private, nodes.select("node", "n_shingles"), rule)
 
+    screens = partial(screen, by_label=False), partial(screen, by_label=True)
     buckets = nodes.select(
         F.explode("bands").alias("group"), "node", F.lit(1 / block_docs).alias("load")
     )
     bitmaps = nodes.select("node", "bitmap")
-    close = link_groups(buckets, bitmaps, partial(_sketch_test, rule=rule), screen)
+    close = link_groups(buckets, bitmaps, partial(_sketch_test, rule=rule), *screens)
 
     load = F.greatest(F.col("bytes") / _BYTES_PER_DOC, F.lit(1.0)) / block_docs
     neighbours = nodes.join(close, "node").select(
         F.col("component").alias("group"), "node", load.alias("load")
     )
-    components = link_groups(neighbours, with_texts(close), partial(_exact_test, rule=rule), screen)
+    texts = with_texts(close.select("node"))
+    components = link_groups(neighbours, texts, partial(_exact_test, rule=rule), *screens)
 
     classes = nodes.join(components, "node", "left").select(
         "set_digest", "doc_id", F.coalesce("component", "node").alias("component")
@@ -118,30 +123,39 @@ def _sketches(docs: DataFrame, rule: Similarity) -> DataFrame:
     ).select("key", "bytes", "sketch.*")
 
 
-def _sharing_enough(
-    members: DataFrame, texts: DataFrame, sizes: DataFrame, rule: Similarity
-) -> DataFrame:
-    """The members that could reach the threshold if one partner had every shingle they share.
-
-    Documents that crowd a bucket because of a common passage have too many shingles of their own.
-    Counting those is linear work, and spares comparing the crowd with itself.
-    """
-
+def _shingles(rule: Similarity) -> Column:
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in text_slices(batches):
             sets = [each.view(np.int64) for each in hashed_sets(part, rule.shingle_words)]
             yield pa.array(sets, pa.list_(pa.int64()))
 
-    private = (
-        texts.select("node", F.explode(shingles("text")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
-    sized = members.select("group", "node", "load").join(sizes, "node")
+    return shingles("text")
+
+
+def _private_to_node(uses: DataFrame) -> DataFrame:
+    """The uses of shingles that no other document has."""
+    holders = uses.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("count"))
+    return holders.where("count = 1")
+
+
+def _private_to_label(uses: DataFrame) -> DataFrame:
+    """The uses of shingles that no other component has."""
+    spread = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common"))
+    return lookup_join(uses, spread.where("is_common"), ["shingle"], "left_anti")
+
+
+def _sharing_enough(
+    members: DataFrame, private_uses: DataFrame, sizes: DataFrame, rule: Similarity
+) -> DataFrame:
+    """The members that could reach the threshold if one partner had every shingle they share.
+
+    Documents that crowd a bucket because of a common passage have too many shingles of their own,
+    and so do families of near copies that are just too different to merge. Counting those is linear
+    work, and spares comparing the crowd with itself or one family with the other.
+    """
+    private = private_uses.groupBy("node").agg(F.count("*").alias("private"))
+    sized = members.join(sizes, "node")
     smallest = sized.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
     shared = F.col("n_shingles") - F.col("private")
     least_union = F.col("private") + F.greatest("smallest", shared)

@@ -102,6 +102,15 @@ def test_a_crowd_that_shares_only_a_passage_is_not_compared_block_by_block(spark
         assert len(set(rows(search.args[0].where("block != partner"), "node"))) <= the_near_copies
 
 
+def test_large_families_that_are_just_too_different_are_not_compared_block_by_block(spark):
+    texts = [f"{prose('common', 168)} {prose(number % 2, 32)} own{number}" for number in range(300)]
+    with mock.patch.object(linking, "_links", wraps=linking._links) as searches:
+        found = near_duplicates(numbered(spark, texts), block_docs=64)
+    assert_same_rows(rows(found), by_all_pairs(texts, 5))
+    for search in searches.call_args_list:
+        assert search.args[0].where("block != partner").isEmpty()
+
+
 def test_the_query_agrees_with_all_pairs(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = sorted(rows(queries.read_corpus(spark, folder), "doc_id", "text"))
