@@ -80,6 +80,9 @@ def encode_texts(docs: DataFrame, codec: PieceCodec) -> DataFrame:
             counts = pc.list_value_length(ids).cast(pa.int64())
             round_trip = pc.equal(coder.decode(ids), texts)
             yield pa.StructArray.from_arrays([ids, counts, pa.array(parity), round_trip], _FIELDS)
+        # The worker outlives the task, and would go on holding the tokenizer's memory.
+        coder = texts = ids = None
+        release_memory()
 
     return with_fields(docs, encode(whole_text()), _FIELDS)
 
