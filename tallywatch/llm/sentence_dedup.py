@@ -7,11 +7,15 @@ hashes and offsets take part in that search.
 A line break may end a heading or merely wrap a sentence, so each text is read both ways. Where
 stops are missing, clauses chosen by their content stand in for sentences (winnowing: Schleimer,
 Wilkerson and Aiken, 2003). Ordinary prose reads the same either way and yields no further spans.
+
+A long passage may begin and end anywhere in a sentence, so every window of that many words is
+searched for as well. Stretches of windows count as spans, and only those that may be repeated in
+part are read a second time, window by window.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import chain
 
 import numpy as np
@@ -20,18 +24,23 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallywatch.llm.arrays import (
+    byte_lengths,
     list_array,
     offsets_of,
     ranges,
+    release_memory,
+    slice_bounds,
     sorted_distinct,
     text_hashes,
     text_slices,
 )
 from tallywatch.llm.rows import keyed_rows, row_key, whole_text
+from tallywatch.llm.word_windows import hash_stretches, hash_windows
 from tallywatch.operators.joins import lookup_join
-from tallywatch.session import materialize
+from tallywatch.session import materialize, setting
 
 # A sentence ends at a line break, at a full-width stop, or at . ! ? before white space, with any
 # closing quotes and brackets. The white space that follows belongs to it.
@@ -44,6 +53,17 @@ _LAST_WORD = r"""[.!?。！？]["'”’»)\]」]*$"""
 _WORD = re.compile(r"\S+\s*")
 _LONGEST_CLAUSE = 8
 _SLICE_BYTES = 1 << 20
+_SPAN = pa.struct(
+    [
+        ("digest", pa.int64()),
+        ("words", pa.int32()),
+        ("start", pa.int32()),
+        ("is_echo", pa.bool_()),
+        ("anchor", pa.int64()),
+    ]
+)
+# Spark frees a step's shuffle files when the step ends, not at some later garbage collection.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -54,15 +74,17 @@ class SpanRule:
     words in however few sentences. The shortest such run that starts at each sentence is hashed,
     and so is the shortest that ends there, so a repeated passage is covered from end to end.
     More than ``run_on_words`` words without a stop are also read as a series of short clauses.
+    Any ``passage_words`` words in a row are a span too, wherever their sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
     run_on_words: int = 50
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.long_words, self.run_on_words) < 1:
+        if min(astuple(self)) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
@@ -76,12 +98,21 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Spans are equal if their words are, whatever the white space and wherever lines are wrapped. The
     first occurrence of a span is the earliest in the document with the smallest id, a null id
-    coming last; repeats within one document go too. A run-on sentence may lose just some clauses,
+    coming last; repeats within one document go too. A sentence may lose just some of its words,
     and then counts as removed. Every row is returned. A text with nothing to cut is unchanged, a
     null one stays null, and a full copy becomes empty. Rows that share an id do not cut each other.
     """
-    cuts = _later_occurrences(materialize(_spans(docs, rule)))
-    cuts = cuts.groupBy("key").agg(F.collect_list(F.array("start", "words")).alias("cuts"))
+    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
+        spans = materialize(_spans(docs, rule))
+        stretches = materialize(_with_shared_anchor(spans.where("anchor IS NOT NULL")))
+        windows = materialize(_windows(docs, _unsettled(stretches), rule.passage_words))
+        searched = (
+            spans.where("anchor IS NULL")
+            .unionByName(stretches.drop("varies"))
+            .drop("anchor")
+            .unionByName(windows)
+        )
+        cuts = materialize(_per_document(_later_occurrences(searched), "cuts"))
     outcome = _cutter()(F.when(F.col("cuts").isNotNull(), whole_text("row.text")), "cuts")
     row = (
         F.col("row")
@@ -94,9 +125,12 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each span's document, ``digest``, ``start`` and ``words``, and if its text had it before."""
+    """Each span's document, ``digest``, ``start`` and ``words``, and if its text had it before.
+
+    Stretches of windows have an ``anchor``, unless they are echoes.
+    """
 
-    @F.arrow_udf("array<struct<digest: long, words: int, start: int, is_echo: boolean>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def hash_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches, _SLICE_BYTES):
             yield _hash_spans(texts.to_pylist(), rule)
@@ -105,6 +139,42 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     return hashed.select("key", F.inline("spans"))
 
 
+def _with_shared_anchor(stretches: DataFrame) -> DataFrame:
+    """The stretches whose anchor another has too, and whether their content ``varies``."""
+    anchors = stretches.groupBy("anchor").agg(
+        F.count("*").alias("stretches"), (F.min("digest") < F.max("digest")).alias("varies")
+    )
+    return lookup_join(stretches, anchors.where("stretches > 1").drop("stretches"), ["anchor"])
+
+
+def _unsettled(stretches: DataFrame) -> DataFrame:
+    """The first occurrences of stretches that may share some of their windows with others."""
+    varying = stretches.where("varies")
+    place = "key", "start", "words"
+    return varying.select(*place).subtract(_later_occurrences(varying).select(*place))
+
+
+def _windows(docs: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """Each window of these stretches as a span of its own."""
+
+    @F.arrow_udf("array<struct<digest: long, start: int>>")
+    def list_windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, places in batches:
+            for start, stop in slice_bounds(byte_lengths(texts), _SLICE_BYTES):
+                yield _window_lists(texts[start:stop], places[start:stop], length)
+            release_memory()
+
+    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    wanted = texts.join(materialize(_per_document(stretches, "places")), "key")
+    hashed = wanted.select("key", list_windows("text", "places").alias("windows"))
+    constants = {"words": F.lit(length), "is_echo": F.lit(False)}
+    return hashed.select("key", F.inline("windows")).withColumns(constants)
+
+
+def _per_document(spans: DataFrame, name: str) -> DataFrame:
+    return spans.groupBy("key").agg(F.collect_list(F.array("start", "words")).alias(name))
+
+
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Spans that echo their own text, and those that a document with a smaller id has too."""
     doc_id = F.coalesce("key.doc_id", F.lit(2**63 - 1))
@@ -133,7 +203,35 @@ def _hash_spans(texts: list[str], rule: SpanRule) -> pa.Array:
     flowing = sorted_distinct(np.append(by_stop, _clause_starts(hashes, by_stop, rule)))
     runs = [run for bounds in (by_line, flowing) for run in _runs(bounds, text_bounds, rule)]
     starts, stops = np.divmod(sorted_distinct(np.concatenate(runs)), 1 << 32)
-    return _span_lists(hashes, starts, stops, text_bounds)
+    spans = _sentence_spans(hashes, starts, stops, text_bounds)
+    stretches = hash_stretches(hashes, text_bounds, rule.passage_words)
+    return _span_lists(pa.concat_tables([spans, stretches], promote_options="default"), text_bounds)
+
+
+def _span_lists(spans: pa.Table, text_bounds: np.ndarray) -> pa.Array:
+    """The spans as one list per text, with their places counted from its start."""
+    spans = spans.sort_by("start")
+    columns = {field.name: spans[field.name].combine_chunks().cast(field.type) for field in _SPAN}
+    starts = columns["start"].to_numpy()
+    offsets = np.searchsorted(starts, text_bounds)
+    columns["start"] = (starts - np.repeat(text_bounds[:-1], np.diff(offsets))).astype(np.int32)
+    return list_array(pa.StructArray.from_arrays(columns.values(), list(columns)), offsets)
+
+
+def _window_lists(texts: pa.Array, places: pa.Array, length: int) -> pa.Array:
+    """For each text, the windows within its listed runs of words."""
+    runs, origins = [], []
+    for text, listed in zip(texts.to_pylist(), places.to_pylist()):
+        all_words = " ".join(split_sentences(text)).split()
+        runs += (all_words[start : start + count] for start, count in listed)
+        origins += (start for start, _ in listed)
+    split = pa.array(runs, pa.large_list(pa.string()))
+    words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    hashes = text_hashes(words.dictionary)[words.indices.to_numpy()]
+    starts, digests, counts = hash_windows(hashes, bounds, length)
+    starts = (starts + np.repeat(origins - bounds[:-1], counts)).astype(np.int32)
+    windows = pa.StructArray.from_arrays([digests.view(np.int64), starts], ["digest", "start"])
+    return list_array(windows, offsets_of(counts)[offsets_of(places.value_lengths().to_numpy())])
 
 
 def _clause_starts(hashes: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> np.ndarray:
@@ -161,9 +259,9 @@ def _runs(bounds: np.ndarray, text_bounds: np.ndarray, rule: SpanRule) -> Iterat
     yield bounds[backward[fits]] << 32 | bounds[1:][fits]
 
 
-def _span_lists(
+def _sentence_spans(
     hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, text_bounds: np.ndarray
-) -> pa.Array:
+) -> pa.Table:
     """Hash the sorted spans. Overlapping echoes become one, so a repetitive text has few rows."""
     data = hashes.tobytes()
     pieces = (data[8 * start : 8 * stop] for start, stop in zip(starts.tolist(), stops.tolist()))
@@ -179,14 +277,8 @@ def _span_lists(
     wanted[echoes[leading]] = True
     ends[echoes[leading]] = np.maximum.reduceat(stops[echoes], leading)
 
-    columns = {
-        "digest": digests,
-        "words": (ends - starts).astype(np.int32),
-        "start": (starts - origins).astype(np.int32),
-        "is_echo": is_echo,
-    }
-    spans = pa.StructArray.from_arrays(columns.values(), list(columns)).filter(wanted)
-    return list_array(spans, np.searchsorted(starts[wanted], text_bounds))
+    columns = {"digest": digests, "words": ends - starts, "start": starts, "is_echo": is_echo}
+    return pa.table(columns).filter(wanted)
 
 
 def _shortest_span_ends(words_before: np.ndarray, rule: SpanRule) -> np.ndarray:
@@ -217,6 +309,7 @@ def _cut(text: str, cuts: list[list[int]]) -> tuple[str, int, int]:
     """The text without these runs of words, the sentences affected, and the characters saved.
 
     A line break after a removed sentence stays if the line keeps others, so lines never merge.
+    Sentences often begin or end with the same word by chance, so none loses just that one word.
     """
     covered = bytearray(len(text))
     for start, words in cuts:
@@ -226,6 +319,8 @@ def _cut(text: str, cuts: list[list[int]]) -> tuple[str, int, int]:
     for sentence in split_sentences(text):
         marks = covered[place : place + len(sentence.split())]
         place += len(marks)
+        if len(marks) > 1:
+            marks[0], marks[-1] = marks[0] & marks[1], marks[-1] & marks[-2]
         removed += any(marks)
         pieces = _WORD.findall(sentence) if any(marks) and not all(marks) else [sentence]
         for piece, is_covered in zip(pieces, marks):

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -29,6 +30,23 @@ def by_brute_force(docs, rule):
         yield doc_id, " ".join(s for n, s in enumerate(sentences) if n not in gone), len(gone)
 
 
+def without_repeated_windows(docs, length):
+    """Each row without the windows seen before, but for a lone word at the edge of a sentence."""
+    first_ids = {}
+    for doc_id, text in sorted(docs):
+        words, own, gone = text.split(), set(), set()
+        for start in range(len(words) - length + 1):
+            window = tuple(words[start : start + length])
+            if first_ids.setdefault(window, doc_id) < doc_id or window in own:
+                gone.update(range(start, start + length))
+            own.add(window)
+        stops = [n + 1 for n, word in enumerate(words) if word.endswith(".")]
+        for start, stop in pairwise([0, *stops, len(words)]):
+            edges = [(start, start + 1), (stop - 1, stop - 2)] if stop - start > 1 else []
+            gone -= {edge for edge, inner in edges if inner not in gone}
+        yield doc_id, " ".join(word for n, word in enumerate(words) if n not in gone)
+
+
 def cleaned(spark, texts):
     result = remove_repeated_spans(numbered(spark, texts))
     return [text for _, text in sorted(rows(result, "doc_id", "text"))]
@@ -74,6 +92,36 @@ def test_a_passage_without_stops_is_cut_and_the_words_around_it_stay(spark):
         assert len(left) <= 30 and set(left) <= set(passage.split())
 
 
+def test_a_passage_that_begins_and_ends_in_mid_sentence_goes_to_the_word(spark):
+    shapes = [(28, 8, 40), (49, 39, 49), (14, 16, 17, 14), (25, 26), (2, 49), (25, 25)]
+    passages = [". ".join(prose((shape, n), k) for n, k in enumerate(shape)) for shape in shapes]
+    texts = [f"before{n} {passage} after{n}." for n, passage in enumerate(passages * 2)]
+    expected = [text for _, text in without_repeated_windows(enumerate(texts), 51)]
+    assert expected[6:] == [*(f"before{n} after{n}." for n in range(6, 11)), texts[11]]
+    assert cleaned(spark, texts) == expected
+
+
+@pytest.mark.parametrize("length", [51, 7])
+def test_tangled_excerpts_agree_with_a_search_of_all_windows(spark, length):
+    chance = random.Random(length)
+    sources = [". ".join(prose((n, k), 5 + 3 * k) for k in range(10)).split() for n in range(8)]
+    sources += [["again"] * 200, prose("loop", 19).split() * 10]
+    docs = []
+    for number in range(200):
+        words = []
+        for part in range(chance.randrange(4)):
+            source = chance.choice(sources)
+            start = chance.randrange(len(source) + 1)
+            words += source[start : start + chance.randrange(40, 140)]
+            words += prose((number, part, "own"), chance.randrange(3)).split()
+        sources.append(words)
+        docs.append((chance.randrange(120), " ".join(words)))
+    docs += docs[:20]
+    windows_only = SpanRule(1000, 1000, 1000, 1000, length)
+    result = remove_repeated_spans(documents(spark, docs).repartition(4), windows_only)
+    assert_same_rows(rows(result, "doc_id", "text"), without_repeated_windows(docs, length))
+
+
 def test_echoes_of_neighbouring_texts_stay_apart(spark):
     lines = [prose(("line", n), 45) + "." for n in range(3)]
     docs = numbered(spark, [" ".join([line] * 50) for line in lines]).coalesce(1)
