@@ -6,16 +6,21 @@ and are removed; the unique runs stay. A check of the markup follows, for furnit
 repeats, such as reader comments or the menu of a host's only page.
 
 A large host is cut into shards of bounded size with a suffix array each. Their counts are added up
-over the whole host before anything is decided, so the result does not depend on the cut.
+over the whole host before anything is decided, so the result does not depend on the cut. A shard
+reports only the prose that is frequent in it; what may be frequent in the host is then counted
+again in all shards.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,21 +40,42 @@ from tallywatch.llm.arrays import (
 from tallywatch.llm.html_blocks import FURNITURE, PROSE, page_blocks
 from tallywatch.llm.rows import whole_text
 from tallywatch.llm.suffix_array import common_prefix_runs, suffix_array
+from tallywatch.operators.joins import lookup_join
 from tallywatch.session import materialize
 
 _PARSED = pa.struct(
-    [("texts", pa.binary()), ("slots", pa.list_(pa.int64())), ("declared", pa.list_(pa.int8()))]
+    [
+        ("texts", pa.binary()),
+        ("slots", pa.list_(pa.int64())),
+        ("declared", pa.list_(pa.int8())),
+        ("article", pa.int64()),
+    ]
 )
+_ARTICLE = pa.schema([(name, pa.int64()) for name in ("host", "shard", "article", "content")])
 _SUBSTRING = pa.schema(
     [
         ("host", pa.int64()),
         ("shard", pa.int64()),
+        ("shards", pa.int64()),
+        ("host_articles", pa.int64()),
         ("substring", pa.int64()),
         ("pages", pa.int64()),
+        ("articles", pa.int64()),
         ("least_article", pa.int64()),
         ("greatest_article", pa.int64()),
     ]
 )
+_REPEAT = pa.schema(
+    [
+        ("host", pa.int64()),
+        ("shard", pa.int64()),
+        ("host_articles", pa.int64()),
+        ("substring", pa.int64()),
+        ("pages", pa.int64()),
+        ("is_frequent", pa.bool_()),
+        ("articles", pa.int64()),
+    ]
+)
 _EXTRACT = pa.schema(
     [
         ("page_id", pa.int64()),
@@ -72,6 +98,8 @@ class Boilerplate:
     """The share of a block's words that repeats must cover."""
     min_host_pages: int = 5
     """From this many pages on, text that is in every one of a host's articles is template too."""
+    min_article_share: float = 0.85
+    """So is text in this share of its distinct articles, if it has ``min_host_pages`` of them."""
 
 
 class _Stream(NamedTuple):
@@ -104,29 +132,71 @@ def extract_main_text(
     The text is the article's blocks in page order, one per line. ``repeated_blocks`` counts those
     removed as repeats, and ``furniture_blocks`` the further ones that the markup gave away. Pages
     whose longest blocks are equal carry one article and are not distinct. Articles quote and copy
-    each other, so their prose goes only if it is on every page of the host; where the markup
-    declares no prose, it is the kind of block with the most unique words.
+    each other, so their prose goes only if nearly all of the host's distinct articles have it;
+    where the markup declares no prose, it is the kind of block with the most unique words.
 
     Null or empty html gives an empty text, and pages without a host in their url count as one
     host. Repeated rows get the same text. Other columns are ignored. ``shard_bytes`` bounds the
     html behind one suffix array, give or take a page, and does not affect the result.
     """
     shards = _parsed_shards(pages, shard_bytes)
-    found = shards.groupBy("host", "shard").applyInArrow(
-        lambda rows: _substrings(rows, rule), from_arrow_schema(_SUBSTRING)
+    leads = _lead_pages(shards)
+
+    def in_shards(work: Callable, known: DataFrame, schema: pa.Schema) -> DataFrame:
+        both = shards.groupBy("host", "shard").cogroup(known.groupBy("host", "shard"))
+        return both.applyInArrow(lambda rows, given: work(rows, given), from_arrow_schema(schema))
+
+    repeats = _repeats(in_shards(partial(_substrings, rule=rule), leads, _SUBSTRING), rule)
+    asked = repeats.unionByName(leads, allowMissingColumns=True)
+    articles = F.sum("articles").over(Window.partitionBy("host", "substring"))
+    is_common = F.col("is_frequent") & (articles >= F.col("host_articles") * rule.min_article_share)
+    counted = in_shards(partial(_recount, rule=rule), asked, _REPEAT).select(
+        "host", "shard", "substring", "pages", is_common.alias("is_common")
     )
+    return in_shards(partial(_extracts, rule=rule), counted, _EXTRACT)
+
+
+def _lead_pages(shards: DataFrame) -> DataFrame:
+    """The ``shard`` and ``content`` of one page for each of a host's ``host_articles``."""
+    listed = shards.groupBy("host", "shard").applyInArrow(
+        lambda rows: rows.select(_ARTICLE.names).cast(_ARTICLE), from_arrow_schema(_ARTICLE)
+    )
+    leads = (
+        listed.where("article IS NOT NULL")
+        .groupBy("host", "article")
+        .agg(F.min(F.struct("content", "shard")).alias("lead"))
+        .select("host", "lead.*")
+    )
+    hosts = leads.groupBy("host").agg(F.count("*").alias("host_articles"))
+    return lookup_join(leads, hosts, ["host"])
+
+
+def _repeats(found: DataFrame, rule: Boilerplate) -> DataFrame:
+    """The substrings on distinct pages. One that ``is_frequent`` is listed for every shard.
+
+    Shards that withhold a substring have it in less than half the required share of their articles,
+    so if it reaches that share in the host, the others have reported at least half of it.
+    """
     # A substring has one row per shard here, whatever the number of its pages.
     in_host = Window.partitionBy("host", "substring")
-    distinct = F.min("least_article").over(in_host) < F.max("greatest_article").over(in_host)
-    repeats = (
-        found.withColumns({"pages": F.sum("pages").over(in_host), "distinct": distinct})
-        .where(F.col("distinct") & (F.col("pages") >= rule.min_pages))
-        .select("host", "shard", "substring", "pages")
+    totals = {
+        "pages": F.sum("pages").over(in_host),
+        "articles": F.sum("articles").over(in_host),
+        "host_articles": F.max("host_articles").over(in_host),
+        "distinct": F.min("least_article").over(in_host) < F.max("greatest_article").over(in_host),
+        "is_first": F.col("shard") == F.min("shard").over(in_host),
+    }
+    is_frequent = (F.col("host_articles") >= rule.min_host_pages) & (
+        F.col("articles") >= F.col("host_articles") * rule.min_article_share / 2
     )
+    every_shard = F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)
+    listed_for = F.when(~is_frequent, F.array("shard")).when(F.col("is_first"), every_shard)
     return (
-        shards.groupBy("host", "shard")
-        .cogroup(repeats.groupBy("host", "shard"))
-        .applyInArrow(lambda rows, known: _extracts(rows, known, rule), from_arrow_schema(_EXTRACT))
+        found.withColumns(totals)
+        .where(F.col("distinct") & (F.col("pages") >= rule.min_pages) | is_frequent)
+        .withColumn("is_frequent", is_frequent)
+        .withColumn("shard", F.explode(listed_for))
+        .select(*_REPEAT.names)
     )
 
 
@@ -146,23 +216,34 @@ def _parsed_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     parse = F.arrow_udf(_parse_pages, from_arrow_type(_PARSED))
     parsed = pages.select("page_id", "url", "host", parse("html").alias("blocks"))
     shard = F.pmod(F.xxhash64("page_id", "url"), F.col("shards")).alias("shard")
+    content = F.xxhash64("blocks").alias("content")
     return parsed.join(materialize(hosts), "host").select(
-        "host", shard, "host_pages", "page_id", "url", "blocks.*"
+        "host", shard, "shards", "host_pages", "page_id", "url", content, "blocks.*"
     )
 
 
 def _parse_pages(pages: pa.Array) -> pa.Array:
-    """Each page's blocks. Their texts are compressed, since they make up the shuffle."""
+    """Each page's blocks. Their texts are compressed, since they make up the shuffle.
+
+    The ``article`` is a hash of the longest block that is not declared furniture, if there is one.
+    """
     compressor = zstandard.ZstdCompressor(level=1)
 
     def parsed(html: pa.Scalar) -> tuple:
         blocks = page_blocks(html.as_py())
         texts = compressor.compress("\n".join(block.text for block in blocks).encode())
-        return texts, [block.slot for block in blocks], [block.declared for block in blocks]
+        own = (block.text for block in blocks if block.declared != FURNITURE)
+        longest = max(own, key=lambda text: (text.count(" "), _text_hash(text)), default=None)
+        slots, declared = [block.slot for block in blocks], [block.declared for block in blocks]
+        return texts, slots, declared, None if longest is None else _text_hash(longest)
 
     return pa.array([parsed(html) for html in pages], _PARSED)
 
 
+def _text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
 def _concatenate(pages: pa.Table) -> _Stream:
     decompressor = zstandard.ZstdDecompressor()
     lines = (decompressor.decompress(page).splitlines() for page in pages["texts"].to_pylist())
@@ -179,7 +260,7 @@ def _concatenate(pages: pa.Table) -> _Stream:
     return _Stream(texts, slots, declared, tokens, block_offsets, page_offsets)
 
 
-def _substrings(pages: pa.Table, rule: Boilerplate) -> pa.Table:
+def _substrings(pages: pa.Table, leads: pa.Table, rule: Boilerplate) -> pa.Table:
     """The shard's long substrings that may be template, each with the pages that hold it."""
     stream = _concatenate(pages)
     page_bounds = stream.block_offsets[stream.page_offsets]
@@ -190,32 +271,57 @@ def _substrings(pages: pa.Table, rule: Boilerplate) -> pa.Table:
     runs = common_prefix_runs(stream.tokens, suffixes, rule.min_tokens)
 
     page = owners(page_bounds)[suffixes]
-    page_counts = np.bincount(sorted_distinct(owners(runs) << 32 | page) >> 32)
-    articles = _article_hashes(stream)[page]
+    is_lead = _is_lead(pages, leads)
+    run, holder = np.divmod(sorted_distinct(owners(runs) << 32 | page), 1 << 32)
+    page_counts = np.bincount(run)
+    lead_counts = np.bincount(run[is_lead[holder]], minlength=len(page_counts))
+    articles = pages["article"].fill_null(0).to_numpy()[page]
     prose_before = offsets_of(np.repeat(stream.declared == PROSE, np.diff(stream.block_offsets)))
     prose_tokens = prose_before[suffixes + rule.min_tokens] - prose_before[suffixes]
-    # Prose matters only if it is on every page of the host, and so on every page of the shard.
+    # Prose matters only if it is frequent in the host, and so in some of its shards.
     wanted = list_sums(prose_tokens < rule.min_tokens, runs)
     wanted |= page_counts == np.count_nonzero(np.diff(page_bounds))
+    host_articles = leads["host_articles"][0].as_py() if len(leads) else 0
+    if host_articles >= rule.min_host_pages:
+        wanted |= lead_counts >= len(leads) * rule.min_article_share / 2
 
     firsts = runs[:-1]
     columns = [
-        *(np.full(wanted.sum(), pages[name][0].as_py()) for name in ("host", "shard")),
+        *(np.full(wanted.sum(), pages[name][0].as_py()) for name in ("host", "shard", "shards")),
+        np.full(wanted.sum(), host_articles),
         stream.substring_hashes(suffixes[firsts[wanted]], rule.min_tokens),
         page_counts[wanted],
+        lead_counts[wanted],
         np.minimum.reduceat(articles, firsts)[wanted],
         np.maximum.reduceat(articles, firsts)[wanted],
     ]
     return pa.table(columns, _SUBSTRING)
 
 
-def _article_hashes(stream: _Stream) -> np.ndarray:
-    """A hash of each page's longest block that is not declared furniture."""
-    lengths = np.diff(stream.block_offsets) * (stream.declared != FURNITURE)
-    ranked = lengths << 32 | (text_hashes(stream.texts) >> 32).astype(np.int64)
-    longest = np.zeros(len(stream.page_offsets) - 1, np.int64)
-    np.maximum.at(longest, owners(stream.page_offsets), ranked)
-    return longest & 0xFFFFFFFF
+def _is_lead(pages: pa.Table, leads: pa.Table) -> np.ndarray:
+    """Which pages stand for their article. Of equal pages, only one does."""
+    contents, firsts = np.unique(pages["content"].to_numpy(), return_index=True)
+    is_lead = np.zeros(len(pages), bool)
+    is_lead[firsts] = np.isin(contents, leads["content"].drop_null().to_numpy())
+    return is_lead
+
+
+def _recount(pages: pa.Table, repeats_and_leads: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The repeats, the frequent ones with the number of the shard's articles that hold them."""
+    if not len(pages):
+        return _REPEAT.empty_table()
+    repeats = repeats_and_leads.filter(pc.field("substring").is_valid())
+    frequent = np.flatnonzero(repeats["is_frequent"].to_numpy())
+    counts = np.zeros(len(repeats), np.int64)
+    leads = pages.filter(_is_lead(pages, repeats_and_leads))
+    if len(frequent) and len(leads):
+        stream = _concatenate(leads)
+        starts = stream.substring_starts(rule.min_tokens)
+        hashes = pa.array(stream.substring_hashes(starts, rule.min_tokens))
+        found = pc.index_in(hashes, repeats["substring"].take(frequent)).fill_null(-1).to_numpy()
+        page = owners(stream.block_offsets[stream.page_offsets])[starts[found >= 0]]
+        np.add.at(counts, sorted_distinct(frequent[found[found >= 0]] << 32 | page) >> 32, 1)
+    return pa.table([*(repeats[name] for name in _REPEAT.names[:-1]), counts], _REPEAT)
 
 
 def _extracts(pages: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table:
@@ -234,10 +340,11 @@ def _extracts(pages: pa.Table, repeats: pa.Table, rule: Boilerplate) -> pa.Table
 
     substrings = repeats["substring"].to_numpy()
     all_pages = max(pages["host_pages"][0].as_py(), rule.min_host_pages)
-    repeated = covered_by(substrings)
-    everywhere = covered_by(substrings[repeats["pages"].to_numpy() >= all_pages])
+    page_counts, is_common = repeats["pages"].to_numpy(), repeats["is_common"].to_numpy()
+    repeated = covered_by(substrings[is_common | (page_counts >= rule.min_pages)])
+    common = covered_by(substrings[is_common | (page_counts >= all_pages)])
     furniture = stream.declared == FURNITURE
-    template = np.where(_prose(stream, words * ~(repeated | furniture)), everywhere, repeated)
+    template = np.where(_prose(stream, words * ~(repeated | furniture)), common, repeated)
 
     kept = ~(template | furniture)
     lines = list_array(stream.texts.filter(kept), offsets_of(kept)[stream.page_offsets])

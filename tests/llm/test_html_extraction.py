@@ -59,6 +59,27 @@ def test_prose_goes_only_if_it_is_in_every_distinct_article(spark, shard_bytes):
     assert extract(spark, site + mirror, shard_bytes=shard_bytes) == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1500, 1 << 20])
+def test_a_notice_in_nearly_all_distinct_articles_goes_and_copies_count_once(spark, shard_bytes):
+    def page(host, paragraphs, menu=""):
+        return f"//{host}.test/", f"<nav>{menu}</nav><main><p>{'<p>'.join(paragraphs)}</main>"
+
+    notice, quote = prose("notice", 8), prose("quote", 8)
+    bodies = [prose(number, 30) for number in range(40)]
+    cases = [(page("a", [body, notice]), body) for body in bodies[:6]]
+    cases += [(page("a", ["Not found"], number), "Not found") for number in range(20)]
+    for host in range(30):
+        holders = 34 - host % 2
+        for number, body in enumerate(bodies):
+            paragraphs = [body, notice] if number < holders else [body]
+            cases.append((page(host, paragraphs), body if holders == 34 else "\n".join(paragraphs)))
+    for number, body in enumerate(bodies[:2] * 30):
+        cases.append((page("b", [body, quote], number), f"{body}\n{quote}"))
+    cases += [(page("b", [body]), body) for body in bodies[2:6]]
+    pages, expected = zip(*cases)
+    assert extract(spark, pages, shard_bytes=shard_bytes) == list(expected)
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
