@@ -177,14 +177,11 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 def _components(links: DataFrame) -> DataFrame:
     """Connected components. Tasks merge a bounded share each; global steps join the shares."""
-    links = materialize(links)
-    tasks = 1 + links.count() // _LINKS_PER_TASK
-    merged = links.repartition(tasks).mapInArrow(_merge_links, links.schema)
-    return materialize(merged if tasks == 1 else connected_components(merged))
+    return materialize(connected_components(links.mapInArrow(_merge_links, links.schema)))
 
 
 def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's links by one from each node to the least node that they connect it with."""
+    """Replace each share of links by one from each node to the least node it is connected with."""
     parents: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -192,10 +189,16 @@ def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parents[node] = node = parents.get(parent, parent)
         return node
 
+    def merged() -> Iterator[pa.RecordBatch]:
+        if nodes := list({*parents, *parents.values()}):
+            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+
     for batch in batches:
         for ends in zip(*(column.to_pylist() for column in batch.columns)):
             least, other = sorted(map(root, ends))
             if least != other:
                 parents[other] = least
-    if nodes := list({*parents, *parents.values()}):
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+        if len(parents) >= _LINKS_PER_TASK:
+            yield from merged()
+            parents.clear()
+    yield from merged()

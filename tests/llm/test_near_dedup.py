@@ -91,6 +91,15 @@ def test_a_huge_group_of_similar_members_costs_tests_in_proportion(spark):
     assert tests.value < 2 * size
 
 
+def test_even_a_few_links_are_merged_where_they_are_and_then_joined(spark):
+    chain = spark.range(40, numPartitions=4).selectExpr("id + 1 AS node", "id AS component")
+    join = mock.Mock(wraps=linking.connected_components)
+    with mock.patch.object(linking, "connected_components", join):
+        assert_same_rows(rows(linking._components(chain)), [(node, 0) for node in range(41)])
+    join.assert_called_once()
+    assert set(rows(join.call_args.args[0], "component")) == {(0,), (10,), (20,), (30,)}
+
+
 def test_a_crowd_that_shares_only_a_passage_is_not_compared_block_by_block(spark):
     texts = [f"{prose('common', 150)} {prose(number, 50)}" for number in range(300)]
     texts.append(texts[0] + " more")
