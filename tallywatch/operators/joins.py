@@ -15,3 +15,12 @@ def lookup_join(
     It also shows Spark the summary's real size, so that a small one is broadcast instead.
     """
     return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that it stays on the executors.
+
+    Spark estimates a side from its compressed files and overlooks exploded rows. What passes for
+    a few megabytes can take hundreds once the driver has gathered it for a broadcast.
+    """
+    return rows.hint("merge")

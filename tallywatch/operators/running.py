@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.columns import ColumnOrName, magnitude_band
 from tallywatch.functions.times import SECOND, floor_to, micros
-from tallywatch.operators.joins import lookup_join
+from tallywatch.operators.joins import lookup_join, never_broadcast
 from tallywatch.session import materialize
 
 # The different values in one slice of a ranking lie within about four percent of each other.
@@ -43,7 +43,7 @@ def running(
     The first of ``slices`` cuts a group into a bounded number of pieces, and any further one cuts
     those again. None may fall along ``order`` within the piece it cuts. Each smallest piece is
     folded by a task of its own; only one row per piece meets the pieces beside it, to learn what
-    came before. Keys and slices must not be null.
+    came before. Those rows grow with the number of groups. Keys and slices must not be null.
     """
     levels = {f"_slice{depth}": cut for depth, cut in enumerate(slices)}
     sliced = rows.withColumns(levels)
@@ -61,6 +61,8 @@ def running(
             .dropna(how="all", subset=list(folds))
             .withColumnsRenamed({name: f"_{name}" for name in folds})
         )
+        if keys:
+            before = never_broadcast(before)
         so_far = {name: fold.combine(F.col(f"_{name}"), own[name]) for name, fold in folds.items()}
         return pieces.join(before, group, "left").withColumns(so_far).select(*pieces.columns)
 

@@ -4,7 +4,7 @@ Which alert notifies depends on the one that notified before it, so the plain so
 account's alerts in one task. Here every alert instead points at the first one a waiting time
 later, and the notifying alerts are those reached from a certain one. Doubling the pointers finds a
 chain of n notifications in log n distributed steps; a micro-batch shorter than the waiting time
-needs one at most.
+needs one at most. Every table on the way grows with the batch, so none is broadcast.
 """
 
 from datetime import timedelta
@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 from tallywatch import schemas
 from tallywatch.functions.columns import sum_or_zero
 from tallywatch.functions.times import floor_time
-from tallywatch.operators.joins import lookup_join
+from tallywatch.operators.joins import lookup_join, never_broadcast
 from tallywatch.operators.running import MIN, span_totals
 from tallywatch.session import materialize
 from tallywatch.sources.tables import FolderTable
@@ -73,8 +73,9 @@ def _notify(entries: DataFrame, wait: timedelta) -> Step:
     since = F.col("detected_at") - F.col("notified_at")
     first = F.min(F.struct("is_new", "detected_at", "id", "total_amount"))
     others_volume = sum_or_zero("total_amount") - F.coalesce(first["total_amount"], F.lit(0))
+    placed = entries.withColumn("block", block)
     lines = materialize(
-        lookup_join(entries.withColumn("block", block), reach, ["account_id", "block"])
+        lookup_join(placed, never_broadcast(reach), ["account_id", "block"])
         .where((since >= timedelta(0)) & (since < wait))
         .groupBy("account_id", "notified_at")
         .agg(
@@ -103,7 +104,8 @@ def _notifying_moments(moments: DataFrame, wait: timedelta) -> DataFrame:
         length=wait,
         folds={"next": MIN},
     )
-    chain = materialize(pointers.join(_after_quiet(moments, wait), _MOMENT, "left"))
+    starts = never_broadcast(_after_quiet(moments, wait))
+    chain = materialize(pointers.join(starts, _MOMENT, "left"))
     while not chain.where(F.col("notifies") & F.col("next").isNotNull()).isEmpty():
         chain = materialize(_doubled(chain))
     return chain.where("notifies")
@@ -123,9 +125,9 @@ def _doubled(chain: DataFrame) -> DataFrame:
         "account_id", F.col("detected_at").alias("next"), F.col("next").alias("after_next")
     )
     return (
-        chain.join(targets, _MOMENT, "left")
+        chain.join(never_broadcast(targets), _MOMENT, "left")
         .where(F.col("notifies") | F.col("pointed_at"))
-        .join(onward, ["account_id", "next"], "left")
+        .join(never_broadcast(onward), ["account_id", "next"], "left")
         .select(
             *_MOMENT,
             F.col("after_next").alias("next"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from tallywatch import schemas
 from tallywatch.functions.money import round_money
 from tallywatch.functions.times import MICROSECOND, floor_time, micros
-from tallywatch.operators.joins import lookup_join
+from tallywatch.operators.joins import lookup_join, never_broadcast
 from tallywatch.operators.running import MAX, SUM, span_totals
 from tallywatch.sources.tables import FolderTable
 from tallywatch.streaming.journal import Journal
@@ -81,7 +81,7 @@ def _totals(due: DataFrame, payments: DataFrame, period: timedelta) -> DataFrame
         length=period,
         folds={"later_count": SUM, "later_amount": SUM, "last_event_time": MAX},
     ).where(F.col("later_count") > 0)
-    return lookup_join(due, followers, ["account_id", "time"]).select(
+    return lookup_join(due, never_broadcast(followers), ["account_id", "time"]).select(
         "id",
         "account_id",
         time.alias("detected_at"),
@@ -95,6 +95,6 @@ def _near(payments: DataFrame, alerts: DataFrame, period: timedelta) -> DataFram
     """The payments in the same or the next ``period``-long block as an alert of their account."""
     block = floor_time("time", period)
     blocks = alerts.select("account_id", F.explode(F.array(block, block + period)).alias("block"))
-    return lookup_join(
-        payments.withColumn("block", block), blocks.distinct(), ["account_id", "block"], "left_semi"
-    )
+    reach = never_broadcast(blocks.distinct())
+    placed = payments.withColumn("block", block)
+    return lookup_join(placed, reach, ["account_id", "block"], "left_semi")

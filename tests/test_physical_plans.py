@@ -1,14 +1,17 @@
 """Properties of physical plans that only matter on large data."""
 
 from contextlib import ExitStack
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.joins import lookup_join
-from tallywatch.plans import dashboard, estimates, history, messages
-from tallywatch.session import setting
-from tests.support import executed_plan
+from tallywatch.operators.running import SUM, span_totals
+from tallywatch.plans import dashboard, estimates, history, messages, streams
+from tallywatch.session import materialize, setting
+from tallywatch.streaming import cooldown, follow_up
+from tests.support import alert, alert_frame, executed_plan, rows, write_export
 
 
 def test_detection_reads_three_columns_and_shuffles_partial_sums_once(spark, sample_export):
@@ -54,3 +57,41 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, how):
             stack.enter_context(setting(spark, name, value))
         joined = lookup_join(values, summary, ["key"], how)
         assert "skew=true" in executed_plan(joined.groupBy("key").sum())
+
+
+def test_the_cooldown_broadcasts_no_table_of_alerts(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(interim):
+        plans.append(executed_plan(interim))
+        return materialize(interim)
+
+    monkeypatch.setattr(cooldown, "materialize", recorded)
+    alerts = [alert(number, 400 * number) for number in range(6)]
+    found = streams.stream_alert_cooldown(spark, write_export(tmp_path, stored_alerts=alerts))
+    assert sorted(rows(found, "id", "suppressed_count")) == [(0, 1), (2, 1), (4, 1)]
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_the_follow_up_broadcasts_no_table_of_alerts(spark):
+    alerts = alert_frame(spark, [alert(number, 400 * number) for number in range(3)])
+    due = alerts.select("id", "account_id", F.col("detected_at").alias("time"))
+    totals = follow_up._totals(due, due.withColumn("amount", F.lit(5.0)), timedelta(minutes=10))
+    assert "BroadcastExchange" not in executed_plan(totals)
+    assert sorted(rows(totals, "id", "later_amount")) == [(0, 5.0), (1, 5.0)]
+
+
+def test_span_totals_broadcast_no_partial_folds(spark):
+    alerts = alert_frame(spark, [alert(number, 20 * number) for number in range(4)])
+    totals = span_totals(
+        alerts,
+        alerts,
+        ["account_id"],
+        "detected_at",
+        start=timedelta(0),
+        length=timedelta(minutes=1),
+        folds={"transaction_count": SUM},
+    )
+    assert "BroadcastExchange" not in executed_plan(totals)
+    assert rows(totals.orderBy("detected_at"), "transaction_count") == [(6,), (6,), (4,), (2,)]
