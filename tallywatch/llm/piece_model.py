@@ -54,6 +54,17 @@ class PieceModel:
         """Whether a text's pieces are those of its words, each encoded as a text of its own."""
         return self.adds_marker and all(MARKER not in p.text.lstrip(MARKER) for p in self.pieces)
 
+    @property
+    def joins_words(self) -> bool:
+        """Whether words joined by single spaces keep their pieces, with one marker to each word.
+
+        A character map can make or delete spaces, and a unigram model settles ties by a rounded
+        sum of scores that depends on the words before.
+        """
+        has_marker = any(p.text == MARKER and p.kind == PieceKind.NORMAL for p in self.pieces)
+        is_plain = self.algorithm == Algorithm.BPE and not self.character_map
+        return self.splits_at_spaces and has_marker and is_plain
+
     @property
     def unknown_id(self) -> int:
         """The id of the piece that stands for what the vocabulary cannot spell."""

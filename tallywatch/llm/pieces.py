@@ -2,7 +2,9 @@
 
 The model file is rebuilt as a tokenizer (``piece_model``), which encodes batches on several
 threads. No piece spans two words, so a task encodes each distinct word of a slice once, checks the
-result against the SentencePiece library, and assembles the texts' ids from the words'.
+result against the SentencePiece library, and assembles the texts' ids from the words'. Setting up
+an input costs the tokenizer more than encoding a word, so it gets words joined into lines where
+the model allows that.
 """
 
 import os
@@ -34,6 +36,8 @@ from tallywatch.llm.rows import whole_text, with_fields
 
 _SLICE_BYTES = 8 << 20
 _SLICE_TOKENS = 1 << 18
+_CALL_BYTES = 1 << 16
+_LINE_WORDS = 128
 _FIELDS = ["token_ids", "n_tokens", "parity", "round_trip"]
 
 
@@ -44,6 +48,7 @@ class PieceCodec:
     serialized: bytes
     tokenizer_json: str
     splits_at_spaces: bool
+    joins_words: bool
     adds_marker: bool
     collapses_spaces: bool
     surfaces: list[bytes]
@@ -54,8 +59,10 @@ class PieceCodec:
     def from_bytes(cls, serialized: bytes, threads: int = 2) -> "PieceCodec":
         """The codec of a unigram or BPE model, encoding on ``threads`` threads per task."""
         model = parse_model(serialized)
-        spacing = model.splits_at_spaces, model.adds_marker, model.collapses_spaces
-        return cls(serialized, build_tokenizer(model).to_str(), *spacing, _surfaces(model), threads)
+        tokenizer_json = build_tokenizer(model).to_str()
+        cutting = model.splits_at_spaces, model.joins_words
+        spacing = model.adds_marker, model.collapses_spaces
+        return cls(serialized, tokenizer_json, *cutting, *spacing, _surfaces(model), threads)
 
 
 def load_codec(model_path: str, threads: int = 2) -> PieceCodec:
@@ -112,6 +119,7 @@ class Coder:
         self._tokenizer = Tokenizer.from_str(codec.tokenizer_json)
         self._original = SentencePieceProcessor(model_proto=codec.serialized)
         self._surfaces = pa.array(codec.surfaces, pa.binary())
+        self._opens_word = np.array([surface.startswith(b" ") for surface in codec.surfaces])
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids, and whether SentencePiece agrees on all its words."""
@@ -122,12 +130,11 @@ class Coder:
         words = words.dictionary_encode()
         distinct = words.dictionary.cast(pa.string())
         release_memory()
-        parts = [self._encode_words(part.to_pylist()) for part in text_slices([distinct], 1 << 16)]
-        ids, differs = zip(*parts)
+        ids, differs = self._encode_distinct(distinct)
 
-        by_word = pa.concat_arrays(ids).take(words.indices)
+        by_word = ids.take(words.indices)
         by_text = list_array(by_word.values, by_word.offsets.to_numpy()[offsets])
-        return by_text, ~list_sums(np.concatenate(differs)[words.indices.to_numpy()], offsets)
+        return by_text, ~list_sums(differs[words.indices.to_numpy()], offsets)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -144,10 +151,34 @@ class Coder:
             texts = [text.removeprefix(b" ") for text in texts]
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_words(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def _encode_distinct(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each word's ids, and whether SentencePiece gives it others."""
+        # In a line, these could not be told from their neighbours.
+        odd = pc.match_substring_regex(words, f"^$|[ {MARKER}]").to_numpy(zero_copy_only=False)
+        alone = odd | (not self._codec.joins_words)
+        ids, differs = zip(
+            *map(self._encode_in_lines, text_slices([words.filter(~alone)], _CALL_BYTES)),
+            *map(self._encode_each, text_slices([words.filter(alone)], _CALL_BYTES)),
+        )
+        places = np.empty(len(words), np.int32)
+        places[np.argsort(alone, kind="stable")] = np.arange(len(words))
+        return pa.concat_arrays(ids).take(places), np.concatenate(differs)[places]
+
+    def _encode_in_lines(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """If the libraries disagree on a line, the words are taken singly to find out on which."""
+        bounds = np.append(np.arange(0, len(words), _LINE_WORDS), len(words))
+        ids, differs = self._encode_each(pc.binary_join(list_array(words, bounds), " "))
+        starts = np.flatnonzero(self._opens_word[ids.values.to_numpy()])
+        if differs.any() or len(starts) != len(words):
+            return self._encode_each(words)
+        by_word = list_array(ids.values, np.append(starts, len(ids.values)))
+        return by_word, np.zeros(len(words), bool)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        inputs = texts.to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        expected = self._original.encode(words, num_threads=1)
+        expected = self._original.encode(inputs, num_threads=1)
         differs = np.fromiter(map(list.__ne__, ids, expected), bool, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32)
         return list_array(flat, offsets_of(np.fromiter(map(len, ids), int))), differs

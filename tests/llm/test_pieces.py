@@ -1,7 +1,10 @@
 """Encoding against the SentencePiece library, and exact round trips."""
 
+import json
 import random
 import struct
+from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -81,6 +84,29 @@ def test_a_tokenizer_that_departs_from_its_model_loses_parity():
     assert coder.encode(pa.array(["a b", "a   b"]))[1].tolist() == [True, False]
 
 
+def test_distinct_words_reach_both_libraries_in_few_inputs(codec):
+    words = [f"wörd{number}." for number in range(20_000)]
+    texts = [" ".join(words), "", "  wörd1.   a▁b ", "x  \n y 語 "]
+    coder = Coder(codec)
+    expected = coder._original.encode(texts)
+    coder._tokenizer, coder._original = Mock(wraps=coder._tokenizer), Mock(wraps=coder._original)
+    ids, parity = coder.encode(pa.array(texts))
+    assert ids.to_pylist() == expected and parity.all()
+    for encode in (coder._tokenizer.encode_batch_fast, coder._original.encode):
+        inputs = [each for call in encode.call_args_list for each in call.args[0]]
+        assert set(" ".join(inputs).split()) >= set(words)
+        assert len(inputs) < len(words) / 50
+
+
+def test_a_word_that_departs_from_the_model_costs_only_its_own_texts_their_parity(codec):
+    # Made up for the test: a tokenizer that has lost the merges into one piece.
+    damaged = json.loads(codec.tokenizer_json)
+    merges = damaged["model"]["merges"]
+    merges[:] = [pair for pair in merges if "".join(pair) != "▁the"]
+    coder = Coder(replace(codec, tokenizer_json=json.dumps(damaged)))
+    assert coder.encode(pa.array(["a cat", "the cat", "a dog"]))[1].tolist() == [True, False, True]
+
+
 def test_awkward_rows_come_back_from_their_ids(spark, codec):
     values = [(1, None), (2, ""), (None, " <s>\n🙂 "), (3, "a"), (3, "a"), (4, LONG_TEXT)]
     encoded = encode_texts(with_clashing_columns(documents(spark, values)), codec)
