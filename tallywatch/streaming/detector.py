@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from threading import Lock
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,9 @@ _FIRED = (
     " the largest for %(largest_alert).2f"
 )
 
+# Both of a detector's queries report to one table, which takes one writer at a time.
+_REPORTING = Lock()
+
 BATCH_REPORT = schemas.table(
     stage=StringType(),
     batch_no=LongType(),
@@ -154,7 +158,8 @@ class Detector:
     def _report(self, stage: str, batch: Batch) -> None:
         values = {"stage": stage, "batch_no": batch.number, **batch.figures}
         line = one_row(batch.rows.sparkSession, *typed_values(BATCH_REPORT, values))
-        self.outputs.reports.append(line, batch.commit)
+        with _REPORTING:
+            self.outputs.reports.append(line, batch.commit)
 
 
 def total_reports(reports: DataFrame) -> DataFrame:
